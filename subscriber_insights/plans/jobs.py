@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..operators import dedup, envelope, insights, operations, segmentation, validation
+from ..operators import dedup, envelope, insights, operations, overview as dashboard, segmentation, validation
 from ..sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -174,3 +174,83 @@ def apply_new_events(
     merged.write.mode("overwrite").parquet(f"{version_path}/operations")
     dedup.ledger_entries(new_events, processed_at).write.mode("overwrite").parquet(f"{version_path}/ledger")
     return spark.read.schema(S.OPERATIONS).parquet(f"{version_path}/operations")
+
+
+PANEL_COLUMNS = ("panel", "place", "item", "detail", "value", "at")
+
+
+def _panel(df: DataFrame, panel: str, item, detail, value, at, place=None) -> DataFrame:
+    return df.select(
+        F.lit(panel).alias("panel"),
+        (place if place is not None else F.col("place")).cast("int").alias("place"),
+        item.cast("string").alias("item"),
+        detail.cast("string").alias("detail"),
+        value.cast("double").alias("value"),
+        at.cast("timestamp").alias("at"),
+    )
+
+
+def overview(spark: SparkSession, operations_state: DataFrame, alerts: DataFrame, serving: Serving) -> DataFrame:
+    """The dashboard as one long table of panels (panel, place, item, detail, value, at).
+
+    Panels: `kpis` (customers, events, open alerts), the top-ten lists `recent_customers`,
+    `recent_open_alerts` and `latest_segments`, and the insight read-backs
+    `event_volume`, `payment_failure_rate` and `usage_by_service`. A serving table that
+    does not exist yet reads as empty (with a logged notice), so its panel shows defaults.
+    """
+    none = F.lit(None)
+    kpis = dashboard.overview_kpis(operations_state, alerts)
+    kpi_rows = kpis.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(1).alias("p"), F.lit("customers").alias("k"), F.col("customers").alias("v")),
+                F.struct(F.lit(2).alias("p"), F.lit("events").alias("k"), F.col("events").alias("v")),
+                F.struct(F.lit(3).alias("p"), F.lit("failed_payments").alias("k"), F.col("failed_payments").alias("v")),
+            )
+        ).alias("x")
+    )
+    parts = [
+        _panel(kpi_rows, "kpis", F.col("x.k"), none, F.col("x.v"), none, place=F.col("x.p")),
+        _panel(
+            dashboard.recent_customers(operations_state), "recent_customers",
+            F.col("customer_id"), F.col("last_event_type"), none, F.col("last_event_time"),
+        ),
+        _panel(
+            dashboard.recent_open_alerts(alerts), "recent_open_alerts",
+            F.col("event_id"), F.col("message"), F.col("customer_id"), F.col("created_at"),
+        ),
+    ]
+    scores = serving.read(spark, "customer_segment_scores", S.SEGMENT_SCORES)
+    parts.append(
+        _panel(dashboard.latest_segments(scores), "latest_segments", F.col("customer_id"), none, F.col("segment"), F.col("scored_at"))
+    )
+    volume = serving.read(spark, "analytics_event_volume", "event_type string, events bigint")
+    parts.append(
+        _panel(insights.ranked_event_volume(volume), "event_volume", F.col("event_type"), none, F.col("events"), none)
+    )
+    rate = serving.read(
+        spark, "analytics_payment_failure_rate", "payments bigint, failed_payments bigint, failure_rate double"
+    )
+    rate_rows = rate.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(1).alias("p"), F.lit("payments").alias("k"), F.col("payments").cast("double").alias("v")),
+                F.struct(F.lit(2).alias("p"), F.lit("failed_payments").alias("k"), F.col("failed_payments").cast("double").alias("v")),
+                F.struct(F.lit(3).alias("p"), F.lit("failure_rate").alias("k"), F.round("failure_rate", 4).alias("v")),
+            )
+        ).alias("x")
+    )
+    parts.append(_panel(rate_rows, "payment_failure_rate", F.col("x.k"), none, F.col("x.v"), none, place=F.col("x.p")))
+    usage = serving.read(
+        spark, "analytics_usage_by_service", "internet_service string, average_data_gb double, minutes bigint"
+    )
+    parts.append(
+        _panel(
+            insights.ranked_usage(usage), "usage_by_service", F.col("internet_service"),
+            F.format_number(F.col("average_data_gb"), 2), F.col("minutes"), none,
+        )
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

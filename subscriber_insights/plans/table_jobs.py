@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..operators import dedup, envelope, insights, operations, overview, segmentation, validation
+from ..operators import dedup, envelope, insights, operations, segmentation, validation
+from ..operators import overview as dashboard
 from ..session import run_dir, use_utc
 from ..sources import sinks, tables
 from . import jobs
@@ -236,34 +237,34 @@ def message_operations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.overview_kpis(_operations_state(spark, folder), _alert_state(spark, folder))
+    return dashboard.overview_kpis(_operations_state(spark, folder), _alert_state(spark, folder))
 
 
 def active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.active_customers(_operations_state(spark, folder))
+    return dashboard.active_customers(_operations_state(spark, folder))
 
 
 def events_processed_total(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.events_processed_total(_operations_state(spark, folder))
+    return dashboard.events_processed_total(_operations_state(spark, folder))
 
 
 def open_alert_count(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.open_alert_count(_alert_state(spark, folder))
+    return dashboard.open_alert_count(_alert_state(spark, folder))
 
 
 def recent_customers(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return overview.recent_customers(_operations_state(spark, folder))
+    return dashboard.recent_customers(_operations_state(spark, folder))
 
 
 def recent_open_alerts(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return overview.recent_open_alerts(_alert_state(spark, folder))
+    return dashboard.recent_open_alerts(_alert_state(spark, folder))
 
 
 def alert_preview(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return overview.alert_preview(_alert_state(spark, folder))
+    return dashboard.alert_preview(_alert_state(spark, folder))
 
 
 # --- segmentation ---------------------------------------------------------------------
@@ -299,7 +300,7 @@ def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
 def latest_segments(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     features = segmentation.customer_features(_archive(spark, folder))
     assigned = segmentation.assign_segments(features, _centres(spark, folder))
-    return overview.latest_segments(segmentation.segment_scores(assigned, as_of or jobs.run_timestamp()))
+    return dashboard.latest_segments(segmentation.segment_scores(assigned, as_of or jobs.run_timestamp()))
 
 
 def train_segmenter(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -339,3 +340,18 @@ def rejected_event_report(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "ingest_events")
     return jobs.ingest(_messages(spark, folder), f"{out}/published", f"{out}/quarantine")
+
+
+def overview(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Publish insights and segment scores, then build the dashboard from the serving tables."""
+    use_utc(spark)
+    out = run_dir(spark, "overview")
+    serving = jobs.Serving(root=f"{out}/serving")
+    history = _archive(spark, folder)
+    jobs.batch_insights(spark, history, f"{out}/snapshots", serving)
+    features = segmentation.customer_features(history)
+    scores = segmentation.segment_scores(
+        segmentation.assign_segments(features, _centres(spark, folder)), as_of or jobs.run_timestamp()
+    )
+    serving.publish(scores, "customer_segment_scores")
+    return jobs.overview(spark, _operations_state(spark, folder), _alert_state(spark, folder), serving)

@@ -64,6 +64,11 @@ EVENT = StructType(
 
 EVENT_COLUMNS = tuple(f.name for f in EVENT.fields)
 
+# An event in the daily archive: the event plus the zero-padded UTC date of event_time.
+ARCHIVE = StructType(
+    EVENT.fields + [StructField(name, StringType()) for name in ("year", "month", "day")]
+)
+
 CUSTOMER_MASTER = StructType(
     [
         StructField("CustomerID", LongType()),

@@ -31,12 +31,21 @@ def read_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     directories, Parquet or JSON); all partitions under the root are read. The daily
     partition columns stay available for pruning but are not part of the result.
     """
-    reader = spark.read.schema(S.EVENT).option("recursiveFileLookup", "false")
+    schema = S.ARCHIVE if is_daily_archive(spark, path) else S.EVENT
+    reader = spark.read.schema(schema)
     if fmt == "json":
         reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    df = reader.format(fmt).load(path)
-    keep = [c for c in df.columns if c in S.EVENT_COLUMNS or c in PARTITION_COLUMNS]
-    return df.select(*keep)
+    return reader.format(fmt).load(path).select(*schema.fieldNames())
+
+
+def is_daily_archive(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is the root of a `year=/month=/day=` archive."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith("year=") for st in fs.listStatus(root))
 
 
 def envelope_only(events: DataFrame) -> DataFrame:
