@@ -53,20 +53,14 @@ def alert_message(amount: Column) -> Column:
 def parse_instant(text: Column) -> Column:
     """Parse ISO-8601 text to an instant; a time without an offset is UTC; anything else is null.
 
-    The shape is checked first because Spark's own parser accepts partial values such as `2026`.
+    The shape is checked first because Spark's own parser accepts partial values such as
+    `2026`; missing seconds become `:00` and a missing offset `Z` before the cast.
     """
-    pattern = ISO_INSTANT
-    seconds = F.regexp_extract(text, pattern, 3)
-    zone = F.regexp_extract(text, pattern, 5)
-    canonical = F.concat(
-        F.regexp_extract(text, pattern, 1),
-        F.lit("T"),
-        F.regexp_extract(text, pattern, 2),
-        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
-        F.regexp_extract(text, pattern, 4),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+    with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?=$|Z|[+-])", "$1:00")
+    with_zone = F.when(with_seconds.rlike(r"(Z|[+-]\d{2}:\d{2})$"), with_seconds).otherwise(
+        F.concat(with_seconds, F.lit("Z"))
     )
-    return F.when(text.rlike(pattern), canonical.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_INSTANT), with_zone.try_cast("timestamp"))
 
 
 def format_instant(ts: Column) -> Column:

@@ -355,3 +355,16 @@ def overview(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     )
     serving.publish(scores, "customer_segment_scores")
     return jobs.overview(spark, _operations_state(spark, folder), _alert_state(spark, folder), serving)
+
+
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest quarantine: every rejected raw message with seq, body and first failing check."""
+    return validation.quarantine(_messages(spark, folder))
+
+
+def unbuildable_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The envelope quarantine: activity rows of an unknown type or without a customer, with the reason."""
+    activity = _activity(spark, folder)
+    return envelope.unbuildable_activity(activity, tables.load_customers(_master(spark, folder))).select(
+        "activity_key", "customer_id", "activity_type", "occurred_at", "reason"
+    )

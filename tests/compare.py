@@ -27,17 +27,15 @@ def duckdb_connection(folder: str):
     return con
 
 
-def _norm(v, digits):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+        return "nan" if math.isnan(v) else v + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits) + 0.0
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,33 +43,58 @@ def _norm(v, digits):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(_norm(x, digits) for x in v.values())
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def spark_rows(df, digits=6):
-    return [tuple(_norm(x, digits) for x in r) for r in df.collect()]
+def _sort_key(v):
+    """A total order in which floats that differ only by rounding noise sort together."""
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    if isinstance(v, float):
+        return (1, f"{v:.3e}")
+    return (0, repr(v))
+
+
+def _close(a, b, rel=1e-9):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def spark_rows(df):
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
-def duck_rows(con, sql, digits=6):
+def duck_rows(con, sql):
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    return names, [tuple(_norm(x, digits) for x in r) for r in cur.fetchall()]
+    return names, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
-def diff(spark_df, con, sql, digits=6):
-    """None when equal as multisets (after rounding floats), else a short description."""
-    names, expected = duck_rows(con, sql, digits)
+def same_rows(got, expected, rel=1e-9) -> bool:
+    if len(got) != len(expected):
+        return False
+    if Counter(got) == Counter(expected):
+        return True
+    return all(_close(a, b, rel) for a, b in zip(sorted(got, key=_sort_key), sorted(expected, key=_sort_key)))
+
+
+def diff(spark_df, con, sql):
+    """None when both give the same rows (floats within a relative 1e-9), else a description."""
+    names, expected = duck_rows(con, sql)
     if [c.lower() for c in spark_df.columns] != [n.lower() for n in names]:
         return f"columns differ: spark {spark_df.columns} sql {names}"
-    got = spark_rows(spark_df, digits)
-    cg, ce = Counter(got), Counter(expected)
-    if cg == ce:
+    got = spark_rows(spark_df)
+    if same_rows(got, expected):
         return None
+    cg, ce = Counter(got), Counter(expected)
     extra = list((cg - ce).elements())[:3]
     missing = list((ce - cg).elements())[:3]
     return f"rows differ: spark {len(got)} sql {len(expected)}; only spark {extra}; only sql {missing}"

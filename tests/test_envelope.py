@@ -3,7 +3,7 @@
 import json
 from datetime import datetime, timezone
 
-from compare import spark_rows
+from compare import same_rows, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -21,10 +21,10 @@ def test_late_arrivals_same_for_any_bucket_span(spark, sf001):
         .select("event_id", "customer_id", "seq", "event_time",
                 ((F.unix_micros("newest") - F.unix_micros("event_time")) / 1e6).alias("lateness_seconds"))
     )
-    expected = sorted(spark_rows(naive))
+    expected = spark_rows(naive)
     assert expected
     for span in (1 << 24, 1 << 16, 1000, 1):
-        assert sorted(spark_rows(dedup.late_arrivals(unique, seq_span=span))) == expected, span
+        assert same_rows(spark_rows(dedup.late_arrivals(unique, seq_span=span)), expected), span
 
 
 def test_publish_events_round_trip(spark, sf001):
@@ -36,7 +36,7 @@ def test_publish_events_round_trip(spark, sf001):
         "e.customer_id", "e.customer", "e.payload",
     )
     assert back.where(F.col("key") != F.col("customer_id").cast("string")).count() == 0
-    assert sorted(spark_rows(back.drop("key"))) == sorted(spark_rows(events))
+    assert same_rows(spark_rows(back.drop("key")), spark_rows(events))
     one = json.loads(msgs.first()["value"])
     assert set(one) == set(S.ENVELOPE_FIELDS)
     assert set(one["payload"]) == set(S.PAYLOAD.fieldNames())
