@@ -113,3 +113,42 @@ def insight_table(volume: DataFrame, failure: DataFrame, usage: DataFrame) -> Da
         ).alias("mx"),
     ).select("insight", "item", F.col("mx.m").alias("measure"), F.col("mx.x").alias("measure_value"))
     return v.unionByName(f).unionByName(u)
+
+
+def insight_parts(events: DataFrame) -> DataFrame:
+    """One small aggregate per (event_type, internet_service) that all three insights derive from.
+
+    A single scan and shuffle of the history feed event volume, payment failure rate
+    and usage by service; the result has a few dozen rows whatever the history size,
+    which also makes it cheap streaming state.
+    """
+    failed = is_failed_payment(F.col("event_type"), _status())
+    return events.groupBy("event_type", F.col("customer.internet_service").alias("internet_service")).agg(
+        F.count("event_id").alias("events"),
+        F.count_if(failed).alias("failed"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("payload.data_gb").alias("gb_sum"),
+        F.count("payload.data_gb").alias("gb_count"),
+        F.sum("payload.minutes").alias("minutes"),
+    )
+
+
+def insights_from_parts(parts: DataFrame) -> dict:
+    """The three insights from :func:`insight_parts`, keyed by result name."""
+    volume = parts.groupBy("event_type").agg(F.sum("events").cast("bigint").alias("events"))
+    pay = parts.where(F.col("event_type") == "payment").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("payments"),
+        F.sum("failed").cast("bigint").alias("failed_payments"),
+    )
+    failure = pay.select("payments", "failed_payments", ratio(F.col("failed_payments"), F.col("payments")).alias("failure_rate"))
+    usage = (
+        parts.where(F.col("event_type") == "usage")
+        .groupBy("internet_service")
+        .agg(F.sum("gb_sum").alias("gb_sum"), F.sum("gb_count").alias("gb_count"), F.sum("minutes").alias("minutes"))
+        .select(
+            "internet_service",
+            F.when(F.col("gb_count") > 0, F.col("gb_sum") / F.col("gb_count")).alias("average_data_gb"),
+            F.col("minutes").cast("bigint").alias("minutes"),
+        )
+    )
+    return {"event_volume": volume, "payment_failure_rate": failure, "usage_by_service": usage}

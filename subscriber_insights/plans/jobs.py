@@ -45,14 +45,13 @@ def run_timestamp() -> datetime:
 def batch_insights(spark: SparkSession, history: DataFrame, snapshot_root: str, serving: Serving) -> DataFrame:
     """Event volume, payment failure rate and usage by service from the whole history.
 
-    Each result is tiny; it is computed once, written as a snapshot, and the serving
-    table is published from the snapshot just written instead of rescanning history.
+    The history is scanned once into a small (event_type, internet_service) aggregate,
+    which is saved; the three results derive from it, are written as snapshots, and each
+    serving table is published from the snapshot just written.
     """
-    results = {
-        "event_volume": insights.event_volume(history),
-        "payment_failure_rate": insights.payment_failure_rate(history),
-        "usage_by_service": insights.usage_by_service(history),
-    }
+    parts_path = f"{snapshot_root}/_insight_parts"
+    insights.insight_parts(history).coalesce(1).write.mode("overwrite").parquet(parts_path)
+    results = insights.insights_from_parts(spark.read.parquet(parts_path))
     published = {}
     for name, df in results.items():
         path = f"{snapshot_root}/{name}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schema as S
-from ..functions.columns import day_parts, is_failed_payment
+from ..functions.columns import day_parts
 from ..operators import insights, validation
 from ..sources import sinks
 from .apply_once import ApplyOnce
@@ -142,23 +142,13 @@ def refresh_insights(
     In complete mode each trigger sees the whole aggregate, derives the insights and
     overwrites the snapshots and serving tables, so reruns and restarts give the same result.
     """
-    failed = is_failed_payment(F.col("event_type"), F.col("payload.status"))
-    parts = events.groupBy(
-        "event_type", F.col("customer.internet_service").alias("internet_service")
-    ).agg(
-        F.count("event_id").alias("events"),
-        F.count_if(failed).alias("failed"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("payload.data_gb").alias("gb_sum"),
-        F.count("payload.data_gb").alias("gb_count"),
-        F.sum("payload.minutes").alias("minutes"),
-    )
+    parts = insights.insight_parts(events)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
-            results = insight_results(batch)
+            results = insights.insights_from_parts(batch)
             for name, df in results.items():
                 path = f"{snapshot_root}/{name}"
                 sinks.write_snapshot(df, path, partitions=1)
@@ -172,30 +162,6 @@ def refresh_insights(
     return _trigger(writer, available_now, interval).start()
 
 
-def insight_results(parts: DataFrame) -> dict:
-    """The three insights from the (event_type, internet_service) aggregate."""
-    volume = parts.groupBy("event_type").agg(F.sum("events").cast("bigint").alias("events"))
-    pay = parts.where(F.col("event_type") == "payment").agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("payments"),
-        F.sum("failed").cast("bigint").alias("failed_payments"),
-    )
-    failure = pay.select(
-        "payments", "failed_payments",
-        F.when(F.col("payments") > 0, F.col("failed_payments") / F.col("payments")).otherwise(F.lit(0.0)).alias("failure_rate"),
-    )
-    usage = (
-        parts.where(F.col("event_type") == "usage")
-        .groupBy("internet_service")
-        .agg(F.sum("gb_sum").alias("gb_sum"), F.sum("gb_count").alias("gb_count"), F.sum("minutes").alias("minutes"))
-        .select(
-            "internet_service",
-            F.when(F.col("gb_count") > 0, F.col("gb_sum") / F.col("gb_count")).alias("average_data_gb"),
-            F.col("minutes").cast("bigint").alias("minutes"),
-        )
-    )
-    return {"event_volume": volume, "payment_failure_rate": failure, "usage_by_service": usage}
-
-
 def watermarked_dedup(
     events: DataFrame, path: str, checkpoint: str, allowance: str = "2 days", available_now: bool = True,
     interval: str | None = None,
