@@ -49,18 +49,24 @@ def late_arrivals(unique_events: DataFrame, seq_span: int = 1 << 24) -> DataFram
     u = unique_events.select(
         "event_id", "customer_id", "seq", "event_time", F.floor(F.col("seq") / F.lit(seq_span)).alias("_bucket")
     )
-    in_bucket = Window.partitionBy("customer_id", "_bucket").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1
+    bucket = Window.partitionBy("customer_id", "_bucket").orderBy("seq")
+    # Both window columns share one exchange on (customer_id, _bucket); the bucket
+    # summary below is taken from the same exchange, so the events are deduplicated
+    # and shuffled once.
+    w = u.withColumn(
+        "_prev_in_bucket", F.max("event_time").over(bucket.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn(
+        "_bucket_max", F.max("event_time").over(bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     )
-    u = u.withColumn("_prev_in_bucket", F.max("event_time").over(in_bucket))
-    bucket_max = u.groupBy("customer_id", "_bucket").agg(F.max("event_time").alias("_bucket_max"))
     earlier = Window.partitionBy("customer_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = bucket_max.select(
-        "customer_id", "_bucket", F.max("_bucket_max").over(earlier).alias("_prev_buckets")
+    prefix = (
+        w.select("customer_id", "_bucket", "_bucket_max")
+        .dropDuplicates(["customer_id", "_bucket"])
+        .select("customer_id", "_bucket", F.max("_bucket_max").over(earlier).alias("_prev_buckets"))
     )
     newest = F.greatest(F.col("_prev_in_bucket"), F.col("_prev_buckets"))
     return (
-        u.join(prefix, ["customer_id", "_bucket"])
+        w.join(prefix, ["customer_id", "_bucket"])
         .withColumn("_newest", newest)
         .where(F.col("event_time") < F.col("_newest"))
         .select(
