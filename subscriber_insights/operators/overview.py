@@ -45,9 +45,14 @@ def overview_kpis(operations: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
+def preview(df: DataFrame, n: int = 10, order: list | None = None) -> DataFrame:
+    """The first `n` rows of a table in `order` (which must break ties), or any `n` rows without one."""
+    return df.orderBy(*order).limit(n) if order else df.limit(n)
+
+
 def top(df: DataFrame, order: list, columns: list, n: int = 10) -> DataFrame:
     """The first `n` rows in `order` (which must break ties), with `place` from 1."""
-    kept = df.orderBy(*order).limit(n)
+    kept = preview(df, n, order)
     w = Window.orderBy(*order)
     return kept.select(F.row_number().over(w).cast("int").alias("place"), *columns)
 

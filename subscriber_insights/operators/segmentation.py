@@ -173,6 +173,11 @@ def model_centres(model: PipelineModel) -> list[tuple[int, list[float]]]:
     return [(i, [float(v) for v in c]) for i, c in enumerate(centres)]
 
 
+def saved_model_centres(path: str) -> list[tuple[int, list[float]]]:
+    """The centres of a pipeline saved by the training job, numbered as the model numbers them."""
+    return model_centres(PipelineModel.load(path))
+
+
 def model_silhouette(model: PipelineModel, features: DataFrame) -> float:
     """Silhouette of a fitted model on its training rows, as MLlib's evaluator computes it."""
     predictions = model.transform(features)

@@ -102,7 +102,7 @@ def train_segmenter(
 def score_new_activity(
     spark: SparkSession,
     history: DataFrame,
-    centroids: DataFrame,
+    centroids,
     snapshot_path: str,
     serving: Serving,
     cutoff="2026-09-15T10:00:00Z",
@@ -110,13 +110,15 @@ def score_new_activity(
 ) -> DataFrame:
     """Score customers from events after `cutoff` with the saved centres; replace the scores.
 
+    `centroids` is the saved centre table, or centres from `segmentation.saved_model_centres`.
+
     Customers with no later event get no row, and the serving table is replaced whole,
     so they drop out of it.
     """
     as_of = as_of or run_timestamp()
     recent = envelope.after_cutoff(history, cutoff)
     features = segmentation.customer_features(recent)
-    centres = segmentation.load_centres(centroids)
+    centres = centroids if isinstance(centroids, list) else segmentation.load_centres(centroids)
     scores = segmentation.segment_scores(segmentation.assign_segments(features, centres), as_of)
     sinks.write_snapshot(scores, snapshot_path)
     published = spark.read.parquet(snapshot_path)
@@ -235,7 +237,7 @@ def overview(spark: SparkSession, operations_state: DataFrame, alerts: DataFrame
             F.array(
                 F.struct(F.lit(1).alias("p"), F.lit("payments").alias("k"), F.col("payments").cast("double").alias("v")),
                 F.struct(F.lit(2).alias("p"), F.lit("failed_payments").alias("k"), F.col("failed_payments").cast("double").alias("v")),
-                F.struct(F.lit(3).alias("p"), F.lit("failure_rate").alias("k"), F.round("failure_rate", 4).alias("v")),
+                F.struct(F.lit(3).alias("p"), F.lit("failure_rate").alias("k"), F.round("failure_rate", 2).alias("v")),
             )
         ).alias("x")
     )
@@ -246,7 +248,7 @@ def overview(spark: SparkSession, operations_state: DataFrame, alerts: DataFrame
     parts.append(
         _panel(
             insights.ranked_usage(usage), "usage_by_service", F.col("internet_service"),
-            F.format_number(F.col("average_data_gb"), 2), F.col("minutes"), none,
+            F.format_number(F.round("average_data_gb", 2), 2), F.col("minutes"), none,
         )
     )
     out = parts[0]

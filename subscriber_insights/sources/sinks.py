@@ -77,3 +77,29 @@ def read_serving_table(
 
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
+
+
+def write_messages(
+    messages: DataFrame,
+    bootstrap_servers: str | None = None,
+    topic: str | None = None,
+    path: str | None = None,
+) -> None:
+    """Write keyed messages (key, value) to a Kafka topic, or as Parquet under `path`.
+
+    Messages should come from `publish_events`, which hash-partitions by key and sorts by
+    seq, so each key is written by one task in arrival order; with idempotent producers
+    the topic then keeps every customer's events in order.
+    """
+    if bootstrap_servers:
+        (
+            messages.select("key", "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("kafka.acks", "all")
+            .option("kafka.enable.idempotence", "true")
+            .option("topic", topic)
+            .save()
+        )
+        return
+    messages.write.mode("overwrite").parquet(path)

@@ -7,7 +7,8 @@
    before N (never N itself, so a replayed batch recomputes the same result);
 3. writes, each under `batch=N` or `v=N` and overwriting any earlier attempt of N:
    the applied events, their ledger rows, new failed-payment alerts (ids absent from
-   the alert table) and, as version N, the summaries folded with the applied events.
+   the alert table), as version N the summaries folded with the applied events, and
+   the change feed: version N's rows of the customers this batch touched.
 
 Everything a batch writes depends only on the batch's input and on what batches
 before N wrote, so replaying a batch after a failure or restart changes nothing.
@@ -130,10 +131,15 @@ class ApplyOnce:
             new_alerts = self._absent(operations.billing_alerts(applied), self.alert_ids(spark, batch_id))
             new_alerts.write.mode("overwrite").parquet(f"{self.root}/alerts/batch={batch_id}")
         if self.summaries:
-            merged = operations.merge_operations(
-                self.operations_before(spark, batch_id), operations.customer_operations(applied)
-            )
+            summary = operations.customer_operations(applied)
+            merged = operations.merge_operations(self.operations_before(spark, batch_id), summary)
             merged.write.mode("overwrite").parquet(f"{self.root}/operations/v={batch_id}")
+            version = spark.read.schema(S.OPERATIONS).parquet(f"{self.root}/operations/v={batch_id}")
+            # The change feed: this trigger's rows for the customers it touched.
+            touched = spark.read.schema(S.EVENT).parquet(staged).select("customer_id").distinct()
+            version.join(touched, "customer_id", "left_semi").write.mode("overwrite").parquet(
+                f"{self.root}/changes/batch={batch_id}"
+            )
             self._versions_written.append(batch_id)
             for old in self._versions_written[:-2]:
                 files.remove_own(spark, f"{self.root}/operations/v={old}")
@@ -167,5 +173,13 @@ class ApplyOnce:
         appended = self._all(spark, "alerts", S.ALERT)
         return appended if self.start_alerts is None else self.start_alerts.select(*S.ALERT_COLUMNS).unionByName(appended)
 
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """Every trigger's changed summary rows, with the batch id that wrote them."""
+        path = f"{self.root}/changes"
+        done = files.committed_versions(spark, path, "batch")
+        if not done:
+            return spark.createDataFrame([], S.OPERATIONS).withColumn("batch", F.lit(None).cast("bigint"))
+        return spark.read.option("basePath", path).parquet(*[f"{path}/batch={b}" for b in done])
+
     def operations_table(self, spark: SparkSession) -> DataFrame:
         return self.operations_before(spark, 1 << 62)

@@ -94,3 +94,20 @@ def test_silhouette_matches_brute_force(spark, features, sf001):
 def test_silhouette_with_one_segment_is_null(spark, features):
     assigned = features.select("customer_id", F.lit(0).alias("segment"))
     assert segmentation.silhouette(features, assigned).first()["silhouette"] is None
+
+
+def test_reloaded_model_scores_like_the_fitted_one(spark, sf001, features, scratch):
+    history = tables.envelope_only(tables.read_archive(spark, sf001))
+    scores, _ = jobs.train_segmenter(
+        spark, history, f"{scratch}/model", f"{scratch}/segments", jobs.Serving(root=f"{scratch}/serving")
+    )
+    centres = segmentation.saved_model_centres(f"{scratch}/model")
+    again = segmentation.assign_segments(features, centres)
+    fitted = {r["customer_id"]: r["segment"] for r in scores.collect()}
+    reloaded = {r["customer_id"]: r["segment"] for r in again.collect()}
+    assert fitted == reloaded
+    later = jobs.score_new_activity(
+        spark, history, centres, f"{scratch}/latest", jobs.Serving(root=f"{scratch}/serving2"),
+        cutoff="2026-09-15T10:00:00Z",
+    )
+    assert later.count() == history.where("event_time > timestamp'2026-09-15 10:00:00'").select("customer_id").distinct().count()
