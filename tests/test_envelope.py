@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from compare import same_rows, spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from subscriber_insights import schema as S
 from subscriber_insights.operators import dedup, envelope
@@ -30,7 +31,10 @@ def test_late_arrivals_same_for_any_bucket_span(spark, sf001):
 def test_publish_events_round_trip(spark, sf001):
     events = tables.envelope_only(tables.read_archive(spark, sf001))
     msgs = envelope.publish_events(events)
-    back = msgs.select("seq", "key", F.from_json("value", S.EVENT.add("_", "string")).alias("e"))
+    wire = StructType(
+        [StructField(f.name, StringType()) if f.name == "event_time" else f for f in S.EVENT.fields if f.name != "seq"]
+    )
+    back = msgs.select("seq", "key", F.from_json("value", wire).alias("e"))
     back = back.select(
         "seq", "key", "e.event_id", F.to_timestamp("e.event_time").alias("event_time"), "e.event_type",
         "e.customer_id", "e.customer", "e.payload",
