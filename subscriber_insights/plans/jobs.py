@@ -9,6 +9,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,18 +130,24 @@ def score_new_activity(
 def ingest(messages: DataFrame, published_path: str, quarantine_path: str) -> DataFrame:
     """Validate raw messages; publish accepted events keyed by customer, quarantine the rest.
 
-    Published events are laid out by key and arrival order (the layout of a keyed
-    topic); rejects keep seq, body and the first failing check.
+    Each body is parsed and checked once: the checked messages are kept (memory, then
+    disk) for the two writes and released afterwards; a lost executor's blocks are
+    recomputed from the scan. Published events are laid out by key and arrival order
+    (the layout of a keyed topic); rejects keep seq, body and the first failing check.
     """
-    accepted = validation.ingest_events(messages)
-    (
-        accepted.repartition("key")
-        .sortWithinPartitions("key", "seq")
-        .write.mode("overwrite")
-        .parquet(published_path)
-    )
-    validation.quarantine(messages).write.mode("overwrite").parquet(quarantine_path)
-    return accepted.sparkSession.read.parquet(published_path)
+    checked = validation.with_reason(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = validation.accepted_events(checked)
+        (
+            accepted.repartition("key")
+            .sortWithinPartitions("key", "seq")
+            .write.mode("overwrite")
+            .parquet(published_path)
+        )
+        validation.rejected(checked).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
+    return messages.sparkSession.read.parquet(published_path)
 
 
 def build_events(activity: DataFrame, master: DataFrame, events_path: str, quarantine_path: str) -> DataFrame:

@@ -43,11 +43,13 @@ def _activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _operations_state(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_operations(spark, tables.table_path(folder, "operations_state"))
+    """Saved summaries; a missing table reads as empty, with a notice."""
+    return tables.read_or_empty(spark, tables.table_path(folder, "operations_state"), S.OPERATIONS, "operations_state")
 
 
 def _alert_state(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_alerts(spark, tables.table_path(folder, "alert_state"))
+    """Saved alerts; a missing table reads as empty, with a notice."""
+    return tables.read_or_empty(spark, tables.table_path(folder, "alert_state"), S.ALERT, "alert_state")
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ reader applies the declared schema, so column types never depend on inference an
 only the columns a query uses are read from storage.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from .. import schema as S
 
 PARTITION_COLUMNS = ("year", "month", "day")
 
+log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -104,3 +108,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema, what: str) -> DataFrame:
+    """A Parquet table, or a typed empty table with a logged notice when it does not exist."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    log.warning("%s is missing at %s; using an empty table", what, path)
+    return spark.createDataFrame([], schema)

@@ -107,18 +107,12 @@ def ingest_stream(
         checked = validation.with_reason(batch)
         checked.persist()
         try:
-            accepted = checked.where(F.col("reason").isNull())
-            published = accepted.select("seq", *validation.normalized_envelope(F.col("_doc"))).select(
-                "seq", F.col("customer_id").cast("string").alias("key"), *S.EVENT_COLUMNS[1:]
-            )
+            published = validation.accepted_events(checked)
             (
                 published.repartition("key").sortWithinPartitions("key", "seq")
                 .write.mode("overwrite").parquet(f"{root}/published/batch={batch_id}")
             )
-            (
-                checked.where(F.col("reason").isNotNull()).select("seq", "body", "reason")
-                .write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-            )
+            validation.rejected(checked).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         finally:
             checked.unpersist()
 
