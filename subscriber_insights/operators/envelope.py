@@ -137,12 +137,14 @@ def after_cutoff(events: DataFrame, cutoff) -> DataFrame:
     return kept
 
 
-def publish_events(events: DataFrame, partitions: int | None = None) -> DataFrame:
+def publish_events(events: DataFrame) -> DataFrame:
     """Events as keyed JSON messages: key = customer id text, value = the six envelope fields.
 
-    Output is hash-partitioned by key and sorted by seq within each key, the layout a
-    keyed topic needs so one customer's events stay together and in arrival order.
-    Nulls are written as JSON null so every key is present when parsed back.
+    Output is range-partitioned on (key, seq) and sorted within partitions, so each
+    partition holds whole runs of keys in arrival order and a key spanning several
+    partitions continues, in seq order, in the next one. A customer with a large share
+    of all events is thereby split over several tasks by arrival position instead of
+    landing in one. Nulls are written as JSON null so every key parses back.
     """
     value = F.to_json(
         F.struct(
@@ -156,5 +158,4 @@ def publish_events(events: DataFrame, partitions: int | None = None) -> DataFram
         {"ignoreNullFields": "false"},
     )
     msgs = events.select("seq", F.col("customer_id").cast("string").alias("key"), value.alias("value"))
-    msgs = msgs.repartition(partitions, "key") if partitions else msgs.repartition("key")
-    return msgs.sortWithinPartitions("key", "seq")
+    return msgs.orderBy("key", "seq")

@@ -132,18 +132,14 @@ def ingest(messages: DataFrame, published_path: str, quarantine_path: str) -> Da
 
     Each body is parsed and checked once: the checked messages are kept (memory, then
     disk) for the two writes and released afterwards; a lost executor's blocks are
-    recomputed from the scan. Published events are laid out by key and arrival order
-    (the layout of a keyed topic); rejects keep seq, body and the first failing check.
+    recomputed from the scan. Published events are range-laid out by (key, seq), so a
+    customer's events are contiguous and in arrival order and a hot customer spans
+    several tasks; rejects keep seq, body and the first failing check.
     """
     checked = validation.with_reason(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = validation.accepted_events(checked)
-        (
-            accepted.repartition("key")
-            .sortWithinPartitions("key", "seq")
-            .write.mode("overwrite")
-            .parquet(published_path)
-        )
+        accepted.orderBy("key", "seq").write.mode("overwrite").parquet(published_path)
         validation.rejected(checked).write.mode("overwrite").parquet(quarantine_path)
     finally:
         checked.unpersist()

@@ -87,9 +87,10 @@ def write_messages(
 ) -> None:
     """Write keyed messages (key, value) to a Kafka topic, or as Parquet under `path`.
 
-    Messages should come from `publish_events`, which hash-partitions by key and sorts by
-    seq, so each key is written by one task in arrival order; with idempotent producers
-    the topic then keeps every customer's events in order.
+    Messages should come from `publish_events`, laid out by (key, seq). Each task
+    sends its rows in that order with an idempotent producer; a key split over two
+    tasks (a very hot customer) is sent by both at once, so a topic consumer that needs
+    strict per-key order across such a split must order by the `seq` carried in the value.
     """
     if bootstrap_servers:
         (

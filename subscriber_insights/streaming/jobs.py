@@ -98,7 +98,7 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Validate and normalise messages as they arrive.
 
-    Accepted events go to `published/batch=N` laid out by key and seq; rejects with seq,
+    Accepted events go to `published/batch=N` range-laid out by (key, seq); rejects with seq,
     body and reason to `quarantine/batch=N`. Both are overwritten when a batch is
     replayed, so each message lands once in exactly one of them.
     """
@@ -108,10 +108,7 @@ def ingest_stream(
         checked.persist()
         try:
             published = validation.accepted_events(checked)
-            (
-                published.repartition("key").sortWithinPartitions("key", "seq")
-                .write.mode("overwrite").parquet(f"{root}/published/batch={batch_id}")
-            )
+            published.orderBy("key", "seq").write.mode("overwrite").parquet(f"{root}/published/batch={batch_id}")
             validation.rejected(checked).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         finally:
             checked.unpersist()

@@ -44,10 +44,12 @@ def test_publish_events_round_trip(spark, sf001):
     one = json.loads(msgs.first()["value"])
     assert set(one) == set(S.ENVELOPE_FIELDS)
     assert set(one["payload"]) == set(S.PAYLOAD.fieldNames())
-    # within each partition a key's rows come in seq order
-    ordered = msgs.withColumn("_p", F.spark_partition_id()).withColumn("_i", F.monotonically_increasing_id())
-    w = Window.partitionBy("_p", "key").orderBy("_i")
+    # read in partition order, a key's rows are contiguous and in seq order
+    ordered = msgs.withColumn("_i", F.monotonically_increasing_id())
+    w = Window.partitionBy("key").orderBy("_i")
     assert ordered.withColumn("_prev", F.lag("seq").over(w)).where(F.col("_prev") > F.col("seq")).count() == 0
+    runs = ordered.withColumn("_prev_key", F.lag("key").over(Window.orderBy("_i")))
+    assert runs.where(F.col("_prev_key") != F.col("key")).select("key").distinct().count() == runs.select("key").distinct().count() - 1
 
 
 def test_build_events_ids_and_quarantine(spark, sf001):
