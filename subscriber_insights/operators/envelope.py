@@ -90,14 +90,16 @@ def build_events(enriched: DataFrame) -> DataFrame:
 
 
 def unbuildable_activity(activity: DataFrame, customers: DataFrame) -> DataFrame:
-    """Activity rows that cannot become events, with the reason: unknown type or no customer."""
-    ids = broadcast_if_small(customers.select(F.col("customer_id").alias("_cid")).distinct())
-    joined = activity.join(ids, activity["customer_id"] == F.col("_cid"), "left")
-    reason = (
-        F.when(~F.coalesce(F.col("activity_type").isin(*S.EVENT_TYPES), F.lit(False)), F.lit("event_type"))
-        .when(F.col("_cid").isNull(), F.lit("customer_id"))
-    )
-    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_cid")
+    """Activity rows that cannot become events, with the reason: unknown type, else no customer.
+
+    Rows of a known type are anti-joined with the master's ids, so no row is repeated
+    whatever the master holds and no distinct or shuffle of the master is needed.
+    """
+    known = F.coalesce(F.col("activity_type").isin(*S.EVENT_TYPES), F.lit(False))
+    bad_type = activity.where(~known).withColumn("reason", F.lit("event_type"))
+    ids = broadcast_if_small(customers.select("customer_id"))
+    no_customer = activity.where(known).join(ids, "customer_id", "left_anti").withColumn("reason", F.lit("customer_id"))
+    return bad_type.unionByName(no_customer.select(*bad_type.columns))
 
 
 def flatten_events(events: DataFrame) -> DataFrame:
