@@ -29,7 +29,7 @@ def _best_relabel_agreement(a, b):
     return best / len(a)
 
 
-def test_train_job_groups_like_a_reference_fit(spark, sf001, features, scratch):
+def test_train_job_groups_like_an_independent_fit(spark, sf001, features, scratch):
     history = tables.envelope_only(tables.read_archive(spark, sf001))
     scores, silhouette = jobs.train_segmenter(
         spark, history, f"{scratch}/model", f"{scratch}/segments", jobs.Serving(root=f"{scratch}/serving")
