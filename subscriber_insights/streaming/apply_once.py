@@ -8,7 +8,7 @@
 3. writes, each under `batch=N` or `v=N` and overwriting any earlier attempt of N:
    the applied events, their ledger rows, new failed-payment alerts (ids absent from
    the alert table), as version N the summaries folded with the applied events, and
-   the change feed: version N's rows of the customers this batch touched.
+   optionally the change feed: version N's rows of the customers this batch touched.
 
 Everything a batch writes depends only on the batch's input and on what batches
 before N wrote, so replaying a batch after a failure or restart changes nothing.
@@ -39,6 +39,7 @@ class ApplyOnce:
     start_alerts:       saved alert table to start from (None: empty).
     start_ledger:       ids applied before this job started (None: empty).
     keep_events:        also keep the applied events themselves under `events/`.
+    change_feed:        also write each trigger's changed summary rows under `changes/`.
     """
 
     def __init__(
@@ -50,6 +51,7 @@ class ApplyOnce:
         keep_events: bool = True,
         summaries: bool = True,
         alerts: bool = True,
+        change_feed: bool = False,
     ):
         self.root = root.rstrip("/")
         self.start_operations = start_operations
@@ -58,6 +60,7 @@ class ApplyOnce:
         self.keep_events = keep_events
         self.summaries = summaries
         self.alerts = alerts
+        self.change_feed = change_feed
         self._versions_written: list[int] = []
 
     # -- reads of what earlier batches wrote -----------------------------------------
@@ -134,12 +137,13 @@ class ApplyOnce:
             summary = operations.customer_operations(applied)
             merged = operations.merge_operations(self.operations_before(spark, batch_id), summary)
             merged.write.mode("overwrite").parquet(f"{self.root}/operations/v={batch_id}")
-            version = spark.read.schema(S.OPERATIONS).parquet(f"{self.root}/operations/v={batch_id}")
-            # The change feed: this trigger's rows for the customers it touched.
-            touched = spark.read.schema(S.EVENT).parquet(staged).select("customer_id").distinct()
-            version.join(touched, "customer_id", "left_semi").write.mode("overwrite").parquet(
-                f"{self.root}/changes/batch={batch_id}"
-            )
+            if self.change_feed:
+                # This trigger's rows for the customers it touched.
+                version = spark.read.schema(S.OPERATIONS).parquet(f"{self.root}/operations/v={batch_id}")
+                touched = spark.read.schema(S.EVENT).parquet(staged).select("customer_id").distinct()
+                version.join(touched, "customer_id", "left_semi").write.mode("overwrite").parquet(
+                    f"{self.root}/changes/batch={batch_id}"
+                )
             self._versions_written.append(batch_id)
             for old in self._versions_written[:-2]:
                 files.remove_own(spark, f"{self.root}/operations/v={old}")

@@ -50,7 +50,7 @@ def alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def operations_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer summaries kept current from an empty start."""
     out = run_dir(spark, "operations_stream")
-    sink = ApplyOnce(out, alerts=False, keep_events=False)
+    sink = ApplyOnce(out, alerts=False, keep_events=False, change_feed=True)
     _finish(jobs.run_apply_once(_events(spark, folder), sink, f"{out}/_checkpoint"))
     return sink.operations_table(spark)
 
