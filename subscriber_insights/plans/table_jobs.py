@@ -7,7 +7,6 @@ the cluster's shared checkpoint folder and return what they wrote, read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import dedup, envelope, insights, operations, segmentation, validation

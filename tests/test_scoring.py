@@ -2,7 +2,6 @@
 
 from datetime import datetime, timezone
 
-import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 
