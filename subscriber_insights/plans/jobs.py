@@ -155,6 +155,17 @@ def build_events(activity: DataFrame, master: DataFrame, events_path: str, quara
     return activity.sparkSession.read.parquet(events_path)
 
 
+def upsert_summaries(spark: SparkSession, new_rows: DataFrame, table_path: str, version_path: str) -> DataFrame:
+    """Insert or replace summary rows by customer_id into the table at `table_path`.
+
+    The table is created when absent. The result is written as a new version at
+    `version_path` (the plan reads the current table, so it never overwrites it in place).
+    """
+    saved = tables.read_or_empty(spark, table_path, S.OPERATIONS, "summary table")
+    operations.upsert_operations(saved, new_rows).write.mode("overwrite").parquet(version_path)
+    return spark.read.schema(S.OPERATIONS).parquet(version_path)
+
+
 def apply_new_events(
     spark: SparkSession,
     history: DataFrame,

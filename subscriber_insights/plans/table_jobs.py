@@ -213,8 +213,12 @@ def merge_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_operations(spark: SparkSession, folder: str) -> DataFrame:
-    return operations.upsert_operations(
-        _operations_state(spark, folder), operations.customer_operations(_unique(spark, folder))
+    """Summaries over the whole history upserted into the saved table, written as a new version."""
+    return jobs.upsert_summaries(
+        spark,
+        operations.customer_operations(_unique(spark, folder)),
+        tables.table_path(folder, "operations_state"),
+        f"{run_dir(spark, 'upsert_operations')}/operations",
     )
 
 
@@ -229,8 +233,10 @@ def merge_operations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_operations(spark: SparkSession, folder: str) -> DataFrame:
-    """Summaries straight from raw messages: ingest, first arrival per normalised id, summary."""
-    events = validation.ingest_events(_messages(spark, folder))
+    """Summaries straight from raw messages: ingest (with quarantine), first arrival per
+    normalised id, summary."""
+    out = run_dir(spark, "message_operations")
+    events = jobs.ingest(_messages(spark, folder), f"{out}/published", f"{out}/quarantine")
     return operations.customer_operations(dedup.first_arrivals(events))
 
 
