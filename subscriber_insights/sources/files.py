@@ -19,8 +19,18 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Record that a folder was written completely (independent of the output committer)."""
+    fs, p = _fs(spark, folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, COMMIT_MARKER)
+    fs.create(marker, True).close()
+
+
 def committed_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers N of sub-folders `<prefix>=N` under `root` that hold a `_SUCCESS` marker."""
+    """Numbers N of sub-folders `<prefix>=N` under `root` that hold the commit marker."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -28,7 +38,7 @@ def committed_versions(spark: SparkSession, root: str, prefix: str) -> list[int]
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix + "="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
             if fs.exists(marker):
                 out.append(int(name.split("=", 1)[1]))
     return sorted(out)

@@ -19,6 +19,7 @@ the `event_id` column, and is a broadcast semi-join when the batch's ids are few
 """
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,36 +121,40 @@ class ApplyOnce:
 
     # -- the batch -------------------------------------------------------------------
 
+    @staticmethod
+    def _write(df: DataFrame, path: str) -> None:
+        """Replace `path` with `df`, then mark it committed; readers ignore unmarked folders."""
+        df.write.mode("overwrite").parquet(path)
+        files.mark_committed(df.sparkSession, path)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stamp = spark.sql("SELECT current_timestamp() AS t").first()["t"]
+        stamp = datetime.now(timezone.utc)
         first = dedup.first_arrivals(batch.select(*S.EVENT_COLUMNS))
         applied = self._absent(first, self.applied_ids(spark, batch_id))
 
         staged = f"{self.root}/events/batch={batch_id}"
-        applied.write.mode("overwrite").parquet(staged)
+        self._write(applied, staged)
         applied = spark.read.schema(S.EVENT).parquet(staged)
 
         if self.alerts:
             new_alerts = self._absent(operations.billing_alerts(applied), self.alert_ids(spark, batch_id))
-            new_alerts.write.mode("overwrite").parquet(f"{self.root}/alerts/batch={batch_id}")
+            self._write(new_alerts, f"{self.root}/alerts/batch={batch_id}")
         if self.summaries:
             summary = operations.customer_operations(applied)
             merged = operations.merge_operations(self.operations_before(spark, batch_id), summary)
-            merged.write.mode("overwrite").parquet(f"{self.root}/operations/v={batch_id}")
+            self._write(merged, f"{self.root}/operations/v={batch_id}")
             if self.change_feed:
                 # This trigger's rows for the customers it touched.
                 version = spark.read.schema(S.OPERATIONS).parquet(f"{self.root}/operations/v={batch_id}")
                 touched = spark.read.schema(S.EVENT).parquet(staged).select("customer_id").distinct()
-                version.join(touched, "customer_id", "left_semi").write.mode("overwrite").parquet(
-                    f"{self.root}/changes/batch={batch_id}"
-                )
+                self._write(version.join(touched, "customer_id", "left_semi"), f"{self.root}/changes/batch={batch_id}")
             self._versions_written.append(batch_id)
             for old in self._versions_written[:-2]:
                 files.remove_own(spark, f"{self.root}/operations/v={old}")
             self._versions_written = self._versions_written[-2:]
         # The ledger is written last: once its batch folder is committed, the batch counts as applied.
-        dedup.ledger_entries(applied, stamp).write.mode("overwrite").parquet(f"{self.root}/ledger/batch={batch_id}")
+        self._write(dedup.ledger_entries(applied, stamp), f"{self.root}/ledger/batch={batch_id}")
         if not self.keep_events:
             files.remove_own(spark, staged)
 
