@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import schema as S
 from ..operators import dedup, envelope, insights, operations, segmentation, validation
 from ..operators import overview as dashboard
-from ..session import run_dir, use_utc
+from ..session import accept_repeated_json_keys, run_dir, use_utc
 from ..sources import sinks, tables
 from . import jobs
 
@@ -29,6 +29,7 @@ def _unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
+    accept_repeated_json_keys(spark)
     return tables.read_messages(spark, tables.table_path(folder, "event_messages"))
 
 

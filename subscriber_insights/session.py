@@ -10,6 +10,14 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Parse JSON objects with a repeated key as standard parsers do: the last value wins.
+
+    Without this, Spark's JSON-to-VARIANT parser rejects such bodies outright.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schema as S
 from ..plans.jobs import Serving
-from ..session import run_dir, use_utc
+from ..session import accept_repeated_json_keys, run_dir, use_utc
 from ..sources import tables
 from . import jobs
 from .apply_once import ApplyOnce
@@ -22,6 +22,7 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
+    accept_repeated_json_keys(spark)
     return table_stream(spark, tables.table_path(folder, "event_messages"), S.MESSAGE)
 
 
