@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Serving:
-    """Where serving tables go: a JDBC database, or catalog tables stored under `root`."""
+    """Where serving tables go: a JDBC database, or Parquet folders named after the tables under `root`."""
 
     jdbc_url: str | None = None
     properties: dict = field(default_factory=dict)

@@ -179,7 +179,7 @@ def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def publish_table(spark: SparkSession, folder: str) -> DataFrame:
     """Usage by service published as the serving table `analytics_usage_by_service`.
 
-    Without a database URL the serving table is a session-catalog table in the run folder.
+    Without a database URL the serving table is a Parquet folder in the run folder.
     """
     serving = jobs.Serving(root=f"{run_dir(spark, 'publish_table')}/serving")
     serving.publish(insights.usage_by_service(_archive(spark, folder)), "analytics_usage_by_service")

@@ -32,8 +32,8 @@ def publish_table(
     """Replace a serving table whole, creating it if absent.
 
     With `jdbc_url` the table lives in a relational database (written over JDBC, with
-    `truncate` so the table definition and grants survive). Otherwise it is a table of
-    the session catalog stored at `location`.
+    `truncate` so the table definition and grants survive). With `location` it is a
+    Parquet folder replaced whole; with neither, a table of the session catalog.
     """
     if jdbc_url:
         (
@@ -41,11 +41,10 @@ def publish_table(
             .option("truncate", "true")
             .jdbc(jdbc_url, table, properties=properties or {})
         )
-        return
-    writer = df.write.mode("overwrite").format("parquet")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(table)
+    elif location:
+        df.write.mode("overwrite").parquet(location)
+    else:
+        df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
 def read_serving_table(
