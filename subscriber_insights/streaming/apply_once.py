@@ -128,13 +128,17 @@ class ApplyOnce:
         files.mark_committed(df.sparkSession, path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch of raw deliveries, using the ledger as all-time memory."""
         spark = batch.sparkSession
-        stamp = datetime.now(timezone.utc)
         first = dedup.first_arrivals(batch.select(*S.EVENT_COLUMNS))
-        applied = self._absent(first, self.applied_ids(spark, batch_id))
+        self.apply(self._absent(first, self.applied_ids(spark, batch_id)), batch_id)
 
+    def apply(self, applied: DataFrame, batch_id: int) -> None:
+        """Write everything that follows from `applied`, events known to be applied for the first time."""
+        spark = applied.sparkSession
+        stamp = datetime.now(timezone.utc)
         staged = f"{self.root}/events/batch={batch_id}"
-        self._write(applied, staged)
+        self._write(applied.select(*S.EVENT_COLUMNS), staged)
         applied = spark.read.schema(S.EVENT).parquet(staged)
 
         if self.alerts:

@@ -14,6 +14,7 @@ from ..functions.columns import day_parts
 from ..operators import insights, validation
 from ..sources import sinks
 from .apply_once import ApplyOnce
+from .staged import StagedFirstArrivals
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -30,6 +31,29 @@ def run_apply_once(
     return _trigger(writer, available_now, interval).start()
 
 
+def run_first_arrivals(
+    events: DataFrame, staged: "StagedFirstArrivals", checkpoint_root: str, available_now: bool = True,
+    interval: str | None = None, max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Run the stage and apply queries of :class:`StagedFirstArrivals`.
+
+    With `available_now`, the stage query drains the available input before the apply
+    query starts, and both have ended on return; otherwise both keep running.
+    """
+    spark = events.sparkSession
+    stage = staged.start_stage(events, f"{checkpoint_root}/stage", available_now, interval)
+    if available_now:
+        stage.awaitTermination()
+        if stage.exception() is not None:
+            raise stage.exception()
+    apply = staged.start_apply(spark, f"{checkpoint_root}/apply", available_now, interval, max_files_per_trigger)
+    if available_now:
+        apply.awaitTermination()
+        if apply.exception() is not None:
+            raise apply.exception()
+    return [stage, apply]
+
+
 def archive_events(
     events: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True,
     interval: str | None = None,

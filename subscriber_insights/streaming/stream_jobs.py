@@ -12,6 +12,7 @@ from ..session import accept_repeated_json_keys, run_dir, use_utc
 from ..sources import tables
 from . import jobs
 from .apply_once import ApplyOnce
+from .staged import StagedFirstArrivals
 from .sources import table_stream
 
 
@@ -36,7 +37,7 @@ def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each event id once, for all time: the whole first-arriving delivery."""
     out = run_dir(spark, "dedup_stream")
     sink = ApplyOnce(out, summaries=False, alerts=False)
-    _finish(jobs.run_apply_once(_events(spark, folder), sink, f"{out}/_checkpoint"))
+    jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
     return sink.events(spark)
 
 
@@ -44,29 +45,30 @@ def alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Failed-payment alerts emitted once per event id as payments arrive."""
     out = run_dir(spark, "alerts_stream")
     sink = ApplyOnce(out, summaries=False, keep_events=False)
-    _finish(jobs.run_apply_once(_events(spark, folder), sink, f"{out}/_checkpoint"))
+    jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
     return sink.alerts_table(spark)
 
 
 def operations_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-customer summaries kept current from an empty start."""
+    """Per-customer summaries kept current from an empty start, with a per-trigger change feed."""
     out = run_dir(spark, "operations_stream")
     sink = ApplyOnce(out, alerts=False, keep_events=False, change_feed=True)
-    _finish(jobs.run_apply_once(_events(spark, folder), sink, f"{out}/_checkpoint"))
+    jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
     return sink.operations_table(spark)
 
 
 def run_operations(spark: SparkSession, folder: str) -> DataFrame:
     """The operations job resuming from saved summaries, alerts and ledger."""
     out = run_dir(spark, "run_operations")
+    ledger = tables.read_ledger(spark, tables.table_path(folder, "processed_ledger"))
     sink = ApplyOnce(
         out,
         start_operations=tables.read_operations(spark, tables.table_path(folder, "operations_state")),
         start_alerts=tables.read_alerts(spark, tables.table_path(folder, "alert_state")),
-        start_ledger=tables.read_ledger(spark, tables.table_path(folder, "processed_ledger")),
+        start_ledger=ledger,
         keep_events=False,
     )
-    _finish(jobs.run_apply_once(_events(spark, folder), sink, f"{out}/_checkpoint"))
+    jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink, ledger), f"{out}/_checkpoint")
     return sink.operations_table(spark)
 
 
