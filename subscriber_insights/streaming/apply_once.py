@@ -1,21 +1,25 @@
 """Apply each event of a stream once: first arrival wins, across micro-batches and restarts.
 
-`ApplyOnce` is a `foreachBatch` target. For micro-batch N it
+`ApplyOnce` turns events known to be applied for the first time into the job's tables
+(`apply`), and is itself a `foreachBatch` target (`__call__`) that finds those events with
+an append-only ledger. The streaming jobs find them with the state store instead
+(:mod:`.staged`), whose cost per trigger does not grow with history; the ledger form needs
+one query and suits small histories or batch replays.
+
+For micro-batch N, `__call__`
 
 1. keeps the first arrival (lowest seq) of every event id inside the batch;
 2. drops ids already applied: the starting ledger plus the ledger rows of batches
-   before N (never N itself, so a replayed batch recomputes the same result);
-3. writes, each under `batch=N` or `v=N` and overwriting any earlier attempt of N:
-   the applied events, their ledger rows, new failed-payment alerts (ids absent from
-   the alert table), as version N the summaries folded with the applied events, and
-   optionally the change feed: version N's rows of the customers this batch touched.
-
-Everything a batch writes depends only on the batch's input and on what batches
-before N wrote, so replaying a batch after a failure or restart changes nothing.
-Stream order must follow arrival order (a topic partition, or files in seq order).
-
-All-time memory of applied ids lives in the append-only ledger. Its probe reads only
-the `event_id` column, and is a broadcast semi-join when the batch's ids are few.
+   before N (never N itself, so a replayed batch recomputes the same result).
+
+`apply` then writes, each under `batch=N` or `v=N` and overwriting any earlier attempt of
+N: the applied events, their ledger rows, new failed-payment alerts (ids absent from the
+alert table), as version N the summaries folded with the applied events, and optionally
+the change feed: version N's rows of the customers this batch touched.
+
+Everything a batch writes depends only on the batch's input and on what batches before
+N wrote, so replaying a batch after a failure or restart changes nothing. Stream order
+must follow arrival order (a topic partition, or files in seq order).
 """
 
 import logging
