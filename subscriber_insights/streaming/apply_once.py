@@ -45,6 +45,8 @@ class ApplyOnce:
     start_ledger:       ids applied before this job started (None: empty).
     keep_events:        also keep the applied events themselves under `events/`.
     change_feed:        also write each trigger's changed summary rows under `changes/`.
+    write_ledger:       append the applied ids to `ledger/`; needed when `__call__` is the
+                        memory, optional when the state store is (see :mod:`.staged`).
     """
 
     def __init__(
@@ -57,6 +59,7 @@ class ApplyOnce:
         summaries: bool = True,
         alerts: bool = True,
         change_feed: bool = False,
+        write_ledger: bool = True,
     ):
         self.root = root.rstrip("/")
         self.start_operations = start_operations
@@ -66,6 +69,7 @@ class ApplyOnce:
         self.summaries = summaries
         self.alerts = alerts
         self.change_feed = change_feed
+        self.write_ledger = write_ledger
         self._versions_written: list[int] = []
 
     # -- reads of what earlier batches wrote -----------------------------------------
@@ -133,6 +137,8 @@ class ApplyOnce:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of raw deliveries, using the ledger as all-time memory."""
+        if not self.write_ledger:
+            raise ValueError("the ledger is the memory of this form; keep write_ledger on")
         spark = batch.sparkSession
         first = dedup.first_arrivals(batch.select(*S.EVENT_COLUMNS))
         self.apply(self._absent(first, self.applied_ids(spark, batch_id)), batch_id)
@@ -162,7 +168,8 @@ class ApplyOnce:
                 files.remove_own(spark, f"{self.root}/operations/v={old}")
             self._versions_written = self._versions_written[-2:]
         # The ledger is written last: once its batch folder is committed, the batch counts as applied.
-        self._write(dedup.ledger_entries(applied, stamp), f"{self.root}/ledger/batch={batch_id}")
+        if self.write_ledger:
+            self._write(dedup.ledger_entries(applied, stamp), f"{self.root}/ledger/batch={batch_id}")
         if not self.keep_events:
             files.remove_own(spark, staged)
 

@@ -84,22 +84,34 @@ class StagedFirstArrivals:
         return spark.read.parquet(f"{path}/trigger={done[-1]}").first()["high"]
 
     def apply_trigger(self, picked: DataFrame, trigger: int) -> None:
-        """foreachBatch target of the apply query: resolve new ids to first arrivals, then apply."""
+        """foreachBatch target of the apply query: resolve new ids to first arrivals, then apply.
+
+        The trigger's rows are kept for the few actions below, so the stateful operator
+        runs once per trigger.
+        """
         spark = picked.sparkSession
+        picked = picked.persist()
+        try:
+            self._apply(spark, picked, trigger)
+        finally:
+            picked.unpersist()
+
+    def _apply(self, spark: SparkSession, picked: DataFrame, trigger: int) -> None:
         low = self._previous_high(spark, trigger)
         high = picked.agg(F.max("stage_batch")).first()[0]
         high = low if high is None else max(int(high), low)
         stages = [b for b in files.committed_versions(spark, self.stage_root, "stage_batch") if low <= b <= high]
-        ids = broadcast_if_small(picked.select("event_id"))
-        if stages:
+        if len(stages) <= 1:
+            # One stage batch holds each id once, so the operator's pick is the first arrival.
+            applied = picked.where(~F.col("seed")).select(*S.EVENT_COLUMNS)
+        else:
+            ids = broadcast_if_small(picked.select("event_id"))
             candidates = (
                 spark.read.schema(STAGED).option("basePath", self.stage_root)
                 .parquet(*[f"{self.stage_root}/stage_batch={b}" for b in stages])
                 .join(ids, "event_id", "left_semi")
             )
             applied = dedup.first_arrivals(candidates).where(~F.col("seed")).select(*S.EVENT_COLUMNS)
-        else:
-            applied = picked.where(F.lit(False)).select(*S.EVENT_COLUMNS)
         self.sink.apply(applied, trigger)
         marker = f"{self.root}/triggers/trigger={trigger}"
         spark.range(1).select(F.lit(high).cast("bigint").alias("high")).write.mode("overwrite").parquet(marker)

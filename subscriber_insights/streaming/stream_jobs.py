@@ -36,7 +36,7 @@ def _finish(query) -> None:
 def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each event id once, for all time: the whole first-arriving delivery."""
     out = run_dir(spark, "dedup_stream")
-    sink = ApplyOnce(out, summaries=False, alerts=False)
+    sink = ApplyOnce(out, summaries=False, alerts=False, write_ledger=False)
     jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
     return sink.events(spark)
 
@@ -44,7 +44,7 @@ def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
 def alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Failed-payment alerts emitted once per event id as payments arrive."""
     out = run_dir(spark, "alerts_stream")
-    sink = ApplyOnce(out, summaries=False, keep_events=False)
+    sink = ApplyOnce(out, summaries=False, keep_events=False, write_ledger=False)
     jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
     return sink.alerts_table(spark)
 
@@ -52,7 +52,7 @@ def alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def operations_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer summaries kept current from an empty start, with a per-trigger change feed."""
     out = run_dir(spark, "operations_stream")
-    sink = ApplyOnce(out, alerts=False, keep_events=False, change_feed=True)
+    sink = ApplyOnce(out, alerts=False, keep_events=False, change_feed=True, write_ledger=False)
     jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
     return sink.operations_table(spark)
 
