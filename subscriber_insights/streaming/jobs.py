@@ -15,6 +15,7 @@ from ..operators import insights, validation
 from ..sources import sinks
 from .apply_once import ApplyOnce
 from .staged import StagedFirstArrivals
+from .summaries import SummaryStream
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -31,27 +32,34 @@ def run_apply_once(
     return _trigger(writer, available_now, interval).start()
 
 
+def _drain(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_first_arrivals(
     events: DataFrame, staged: "StagedFirstArrivals", checkpoint_root: str, available_now: bool = True,
-    interval: str | None = None, max_files_per_trigger: int | None = None,
+    interval: str | None = None, max_files_per_trigger: int | None = None, summary: "SummaryStream | None" = None,
 ) -> list[StreamingQuery]:
-    """Run the stage and apply queries of :class:`StagedFirstArrivals`.
+    """Run the stage and apply queries of :class:`StagedFirstArrivals`, and optionally the
+    summary query of :class:`SummaryStream` over the applied events.
 
-    With `available_now`, the stage query drains the available input before the apply
-    query starts, and both have ended on return; otherwise both keep running.
+    With `available_now`, each query drains the available input before the next starts,
+    and all have ended on return; otherwise all keep running.
     """
     spark = events.sparkSession
-    stage = staged.start_stage(events, f"{checkpoint_root}/stage", available_now, interval)
+    started = [staged.start_stage(events, f"{checkpoint_root}/stage", available_now, interval)]
     if available_now:
-        stage.awaitTermination()
-        if stage.exception() is not None:
-            raise stage.exception()
-    apply = staged.start_apply(spark, f"{checkpoint_root}/apply", available_now, interval, max_files_per_trigger)
+        _drain(started[-1])
+    started.append(staged.start_apply(spark, f"{checkpoint_root}/apply", available_now, interval, max_files_per_trigger))
     if available_now:
-        apply.awaitTermination()
-        if apply.exception() is not None:
-            raise apply.exception()
-    return [stage, apply]
+        _drain(started[-1])
+    if summary is not None:
+        started.append(summary.start(spark, f"{checkpoint_root}/summary", available_now, interval))
+        if available_now:
+            _drain(started[-1])
+    return started
 
 
 def archive_events(

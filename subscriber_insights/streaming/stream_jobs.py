@@ -13,6 +13,7 @@ from ..sources import tables
 from . import jobs
 from .apply_once import ApplyOnce
 from .staged import StagedFirstArrivals
+from .summaries import SummaryStream
 from .sources import table_stream
 
 
@@ -50,11 +51,13 @@ def alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def operations_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-customer summaries kept current from an empty start, with a per-trigger change feed."""
+    """Per-customer summaries kept current from an empty start; each trigger emits the
+    changed customers, and the table is their upsert."""
     out = run_dir(spark, "operations_stream")
-    sink = ApplyOnce(out, alerts=False, keep_events=False, change_feed=True, write_ledger=False)
-    jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
-    return sink.operations_table(spark)
+    sink = ApplyOnce(out, alerts=False, summaries=False, write_ledger=False)
+    summary = SummaryStream(out)
+    jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint", summary=summary)
+    return summary.table(spark)
 
 
 def run_operations(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,13 +66,15 @@ def run_operations(spark: SparkSession, folder: str) -> DataFrame:
     ledger = tables.read_ledger(spark, tables.table_path(folder, "processed_ledger"))
     sink = ApplyOnce(
         out,
-        start_operations=tables.read_operations(spark, tables.table_path(folder, "operations_state")),
         start_alerts=tables.read_alerts(spark, tables.table_path(folder, "alert_state")),
         start_ledger=ledger,
-        keep_events=False,
+        summaries=False,
+    )
+    summary = SummaryStream(out, tables.read_operations(spark, tables.table_path(folder, "operations_state")))
+    jobs.run_first_arrivals(
+        _events(spark, folder), StagedFirstArrivals(out, sink, ledger), f"{out}/_checkpoint", summary=summary
     )
-    jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink, ledger), f"{out}/_checkpoint")
-    return sink.operations_table(spark)
+    return summary.table(spark)
 
 
 def archive_events(spark: SparkSession, folder: str) -> DataFrame:
