@@ -47,6 +47,9 @@ class ApplyOnce:
     change_feed:        also write each trigger's changed summary rows under `changes/`.
     write_ledger:       append the applied ids to `ledger/`; needed when `__call__` is the
                         memory, optional when the state store is (see :mod:`.staged`).
+    first_time_only:    the events given to `apply` are applied once ever (state-store memory),
+                        so new alerts are checked against the saved alerts only, not against
+                        the alerts of earlier batches.
     """
 
     def __init__(
@@ -60,6 +63,7 @@ class ApplyOnce:
         alerts: bool = True,
         change_feed: bool = False,
         write_ledger: bool = True,
+        first_time_only: bool = False,
     ):
         self.root = root.rstrip("/")
         self.start_operations = start_operations
@@ -70,6 +74,7 @@ class ApplyOnce:
         self.alerts = alerts
         self.change_feed = change_feed
         self.write_ledger = write_ledger
+        self.first_time_only = first_time_only
         self._versions_written: list[int] = []
 
     # -- reads of what earlier batches wrote -----------------------------------------
@@ -152,7 +157,10 @@ class ApplyOnce:
         applied = spark.read.schema(S.EVENT).parquet(staged)
 
         if self.alerts:
-            new_alerts = self._absent(operations.billing_alerts(applied), self.alert_ids(spark, batch_id))
+            known = self.alert_ids(spark, batch_id) if not self.first_time_only else (
+                None if self.start_alerts is None else self.start_alerts.select("event_id")
+            )
+            new_alerts = self._absent(operations.billing_alerts(applied), known)
             self._write(new_alerts, f"{self.root}/alerts/batch={batch_id}")
         if self.summaries:
             summary = operations.customer_operations(applied)

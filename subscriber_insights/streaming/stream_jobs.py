@@ -37,7 +37,7 @@ def _finish(query) -> None:
 def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each event id once, for all time: the whole first-arriving delivery."""
     out = run_dir(spark, "dedup_stream")
-    sink = ApplyOnce(out, summaries=False, alerts=False, write_ledger=False)
+    sink = ApplyOnce(out, summaries=False, alerts=False, write_ledger=False, first_time_only=True)
     jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
     return sink.events(spark)
 
@@ -45,7 +45,7 @@ def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
 def alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Failed-payment alerts emitted once per event id as payments arrive."""
     out = run_dir(spark, "alerts_stream")
-    sink = ApplyOnce(out, summaries=False, keep_events=False, write_ledger=False)
+    sink = ApplyOnce(out, summaries=False, keep_events=False, write_ledger=False, first_time_only=True)
     jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
     return sink.alerts_table(spark)
 
@@ -54,7 +54,7 @@ def operations_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer summaries kept current from an empty start; each trigger emits the
     changed customers, and the table is their upsert."""
     out = run_dir(spark, "operations_stream")
-    sink = ApplyOnce(out, alerts=False, summaries=False, write_ledger=False)
+    sink = ApplyOnce(out, alerts=False, summaries=False, write_ledger=False, first_time_only=True)
     summary = SummaryStream(out)
     jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint", summary=summary)
     return summary.table(spark)
@@ -69,6 +69,7 @@ def run_operations(spark: SparkSession, folder: str) -> DataFrame:
         start_alerts=tables.read_alerts(spark, tables.table_path(folder, "alert_state")),
         start_ledger=ledger,
         summaries=False,
+        first_time_only=True,
     )
     summary = SummaryStream(out, tables.read_operations(spark, tables.table_path(folder, "operations_state")))
     jobs.run_first_arrivals(
