@@ -52,7 +52,7 @@ class StagedFirstArrivals:
 
     def seed(self, spark: SparkSession) -> None:
         """Write the ids applied before the job as seed rows, once per job folder."""
-        if self.start_ledger is None or -1 in files.committed_versions(spark, self.stage_root, "stage_batch"):
+        if self.start_ledger is None or files.exists(spark, f"{self.stage_root}/stage_batch=-1/{files.COMMIT_MARKER}"):
             return
         seeds = self.start_ledger.select(
             F.lit(SEED_SEQ).cast("bigint").alias("seq"),
@@ -77,12 +77,27 @@ class StagedFirstArrivals:
     # -- apply -------------------------------------------------------------------------
 
     def _previous_high(self, spark: SparkSession, trigger: int) -> int:
+        """The highest stage batch the previous trigger drew from (-1 before the first).
+
+        Trigger ids are consecutive, so the previous trigger's marker is read directly;
+        a listing is needed only if it is missing.
+        """
         path = f"{self.root}/triggers"
+        previous = f"{path}/trigger={trigger - 1}"
+        if trigger > 0 and files.exists(spark, f"{previous}/{files.COMMIT_MARKER}"):
+            return spark.read.parquet(previous).first()["high"]
         done = [t for t in files.committed_versions(spark, path, "trigger") if t < trigger]
         if not done:
             return -1
         return spark.read.parquet(f"{path}/trigger={done[-1]}").first()["high"]
 
+    def _committed_stages(self, spark: SparkSession, low: int, high: int) -> list[int]:
+        """Committed stage batches in [low, high], by checking their markers one by one."""
+        return [
+            b for b in range(low, high + 1)
+            if files.exists(spark, f"{self.stage_root}/stage_batch={b}/{files.COMMIT_MARKER}")
+        ]
+
     def apply_trigger(self, picked: DataFrame, trigger: int) -> None:
         """foreachBatch target of the apply query: resolve new ids to first arrivals, then apply.
 
@@ -100,7 +115,7 @@ class StagedFirstArrivals:
         low = self._previous_high(spark, trigger)
         high = picked.agg(F.max("stage_batch")).first()[0]
         high = low if high is None else max(int(high), low)
-        stages = [b for b in files.committed_versions(spark, self.stage_root, "stage_batch") if low <= b <= high]
+        stages = self._committed_stages(spark, low, high)
         if len(stages) <= 1:
             # One stage batch holds each id once, so the operator's pick is the first arrival.
             applied = picked.where(~F.col("seed")).select(*S.EVENT_COLUMNS)
