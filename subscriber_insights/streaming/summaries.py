@@ -127,7 +127,10 @@ class SummaryStream:
         self.seed(spark)
         events_path = f"{self.root}/events"
         files.make_dirs(spark, events_path)
-        events = spark.readStream.schema(EVENTS_WITH_BATCH).parquet(events_path).dropDuplicates(["event_id"])
+        events = (
+            spark.readStream.schema(EVENTS_WITH_BATCH).option("ignoreMissingFiles", "true")
+            .parquet(events_path).dropDuplicates(["event_id"])
+        )
         seeds = spark.readStream.schema(SUMMARY_INPUT).parquet(self.seed_path)
         rows = event_rows(events).unionByName(seeds)
         writer = (
