@@ -15,6 +15,7 @@ from ..operators import insights, validation
 from ..sources import sinks
 from .apply_once import ApplyOnce
 from .staged import StagedFirstArrivals
+from .alert_stream import AlertStream
 from .summaries import SummaryStream
 
 
@@ -41,9 +42,11 @@ def _drain(query: StreamingQuery) -> None:
 def run_first_arrivals(
     events: DataFrame, staged: "StagedFirstArrivals", checkpoint_root: str, available_now: bool = True,
     interval: str | None = None, max_files_per_trigger: int | None = None, summary: "SummaryStream | None" = None,
+    alerts: "AlertStream | None" = None,
 ) -> list[StreamingQuery]:
     """Run the stage and apply queries of :class:`StagedFirstArrivals`, and optionally the
-    summary query of :class:`SummaryStream` over the applied events.
+    summary query of :class:`SummaryStream` and the alert query of :class:`AlertStream`
+    over the applied events.
 
     With `available_now`, each query drains the available input before the next starts,
     and all have ended on return; otherwise all keep running.
@@ -55,10 +58,11 @@ def run_first_arrivals(
     started.append(staged.start_apply(spark, f"{checkpoint_root}/apply", available_now, interval, max_files_per_trigger))
     if available_now:
         _drain(started[-1])
-    if summary is not None:
-        started.append(summary.start(spark, f"{checkpoint_root}/summary", available_now, interval))
-        if available_now:
-            _drain(started[-1])
+    for name, follower in (("summary", summary), ("alerts", alerts)):
+        if follower is not None:
+            started.append(follower.start(spark, f"{checkpoint_root}/{name}", available_now, interval))
+            if available_now:
+                _drain(started[-1])
     return started
 
 

@@ -13,6 +13,7 @@ from ..sources import tables
 from . import jobs
 from .apply_once import ApplyOnce
 from .staged import StagedFirstArrivals
+from .alert_stream import AlertStream
 from .summaries import SummaryStream
 from .sources import table_stream
 
@@ -45,9 +46,10 @@ def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
 def alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Failed-payment alerts emitted once per event id as payments arrive."""
     out = run_dir(spark, "alerts_stream")
-    sink = ApplyOnce(out, summaries=False, keep_events=False, write_ledger=False, first_time_only=True)
-    jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
-    return sink.alerts_table(spark)
+    sink = ApplyOnce(out, summaries=False, alerts=False, write_ledger=False, first_time_only=True)
+    alerts = AlertStream(out)
+    jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint", alerts=alerts)
+    return alerts.table(spark)
 
 
 def operations_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,16 +66,12 @@ def run_operations(spark: SparkSession, folder: str) -> DataFrame:
     """The operations job resuming from saved summaries, alerts and ledger."""
     out = run_dir(spark, "run_operations")
     ledger = tables.read_ledger(spark, tables.table_path(folder, "processed_ledger"))
-    sink = ApplyOnce(
-        out,
-        start_alerts=tables.read_alerts(spark, tables.table_path(folder, "alert_state")),
-        start_ledger=ledger,
-        summaries=False,
-        first_time_only=True,
-    )
+    sink = ApplyOnce(out, start_ledger=ledger, summaries=False, alerts=False, first_time_only=True)
     summary = SummaryStream(out, tables.read_operations(spark, tables.table_path(folder, "operations_state")))
+    alerts = AlertStream(out, tables.read_alerts(spark, tables.table_path(folder, "alert_state")))
     jobs.run_first_arrivals(
-        _events(spark, folder), StagedFirstArrivals(out, sink, ledger), f"{out}/_checkpoint", summary=summary
+        _events(spark, folder), StagedFirstArrivals(out, sink, ledger), f"{out}/_checkpoint",
+        summary=summary, alerts=alerts,
     )
     return summary.table(spark)
 
