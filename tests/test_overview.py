@@ -23,3 +23,25 @@ def test_overview_defaults_when_serving_tables_are_missing(spark, sf001, scratch
     counts = {r["panel"]: r["count"] for r in panels.groupBy("panel").count().collect()}
     assert "event_volume" not in counts and "latest_segments" not in counts
     assert counts["kpis"] == 3
+
+
+def test_overview_panels_agree_with_the_reports(spark, sf001):
+    panels = table_jobs.overview(spark, sf001)
+
+    def panel(name):
+        return [r for r in panels.where(f"panel = '{name}'").orderBy("place").collect()]
+
+    kpis = table_jobs.overview_kpis(spark, sf001).first()
+    assert [(r["item"], r["value"]) for r in panel("kpis")] == [
+        ("customers", float(kpis["customers"])), ("events", float(kpis["events"])),
+        ("failed_payments", float(kpis["failed_payments"])),
+    ]
+    volume = table_jobs.ranked_event_volume(spark, sf001).orderBy("place").collect()
+    assert [(r["item"], r["value"]) for r in panel("event_volume")] == [(r["event_type"], float(r["events"])) for r in volume]
+    recent = table_jobs.recent_customers(spark, sf001).orderBy("place").collect()
+    assert [int(r["item"]) for r in panel("recent_customers")] == [r["customer_id"] for r in recent]
+    open_alerts = table_jobs.recent_open_alerts(spark, sf001).orderBy("place").collect()
+    assert [r["item"] for r in panel("recent_open_alerts")] == [r["event_id"] for r in open_alerts]
+    rate = table_jobs.payment_failure_rate(spark, sf001).first()
+    assert [r["value"] for r in panel("payment_failure_rate")][:2] == [float(rate["payments"]), float(rate["failed_payments"])]
+    assert abs(panel("payment_failure_rate")[2]["value"] - round(rate["failure_rate"], 2)) < 1e-12
