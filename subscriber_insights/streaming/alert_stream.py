@@ -4,8 +4,8 @@ A streaming aggregate keyed by event_id reads the applied events (the `events/`
 :class:`ApplyOnce`) and the ids of the saved alerts (seed rows, written once). A trigger
 emits an alert for each failed payment it brings whose id has no saved alert; a saved
 alert stays as it is, resolved flag included. The native `dropDuplicates` on event_id in
-front of the aggregate keeps a replayed apply trigger, which rewrites its event files
-under new names, from alerting twice.
+front of the aggregate (over failed payments only) keeps a replayed apply trigger, which
+rewrites its event files under new names, from alerting twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +48,9 @@ class AlertStream:
         self.seed(spark)
         events_path = f"{self.root}/events"
         files.make_dirs(spark, events_path)
-        events = (
-            spark.readStream.schema(EVENTS_WITH_BATCH).option("ignoreMissingFiles", "true")
-            .parquet(events_path).dropDuplicates(["event_id"])
-        )
-        alerts = operations.billing_alerts(events).select(
+        events = spark.readStream.schema(EVENTS_WITH_BATCH).option("ignoreMissingFiles", "true").parquet(events_path)
+        # Failed payments are picked before deduplicating, so the state holds only their ids.
+        alerts = operations.billing_alerts(events).dropDuplicates(["event_id"]).select(
             "event_id", F.struct(*S.ALERT_COLUMNS).alias("alert"), F.lit(None).cast("boolean").alias("saved")
         )
         seeds = spark.readStream.schema(SEED).parquet(self.seed_path).select(
