@@ -79,3 +79,14 @@ def test_cutoff_prunes_daily_partitions(spark, scratch, sf001):
     assert "PartitionFilters" in plan and "year" in plan
     cutoff = datetime(2026, 9, 15, 10, tzinfo=timezone.utc)
     assert kept.count() == events.where(F.col("event_time") > F.lit(cutoff)).count()
+
+
+def test_keyed_messages_written_and_read_back(spark, sf001, scratch):
+    from subscriber_insights.sources.sinks import write_messages
+
+    events = tables.envelope_only(tables.read_archive(spark, sf001))
+    msgs = envelope.publish_events(events)
+    write_messages(msgs, path=f"{scratch}/messages")
+    back = spark.read.parquet(f"{scratch}/messages")
+    assert same_rows(spark_rows(back), spark_rows(msgs))
+    assert back.count() == events.count()
