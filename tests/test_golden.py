@@ -108,3 +108,13 @@ def test_upsert_replaces_whole_rows(spark):
     out = _by_key(operations.upsert_operations(saved, new), "customer_id")
     assert out[1]["events_processed"] == 4 and out[2]["events_processed"] == 3
     assert out[3]["events_processed"] == 100
+
+
+def test_upsert_creates_the_table_when_absent(spark, scratch):
+    from subscriber_insights.plans import jobs
+
+    new = operations.customer_operations(dedup.first_arrivals(golden.events(spark)))
+    out = jobs.upsert_summaries(spark, new, f"{scratch}/no-such-table", f"{scratch}/v1")
+    assert sorted(r["customer_id"] for r in out.collect()) == [1, 2, 3, 4, 5]
+    again = jobs.upsert_summaries(spark, new.where("customer_id = 1"), f"{scratch}/v1", f"{scratch}/v2")
+    assert again.count() == 5
