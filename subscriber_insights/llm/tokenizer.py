@@ -1,10 +1,9 @@
 """Whole texts to token ids with a tokenizer file of the `tokenizers` library."""
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 from .word_cache import WordCache
 
 
@@ -22,6 +21,6 @@ def text_encoder(path: str) -> WordCache:
 
     def encode(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     return WordCache(encode)

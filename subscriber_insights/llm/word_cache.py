@@ -10,14 +10,19 @@ import re
 from collections.abc import Callable, Iterable
 
 CUT = re.compile(r" (?=\S)")
-MOST_WORDS = 300_000
+#: White space other than the space and the line break.
+OTHER_SPACES = [x for x in map(chr, range(0x3001)) if x.isspace() and x not in " \n"]
+#: Marks that are tokens of their own after a letter, so a word is encoded once with and without them.
+MARKS = ",."
+MOST_WORDS = 500_000
 
 
 def pieces(text: str) -> list[str]:
     """Parts of `text`. A space stood before each but the first and those that begin with a line break."""
-    parts = text.replace("\n", " \n").split(" ")
-    plain = len(parts) == len(text.split())  # else white space stands in runs, at an end, or in other characters
-    return parts if plain else CUT.split(text)
+    marked = text.replace("\n", " \n")
+    if "  " in marked or "\n " in marked or any(map(text.__contains__, OTHER_SPACES)):
+        return CUT.split(text)
+    return marked.split(" ")
 
 
 class WordCache:
@@ -35,17 +40,25 @@ class WordCache:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
-        firsts, rests = [], []
+        if len(self.words) > self.most:
+            self.words, self.older = {}, self.words
+        firsts, words, ends = [], [], []
         for text in texts:
             first, *rest = pieces(text)
             firsts.append(first)
-            rests.append(rest)
-        if len(self.words) > self.most:
-            self.words, self.older = {}, self.words
-        new = set().union(*rests).difference(self.words)
-        known = new.intersection(self.older)
-        self.words.update((x, self.older[x]) for x in known)
-        missing = [*new.difference(known)]
-        found = self.encode([*firsts, *(x if x[:1] == "\n" else f" {x}" for x in missing)])
-        self.words.update(zip(missing, found[len(texts) :]))
-        return [head + b"".join(map(self.words.__getitem__, rest)) for head, rest in zip(found, rests)]
+            words += rest
+            ends.append(len(words))
+        found = [*map(self.words.get, words)]
+        unknown = [k for k, x in enumerate(found) if x is None]
+        new = {words[k]: self.older.get(words[k]) for k in unknown}
+        missing = [x for x, ids in new.items() if ids is None]
+        stems = {x: x[:-1] for x in missing if x[-1:] in MARKS and x[-2:-1].isalpha()}
+        asked = [x for x in {stems.get(x, x) for x in missing} if x not in self.words]
+        found_ids = self.encode([*MARKS, *firsts, *(x if x[:1] == "\n" else f" {x}" for x in asked)])
+        marks, heads = dict(zip(MARKS, found_ids)), found_ids[len(MARKS) :]
+        self.words.update(zip(asked, heads[len(texts) :]))
+        new.update((x, self.words[stems[x]] + marks[x[-1]] if x in stems else self.words[x]) for x in missing)
+        self.words.update(new)
+        for k in unknown:
+            found[k] = new[words[k]]
+        return [head + b"".join(found[a:b]) for head, a, b in zip(heads, [0, *ends], ends)]
