@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .shared import written
+from .shared import slices, written
 
-SHARD_BYTES = 48_000_000
+SHARD_BYTES = 24_000_000
+BATCH_ROWS = 4_000
 WORDS_WITH_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 OWNERS = np.dtype([("doc_id", "i8"), ("text_hash", "i8"), ("begin", "u4")])
 MAIL = "shard long, owners binary, keys binary, places binary"
@@ -125,7 +126,7 @@ def _send(step, shards: int):
 
     def run(batches):
         sent = 0
-        for batch in batches:
+        for batch in slices(batches, BATCH_ROWS):
             begin, owners, all_keys, all_places, anchors = 0, [], [], [], []
             hits = batch.column(3).to_pylist() if batch.num_columns > 3 else [[]] * batch.num_rows
             for doc_id, text_hash, text, hit in zip(*(batch.column(k).to_pylist() for k in range(3)), hits):
