@@ -28,6 +28,8 @@ BATCH_ROWS = 4_000
 WORDS_WITH_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 OWNERS = np.dtype([("doc_id", "i8"), ("text_hash", "i8"), ("begin", "u4")])
 MAIL = "shard long, owners binary, keys binary, places binary"
+HITS = "bucket long, hits binary"
+HIT = np.dtype([("doc_id", "i8"), ("text_hash", "i8"), ("place", "u4")])
 PLACES = "doc_id long, text_hash long, places binary"
 RESULT = "n_words long, n_removed long, text string"
 
@@ -81,9 +83,9 @@ class Repeats:
         self.length, self.block = length, (length + 1) // 2
         self.key = np.dtype("u8")
 
-    def windows(self, text: str, hits: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, text: str, hits: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys = window_hashes(word_hashes(text), self.length)
-        near = covered(np.frombuffer(b"".join(hits), "u4").astype("i8") - (self.length - self.block), self.length - self.block + 1, len(keys))
+        near = covered(np.frombuffer(hits, "u4").astype("i8") - (self.length - self.block), self.length - self.block + 1, len(keys))
         places = np.flatnonzero(near).astype("u4")
         return keys[places], places, np.zeros(len(places), "?")
 
@@ -100,18 +102,24 @@ def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     return change.cumsum()[:size] > 0
 
 
-def _answers(owners: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each document that has some of `places`."""
-    if len(places):
-        places = np.sort(places)
-        at = np.searchsorted(owners["begin"], places, "right") - 1
-        starts = _runs(at)
-        own = owners[at[starts]]
-        parts = np.split((places - owners["begin"][at]).astype("u4"), starts[1:])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(own["doc_id"]), pa.array(own["text_hash"]), pa.array([x.tobytes() for x in parts], pa.binary())],
-            names=["doc_id", "text_hash", "places"],
-        )
+def _named(owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Places of a batch as hits: document and place within it."""
+    own = owners[np.searchsorted(owners["begin"], places, "right") - 1]
+    hits = np.empty(len(places), HIT)
+    hits["doc_id"], hits["text_hash"], hits["place"] = own["doc_id"], own["text_hash"], places - own["begin"]
+    return hits
+
+
+def _rows(schema: list[tuple], columns: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, (_, kind) in zip(columns, schema)], names=[n for n, _ in schema])
+
+
+def _split(values: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Distinct keys, and for each the bytes of its values."""
+    order = np.argsort(key, kind="stable")
+    key, values = key[order], values[order]
+    starts = _runs(key)
+    return key[starts], [values[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(key)])]
 
 
 FLAG = np.uint32(1 << 31)
@@ -128,7 +136,7 @@ def _send(step, shards: int):
         sent = 0
         for batch in slices(batches, BATCH_ROWS):
             begin, owners, all_keys, all_places, anchors = 0, [], [], [], []
-            hits = batch.column(3).to_pylist() if batch.num_columns > 3 else [[]] * batch.num_rows
+            hits = batch.column(3).to_pylist() if batch.num_columns > 3 else [b""] * batch.num_rows
             for doc_id, text_hash, text, hit in zip(*(batch.column(k).to_pylist() for k in range(3)), hits):
                 keys, places, anchor = step.windows(text, hit)
                 if len(keys):
@@ -162,16 +170,16 @@ def _send(step, shards: int):
     return run
 
 
-def _meet(step):
-    """Compare all letters of one shard and tell the documents what was found."""
+def _meet(step, buckets: int):
+    """Compare all letters of one shard, and sort what was found by document into buckets."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, keys, places, docs, sender = [], [], [], [], []
-        for batch in batches:
+    def shard(table: pa.Table) -> pa.Table:
+        owners, keys, places, docs, sender, hits = [], [], [], [], [], [np.empty(0, HIT)]
+        for batch in table.to_batches():
             for x in batch.to_pylist():
                 own, place = np.frombuffer(x["owners"], OWNERS), np.frombuffer(x["places"], "u4")
                 if x["shard"] < 0:
-                    yield from _answers(own, place)
+                    hits.append(_named(own, place))
                     continue
                 at = np.searchsorted(own["begin"], place & ~FLAG, "right") - 1
                 sender.append(np.full(len(place), len(owners), "u4"))
@@ -179,33 +187,36 @@ def _meet(step):
                 keys.append(np.frombuffer(x["keys"], step.key))
                 places.append(place)
                 docs.append(own["doc_id"][at])
-        if not keys:
-            return
-        keys, places, docs, sender = (np.concatenate(x) for x in (keys, places, docs, sender))
-        order = np.argsort(keys, kind="stable")
-        starts = _runs(keys[order])
-        found = order[step.found(docs[order], (places & FLAG > 0)[order], starts)]
-        found = found[np.argsort(sender[found], kind="stable")]
-        ends = np.searchsorted(sender[found], np.arange(len(owners) + 1))
-        for k, own in enumerate(owners):
-            yield from _answers(own, places[found[ends[k] : ends[k + 1]]] & ~FLAG)
-
-    return run
+        if keys:
+            keys, places, docs, sender = (np.concatenate(x) for x in (keys, places, docs, sender))
+            order = np.argsort(keys, kind="stable")
+            found = order[step.found(docs[order], (places & FLAG > 0)[order], _runs(keys[order]))]
+            found = found[np.argsort(sender[found], kind="stable")]
+            ends = np.searchsorted(sender[found], np.arange(len(owners) + 1))
+            hits += [_named(own, places[found[ends[k] : ends[k + 1]]] & ~FLAG) for k, own in enumerate(owners)]
+        found = np.concatenate(hits)
+        mixed = found["doc_id"].view("u8") * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        schema = [("bucket", pa.int64()), ("hits", pa.binary())]
+        return pa.Table.from_batches([_rows(schema, _split(found, (mixed % np.uint64(buckets)).view("i8")))])
 
+    return shard
 
-def _exchange(docs: DataFrame, step, shards: int) -> DataFrame:
-    letters = docs.mapInArrow(_send(step, shards), MAIL)
-    found = letters.groupBy("shard").applyInArrow(_whole(_meet(step)), PLACES)
-    return written(found, "repeats").groupBy("doc_id", "text_hash").agg(F.collect_list("places").alias("places"))
 
+def _gather(table: pa.Table) -> pa.Table:
+    """One row for each document of a bucket, with all its places."""
+    hits = np.frombuffer(b"".join(table.column("hits").to_pylist()), HIT)
+    owner = np.ascontiguousarray(hits[["doc_id", "text_hash"]]).astype([("doc_id", "i8"), ("text_hash", "i8")])
+    order = np.lexsort((hits["place"], owner["text_hash"], owner["doc_id"]))
+    owner, places = owner[order], hits["place"][order]
+    starts = _runs(owner)
+    parts = [places[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(places)])]
+    schema = [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("places", pa.binary())]
+    return pa.Table.from_batches([_rows(schema, [owner["doc_id"][starts], owner["text_hash"][starts], parts])])
 
-def _whole(run):
-    def shard(table: pa.Table) -> pa.Table:
-        found = [*run(iter(table.to_batches()))]
-        schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("places", pa.binary())])
-        return pa.Table.from_batches(found, schema)
 
-    return shard
+def _exchange(docs: DataFrame, step, shards: int) -> DataFrame:
+    found = docs.mapInArrow(_send(step, shards), MAIL).groupBy("shard").applyInArrow(_meet(step, shards), HITS)
+    return written(found.groupBy("bucket").applyInArrow(_gather, PLACES), "repeats")
 
 
 def without_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -241,8 +252,8 @@ def without_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
 def _cut(text: str | None, places, length: int) -> tuple[int, int, str | None]:
     raw = (text or "").encode()
     n_words = len(raw.split())
-    if places is None or not len(places):
+    if not places:
         return n_words, 0, text
-    gone = covered(np.frombuffer(b"".join(places), "u4").astype("i8"), length, n_words)
+    gone = covered(np.frombuffer(places, "u4").astype("i8"), length, n_words)
     kept = [word for word, lost in zip(WORDS_WITH_SPACE.findall(raw), gone.tolist()) if not lost]
     return n_words, int(gone.sum()), b"".join(kept).decode()

@@ -126,7 +126,7 @@ def _headers(source) -> dict[str, str]:
 
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
-        self.paths, self.filters = options["path"].split("\n"), []
+        self.paths, self.filters = options.get("path", "").split(), []
 
     def pushFilters(self, filters):
         """Take equality and IN on header columns; Spark applies the rest."""
@@ -201,7 +201,7 @@ class _Lines:
 
 
 class WarcSource(DataSource):
-    """`spark.read.format("warc").load(path)`: .warc files or folders of them, one to a line."""
+    """`spark.read.format("warc").load(path)`: .warc files or folders of them, separated by white space."""
 
     @classmethod
     def name(cls) -> str:
@@ -218,4 +218,4 @@ def read_archives(spark: SparkSession, *paths: str) -> DataFrame:
     """Records of .warc files or folders; filters on header columns are pushed down."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
-    return spark.read.format("warc").load("\n".join(paths))
+    return spark.read.format("warc").load(" ".join(paths))
