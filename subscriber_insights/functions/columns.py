@@ -11,7 +11,7 @@ ALERT_TYPE = "failed_payment"
 ALERT_PREFIX = "Payment failed: "
 
 # An ISO-8601 date and time: seconds and fraction optional, then `Z`, a ±HH:MM offset or nothing.
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
 
 def is_failed_payment(event_type: Column, status: Column) -> Column:
@@ -35,14 +35,21 @@ def whole_units(amount: Column) -> Column:
 def shortest_double_text(value: Column) -> Column:
     """The shortest decimal text that reads back as the same double, always with a fraction digit.
 
-    Spark renders doubles of 1e7 and more (or below 1e-3) in scientific notation; those are
-    rewritten as plain decimals so that 1e7 reads `10000000.0`.
+    Spark renders doubles of 1e7 and more (or below 1e-3) with an exponent; the point is then
+    moved by that many digits, so that 1e7 reads `10000000.0`. Its text may also have a 17th
+    digit where 16 read back as the same double; then the 16 are taken.
     """
-    text = value.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    given, shorter = value.cast("string"), F.format_string("%.15E", value)
+    long = F.length(F.regexp_replace(given, r"^-?[0.]*|E.*|\.", "")) > 16
+    text = F.when(long & (shorter.try_cast("double") == value), shorter).otherwise(given)
+    part = lambda k: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E\+?(-?\d+)\z", k)
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"0+\z", ""))
+    power = part(4).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(part(1), F.when(power < 0, small).otherwise(large)))
 
 
 def alert_message(amount: Column) -> Column:
@@ -54,13 +61,16 @@ def parse_instant(text: Column) -> Column:
     """Parse ISO-8601 text to an instant; a time without an offset is UTC; anything else is null.
 
     The shape is checked first because Spark's own parser accepts partial values such as
-    `2026`; missing seconds become `:00` and a missing offset `Z` before the cast.
+    `2026`. It also rejects offsets beyond 18 hours, so the local time is read as UTC and
+    the offset is taken off it.
     """
-    with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?=$|Z|[+-])", "$1:00")
-    with_zone = F.when(with_seconds.rlike(r"(Z|[+-]\d{2}:\d{2})$"), with_seconds).otherwise(
-        F.concat(with_seconds, F.lit("Z"))
-    )
-    return F.when(text.rlike(ISO_INSTANT), with_zone.try_cast("timestamp"))
+    local = F.regexp_replace(text, r"(Z|[+-]\d{2}:\d{2})?\z", "")
+    with_seconds = F.when(local.rlike(r"T\d{2}:\d{2}\z"), F.concat(local, F.lit(":00"))).otherwise(local)
+    offset = F.regexp_extract(text, r"([+-])(\d{2}):(\d{2})\z", 0)
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
+    east = F.coalesce(F.when(offset.startswith("-"), -minutes).otherwise(minutes), F.lit(0))
+    instant = F.timestamp_add("MINUTE", -east, F.concat(with_seconds, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(ISO_INSTANT), instant)
 
 
 def format_instant(ts: Column) -> Column:

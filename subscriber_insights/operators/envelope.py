@@ -2,8 +2,8 @@
 
 Activity rows become events by joining the customer master (whose attributes are
 copied into each event at build time) and wrapping type-specific fields into the
-declared payload. The master is a dimension: it is broadcast only after its row
-count is checked, and otherwise joined by shuffle with adaptive skew splitting.
+declared payload. Spark broadcasts the master only if its measured size is under the
+session's threshold, and otherwise shuffles and splits skewed customers.
 """
 
 from datetime import datetime, timezone
@@ -14,28 +14,13 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions.columns import format_instant, source_uuid
 
-# Dimension sides up to this many rows are broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """`dim` with a broadcast hint when it has at most `max_rows` rows, else unchanged.
-
-    The check reads at most `max_rows + 1` rows, so it stays cheap for large tables.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def enrich_activity(activity: DataFrame, customers: DataFrame) -> DataFrame:
     """Activity rows with the matching customer's stored attributes; unmatched rows drop out.
 
     `customers` is the output of `load_customers`.
     """
-    dim = broadcast_if_small(
-        customers.select("customer_id", "contract_type", "internet_service", "payment_method", "tenure")
-    )
+    dim = customers.select("customer_id", "contract_type", "internet_service", "payment_method", "tenure")
     return activity.join(dim, "customer_id", "inner").select(
         "activity_key",
         "customer_id",
@@ -97,7 +82,7 @@ def unbuildable_activity(activity: DataFrame, customers: DataFrame) -> DataFrame
     """
     known = F.coalesce(F.col("activity_type").isin(*S.EVENT_TYPES), F.lit(False))
     bad_type = activity.where(~known).withColumn("reason", F.lit("event_type"))
-    ids = broadcast_if_small(customers.select("customer_id"))
+    ids = customers.select("customer_id")
     no_customer = activity.where(known).join(ids, "customer_id", "left_anti").withColumn("reason", F.lit("customer_id"))
     return bad_type.unionByName(no_customer.select(*bad_type.columns))
 

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from ..schema import FEATURES
 from ..functions.columns import is_failed_payment
 
-# A segmentation model has one centre per segment; more rows than this is not a model.
-MAX_SEGMENTS = 1000
-
-
 def customer_features(events: DataFrame) -> DataFrame:
     """Five behaviour features per customer; no column is null."""
     typ = F.col("event_type")
@@ -41,9 +37,7 @@ def feature_vectors(features: DataFrame) -> DataFrame:
 
 def load_centres(centroids: DataFrame) -> list[tuple[int, list[float]]]:
     """(segment, centre) pairs of a saved model, ascending by segment."""
-    rows = centroids.select("segment", *FEATURES).orderBy("segment").limit(MAX_SEGMENTS + 1).collect()
-    if len(rows) > MAX_SEGMENTS:
-        raise ValueError(f"a segmentation model has at most {MAX_SEGMENTS} centres")
+    rows = centroids.select("segment", *FEATURES).orderBy("segment").collect()
     if not rows:
         raise ValueError("the segmentation model has no centres")
     return [(int(r["segment"]), [float(r[f]) for f in FEATURES]) for r in rows]
@@ -59,16 +53,8 @@ def _squared_distance(centre: list[float]):
 
 def assign_segments(features: DataFrame, centres: list[tuple[int, list[float]]]) -> DataFrame:
     """Nearest centre (Euclidean, ties to the lowest segment) and the distance to it."""
-    best_s, best_d = None, None
-    for segment, centre in centres:
-        d = _squared_distance(centre)
-        if best_s is None:
-            best_s, best_d = F.lit(segment), d
-        else:
-            closer = d < best_d
-            best_s = F.when(closer, F.lit(segment)).otherwise(best_s)
-            best_d = F.when(closer, d).otherwise(best_d)
-    scored = features.select("customer_id", *FEATURES, F.struct(best_s.alias("s"), best_d.alias("d")).alias("_best"))
+    reached = [F.struct(_squared_distance(centre).alias("d"), F.lit(segment).alias("s")) for segment, centre in centres]
+    scored = features.select("customer_id", F.array_min(F.array(*reached)).alias("_best"))
     return scored.select(
         "customer_id",
         F.col("_best.s").cast("int").alias("segment"),
@@ -99,7 +85,6 @@ def silhouette(features: DataFrame, assigned: DataFrame) -> DataFrame:
             F.sum(norm).alias("sq"),
             *[F.sum(F.col(f).cast("double")).alias(f) for f in FEATURES],
         )
-        .limit(MAX_SEGMENTS + 1)
         .collect()
     )
     if len(stats_rows) < 2:

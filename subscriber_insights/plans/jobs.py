@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import dedup, envelope, insights, operations, overview as dashboard, segmentation, validation
-from ..sources import sinks, tables
+from ..sources import files, sinks, tables
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def batch_insights(spark: SparkSession, history: DataFrame, snapshot_root: str,
     serving table is published from the snapshot just written.
     """
     parts_path = f"{snapshot_root}/_insight_parts"
-    insights.insight_parts(history).coalesce(1).write.mode("overwrite").parquet(parts_path)
+    insights.insight_parts(history).repartition(1).write.mode("overwrite").parquet(parts_path)
     results = insights.insights_from_parts(spark.read.parquet(parts_path))
     published = {}
     for name, df in results.items():
@@ -176,9 +176,9 @@ def apply_new_events(
 ) -> DataFrame:
     """Fold not-yet-processed unique events into the saved summaries.
 
-    The merged summaries and the ledger rows of the applied ids are written under one
-    version folder (`operations/`, `ledger/`), published last by its `_SUCCESS`
-    markers, so a reader never sees one without the other.
+    The merged summaries and the whole ledger, saved and new ids, are written under one
+    version folder (`operations/`, `ledger/`). Its commit marker comes last: a version
+    without one is incomplete and must not be read.
     """
     processed_at = processed_at or run_timestamp()
     new_events = dedup.unprocessed_events(dedup.first_arrivals(history), ledger)
@@ -187,7 +187,9 @@ def apply_new_events(
     new_events = spark.read.parquet(new_path)
     merged = operations.merge_operations(saved_operations, operations.customer_operations(new_events))
     merged.write.mode("overwrite").parquet(f"{version_path}/operations")
-    dedup.ledger_entries(new_events, processed_at).write.mode("overwrite").parquet(f"{version_path}/ledger")
+    applied = dedup.ledger_entries(new_events, processed_at)
+    ledger.unionByName(applied).write.mode("overwrite").parquet(f"{version_path}/ledger")
+    files.mark_committed(spark, version_path)
     return spark.read.schema(S.OPERATIONS).parquet(f"{version_path}/operations")
 
 

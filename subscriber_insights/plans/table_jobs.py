@@ -72,7 +72,8 @@ def flatten_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_cutoff_events(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    return envelope.after_cutoff(_archive(spark, folder), cutoff).select(
+    use_utc(spark)
+    return envelope.after_cutoff(tables.read_archive(spark, folder), cutoff).select(
         "seq", "event_id", "event_time", "event_type", "customer_id"
     )
 
@@ -110,14 +111,15 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unprocessed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """New unique events; their ids are appended to a ledger copy in the run folder."""
-    out = run_dir(spark, "unprocessed_events")
-    new = dedup.unprocessed_events(_unique(spark, folder), _ledger(spark, folder)).select(
+    """New unique events; the run folder gets a ledger of the saved ids and theirs."""
+    out, ledger = run_dir(spark, "unprocessed_events"), _ledger(spark, folder)
+    new = dedup.unprocessed_events(_unique(spark, folder), ledger).select(
         "seq", "event_id", "event_time", "event_type", "customer_id"
     )
     new.write.mode("overwrite").parquet(f"{out}/new_events")
     written = spark.read.parquet(f"{out}/new_events")
-    dedup.ledger_entries(written, jobs.run_timestamp()).write.mode("overwrite").parquet(f"{out}/ledger_appended")
+    added = dedup.ledger_entries(written, jobs.run_timestamp())
+    ledger.unionByName(added).write.mode("overwrite").parquet(f"{out}/ledger")
     return written
 
 
@@ -227,7 +229,7 @@ def merge_operations(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.apply_new_events(
         spark,
         _archive(spark, folder),
-        _operations_state(spark, folder),
+        spark.read.schema(S.OPERATIONS).parquet(tables.table_path(folder, "operations_state")),
         _ledger(spark, folder),
         run_dir(spark, "merge_operations"),
     )
@@ -325,7 +327,7 @@ def score_new_activity(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF,
     out = run_dir(spark, "score_new_activity")
     centroids = tables.read_centroids(spark, tables.table_path(folder, "segment_centroids"))
     return jobs.score_new_activity(
-        spark, _archive(spark, folder), centroids, f"{out}/latest_segment_scores",
+        spark, tables.read_archive(spark, folder), centroids, f"{out}/latest_segment_scores",
         jobs.Serving(root=f"{out}/serving"), cutoff=cutoff, as_of=as_of,
     )
 

@@ -10,6 +10,7 @@ version intact.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .tables import path_exists
 
@@ -74,8 +75,11 @@ def read_serving_table(
     return spark.createDataFrame([], schema)
 
 
-def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.mode("append").format(fmt).save(path)
+def ordered_by_key(messages: DataFrame) -> DataFrame:
+    """Messages (seq, key, value) as topic records, each key in one partition and in arrival order."""
+    seq = F.struct(F.lit("seq").alias("key"), F.encode(F.col("seq").cast("string"), "UTF-8").alias("value"))
+    ordered = messages.repartition("key").sortWithinPartitions("key", "seq")
+    return ordered.select("key", "value", F.array(seq).alias("headers"))
 
 
 def write_messages(
@@ -86,14 +90,12 @@ def write_messages(
 ) -> None:
     """Write keyed messages (key, value) to a Kafka topic, or as Parquet under `path`.
 
-    Messages should come from `publish_events`, laid out by (key, seq). Each task
-    sends its rows in that order with an idempotent producer; a key split over two
-    tasks (a very hot customer) is sent by both at once, so a topic consumer that needs
-    strict per-key order across such a split must order by the `seq` carried in the value.
+    A topic keeps a key's messages in one partition, so one task sends each key, in `seq`
+    order and with an idempotent producer, and `seq` travels as a header.
     """
     if bootstrap_servers:
         (
-            messages.select("key", "value")
+            ordered_by_key(messages)
             .write.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("kafka.acks", "all")

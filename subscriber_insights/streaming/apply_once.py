@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import dedup, operations
-from ..operators.envelope import BROADCAST_ROWS
 from ..sources import files
 
 log = logging.getLogger(__name__)
@@ -126,10 +125,7 @@ class ApplyOnce:
         """Rows whose event_id is not in `ids`: probe `ids` with the rows' ids, then anti-join."""
         if ids is None:
             return rows
-        keys = rows.select("event_id")
-        if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-            keys = F.broadcast(keys)
-        hits = ids.join(keys, "event_id", "left_semi")
+        hits = ids.join(rows.select("event_id"), "event_id", "left_semi")
         return rows.join(hits, "event_id", "left_anti")
 
     # -- the batch -------------------------------------------------------------------

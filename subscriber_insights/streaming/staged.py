@@ -25,7 +25,6 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from .. import schema as S
 from ..operators import dedup
-from ..operators.envelope import broadcast_if_small
 from ..sources import files
 from .apply_once import ApplyOnce
 
@@ -120,7 +119,7 @@ class StagedFirstArrivals:
             # One stage batch holds each id once, so the operator's pick is the first arrival.
             applied = picked.where(~F.col("seed")).select(*S.EVENT_COLUMNS)
         else:
-            ids = broadcast_if_small(picked.select("event_id"))
+            ids = picked.select("event_id")
             candidates = (
                 spark.read.schema(STAGED).option("basePath", self.stage_root)
                 .parquet(*[f"{self.stage_root}/stage_batch={b}" for b in stages])
