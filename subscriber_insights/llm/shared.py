@@ -25,6 +25,11 @@ def _shuffle_files_dropped(spark: SparkSession):
         spark.conf.set(CLEANUP, before)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python at most 2,000 rows at once, so that long texts do not fill a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """`df` as a Parquet table in a fresh shared folder.
 
@@ -32,6 +37,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
+    small_batches(spark)
     with _shuffle_files_dropped(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from ..session import run_dir
 from . import byte_bpe, licenses, neighbours, packing, quality, repeats, simhash, token_files, warc
 from .packing import default_tokenizer
+from .shared import small_batches
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

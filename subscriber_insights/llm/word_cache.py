@@ -14,7 +14,7 @@ CUT = re.compile(r" (?=\S)")
 OTHER_SPACES = [x for x in map(chr, range(0x3001)) if x.isspace() and x not in " \n"]
 #: Marks that are tokens of their own after a letter, so a word is encoded once with and without them.
 MARKS = ",."
-MOST_WORDS = 500_000
+MOST_WORDS = 350_000
 
 
 def pieces(text: str) -> list[str]:
