@@ -35,6 +35,7 @@ def _encode(tokenizer: str, end_id: int):
                  pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
                 names=["doc_id", "part", "place", "doc_tokens", "ids"],
             )
+        encode.trim()
 
     return run
 

@@ -99,6 +99,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             for doc_id, ids in zip(some.column(0).to_pylist(), encode([x or "" for x in some.column(1).to_pylist()])):
                 writer.add(doc_id, ids + end)
                 tokens += len(ids) // 4 + 1
+        encode.trim()
         if writer:
             writer.close()
             row = {"part": part, "path": path, "documents": len(writer.doc_ids), "tokens": tokens}

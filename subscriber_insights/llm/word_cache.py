@@ -8,13 +8,14 @@ have been met before.
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 CUT = re.compile(r" (?=\S)")
 #: White space other than the space and the line break.
 OTHER_SPACES = [x for x in map(chr, range(0x3001)) if x.isspace() and x not in " \n"]
 #: Marks that are tokens of their own after a letter, so a word is encoded once with and without them.
 MARKS = ",."
-MOST_WORDS = 350_000
+MOST_WORDS = 400_000
 
 
 def pieces(text: str) -> list[str]:
@@ -38,6 +39,10 @@ class WordCache:
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def trim(self) -> None:
+        """Keep the words met first, which are mostly the common ones, while the worker does other work."""
+        self.words, self.older = dict(islice(self.words.items(), self.most // 4)), {}
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
         if len(self.words) > self.most:
