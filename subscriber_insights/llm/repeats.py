@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from .shared import slices, written
 
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 12_000_000
 BATCH_ROWS = 2_000
 WORDS_WITH_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 OWNERS = np.dtype([("doc_id", "i8"), ("text_hash", "i8"), ("begin", "u4")])

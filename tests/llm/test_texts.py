@@ -127,7 +127,9 @@ def test_perfect_hash_is_minimal_and_knows_strangers():
     assert table.find(b"stranger") == -1 and byte_bpe.PerfectHash([]).find(b"x") == -1
 
 
-def test_repeats_match_a_plain_search(docs, empty):
+@pytest.mark.parametrize("shard_bytes", [repeats.SHARD_BYTES, 3000])
+def test_repeats_match_a_plain_search(docs, empty, monkeypatch, shard_bytes):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
     first = {}
     for i in range(len(TEXTS)):
         for run in zip(*(words(i)[k:] for k in range(13))):
