@@ -22,8 +22,8 @@ def first_arrivals(events: DataFrame, key: str = "event_id", order: str = "seq")
 def replayed_events(events: DataFrame) -> DataFrame:
     """Event ids stored more than once: deliveries, distinct seqs, first and last seq.
 
-    A single distinct aggregate is planned with one shuffle on `event_id`, the
-    (event_id, seq) pairs being combined map-side first.
+    Spark first reduces the rows to distinct (event_id, seq) pairs, then shuffles those by
+    `event_id`; both steps combine map-side.
     """
     return (
         events.groupBy("event_id")

@@ -67,6 +67,16 @@ def segment_scores(assigned: DataFrame, as_of) -> DataFrame:
     return assigned.select("customer_id", F.col("segment").cast("int"), F.lit(as_of).cast("timestamp").alias("scored_at"))
 
 
+def segment_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per segment in `before`, the customers that `after` also assigns and how many of them moved."""
+    moved = before.select("customer_id", "segment").join(
+        after.select("customer_id", F.col("segment").alias("_after")), "customer_id"
+    )
+    return moved.groupBy("segment").agg(
+        F.count("*").alias("customers"), F.count_if(F.col("segment") != F.col("_after")).alias("drifted")
+    )
+
+
 def silhouette(features: DataFrame, assigned: DataFrame) -> DataFrame:
     """Mean silhouette with squared Euclidean distance; null with fewer than two segments.
 

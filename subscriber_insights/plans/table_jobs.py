@@ -9,7 +9,7 @@ the cluster's shared checkpoint folder and return what they wrote, read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schema as S
-from ..operators import dedup, envelope, insights, operations, segmentation, validation
+from ..operators import audit, billing, dedup, envelope, insights, operations, segmentation, validation
 from ..operators import overview as dashboard
 from ..session import accept_repeated_json_keys, run_dir, use_utc
 from ..sources import sinks, tables
@@ -56,6 +56,11 @@ def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_ledger(spark, tables.table_path(folder, "processed_ledger"))
 
 
+def _saved_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved alerts; a missing table is an error, as its alerts would count as absent."""
+    return tables.read_alerts(spark, tables.table_path(folder, "alert_state"))
+
+
 def _centres(spark: SparkSession, folder: str):
     return segmentation.load_centres(tables.read_centroids(spark, tables.table_path(folder, "segment_centroids")))
 
@@ -235,6 +240,22 @@ def merge_operations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def audit_operations(spark: SparkSession, folder: str) -> DataFrame:
+    """Events lost between archive and ledger, and failed-payment alerts missing or unfounded."""
+    return audit.audit_operations(_archive(spark, folder), _ledger(spark, folder), _saved_alerts(spark, folder))
+
+
+def monthly_billing(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.monthly_billing(_unique(spark, folder))
+
+
+def alert_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Open alerts for billing staff, with the next payment and the customer's segment."""
+    return billing.alert_worklist(
+        _saved_alerts(spark, folder), _archive(spark, folder), assign_segments(spark, folder)
+    )
+
+
 def message_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Summaries straight from raw messages: ingest (with quarantine), first arrival per
     normalised id, summary."""
@@ -307,6 +328,15 @@ def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     return segmentation.segment_profile(features, segmentation.assign_segments(features, _centres(spark, folder)))
 
 
+def segment_drift(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Per whole-history segment, the customers active after `cutoff` and how many of them changed segment."""
+    use_utc(spark)
+    recent = segmentation.customer_features(envelope.after_cutoff(tables.read_archive(spark, folder), cutoff))
+    return segmentation.segment_drift(
+        assign_segments(spark, folder), segmentation.assign_segments(recent, _centres(spark, folder))
+    )
+
+
 def latest_segments(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     features = segmentation.customer_features(_archive(spark, folder))
     assigned = segmentation.assign_segments(features, _centres(spark, folder))

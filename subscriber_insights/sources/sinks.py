@@ -48,6 +48,16 @@ def publish_table(
         df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def _in_database(spark: SparkSession, table: str, jdbc_url: str, properties: dict) -> bool:
+    """Whether the database's catalog lists `table`, given with or without its schema."""
+    *schema, name = table.split(".")
+    listed = spark.read.jdbc(jdbc_url, "information_schema.tables", properties=properties)
+    found = listed.where(F.lower("table_name") == name.lower())
+    if schema:
+        found = found.where(F.lower("table_schema") == schema[-1].lower())
+    return not found.isEmpty()
+
+
 def read_serving_table(
     spark: SparkSession,
     table: str,
@@ -56,14 +66,14 @@ def read_serving_table(
     properties: dict | None = None,
     location: str | None = None,
 ) -> DataFrame:
-    """A serving table, or a typed empty table (with a logged notice) when it is missing."""
+    """A serving table, or a typed empty table (with a logged notice) when it is missing.
+
+    Only a missing table gives the defaults; a failed login or connection is raised.
+    """
     if jdbc_url:
-        try:
+        if _in_database(spark, table, jdbc_url, properties or {}):
             return spark.read.jdbc(jdbc_url, table, properties=properties or {})
-        except Exception as exc:  # the database reports a missing table as a generic error
-            log.warning("serving table %s is missing (%s); using defaults", table, exc)
-            return spark.createDataFrame([], schema)
-    if location is not None:
+    elif location is not None:
         if path_exists(spark, location):
             reader = spark.read if schema is None else spark.read.schema(schema)
             return reader.parquet(location)

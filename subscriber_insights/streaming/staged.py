@@ -133,6 +133,7 @@ class StagedFirstArrivals:
 
     def start_apply(self, spark: SparkSession, checkpoint: str, available_now: bool = True,
                     interval: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+        files.make_dirs(spark, self.stage_root)  # the stage query may not have written yet
         # A replayed stage batch is rewritten whole under new file names; files of the
         # first attempt may vanish while listed, and the rewrite brings the same rows back.
         reader = spark.readStream.schema(STAGED).option("ignoreMissingFiles", "true")
