@@ -9,12 +9,12 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import dedup, envelope, insights, operations, overview as dashboard, segmentation, validation
+from ..session import run_dir
 from ..sources import files, sinks, tables
 
 log = logging.getLogger(__name__)
@@ -130,20 +130,20 @@ def score_new_activity(
 def ingest(messages: DataFrame, published_path: str, quarantine_path: str) -> DataFrame:
     """Validate raw messages; publish accepted events keyed by customer, quarantine the rest.
 
-    Each body is parsed and checked once: the checked messages are kept (memory, then
-    disk) for the two writes and released afterwards; a lost executor's blocks are
-    recomputed from the scan. Published events are range-laid out by (key, seq), so a
-    customer's events are contiguous and in arrival order and a hot customer spans
-    several tasks; rejects keep seq, body and the first failing check.
+    Each body is parsed, checked and typed once, into a table in the shared folder that both
+    outputs are read from and that is removed afterwards. Published events are range-laid
+    out by (key, seq), so a customer's events are contiguous and in arrival order and a hot
+    customer spans several tasks; rejects keep seq, body and the first failing check.
     """
-    checked = validation.with_reason(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = validation.accepted_events(checked)
-        accepted.orderBy("key", "seq").write.mode("overwrite").parquet(published_path)
-        validation.rejected(checked).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-    return messages.sparkSession.read.parquet(published_path)
+    spark = messages.sparkSession
+    checked_path = run_dir(spark, "checked-messages")
+    validation.checked_messages(messages).write.parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    accepted = checked.where("event IS NOT NULL").select("seq", F.col("event.customer_id").cast("string").alias("key"), "event.*")
+    accepted.orderBy("key", "seq").write.mode("overwrite").parquet(published_path)
+    validation.rejected(checked).write.mode("overwrite").parquet(quarantine_path)
+    files.remove_own(spark, checked_path)
+    return spark.read.parquet(published_path)
 
 
 def build_events(activity: DataFrame, master: DataFrame, events_path: str, quarantine_path: str) -> DataFrame:

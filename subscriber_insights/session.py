@@ -18,6 +18,16 @@ def accept_repeated_json_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep the state of streams in RocksDB rather than on the heap, unless a provider is set.
+
+    The state of the event jobs holds every event id ever applied.
+    """
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(provider, None):
+        spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 

@@ -22,7 +22,7 @@ SEED = StructType([StructField("event_id", StringType()), StructField("saved", B
 
 
 class AlertStream:
-    """The alert query over an :class:`ApplyOnce` folder (which must keep its events)."""
+    """The alert query over an :class:`ApplyOnce` folder."""
 
     def __init__(self, root: str, start_alerts: DataFrame | None = None):
         self.root = root.rstrip("/")

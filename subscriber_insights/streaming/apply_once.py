@@ -1,134 +1,32 @@
-"""Apply each event of a stream once: first arrival wins, across micro-batches and restarts.
+"""The events a stream applied, each once, and their ledger.
 
-`ApplyOnce` turns events known to be applied for the first time into the job's tables
-(`apply`), and is itself a `foreachBatch` target (`__call__`) that finds those events with
-an append-only ledger. The streaming jobs find them with the state store instead
-(:mod:`.staged`), whose cost per trigger does not grow with history; the ledger form needs
-one query and suits small histories or batch replays.
-
-For micro-batch N, `__call__`
-
-1. keeps the first arrival (lowest seq) of every event id inside the batch;
-2. drops ids already applied: the starting ledger plus the ledger rows of batches
-   before N (never N itself, so a replayed batch recomputes the same result).
-
-`apply` then writes, each under `batch=N` or `v=N` and overwriting any earlier attempt of
-N: the applied events, their ledger rows, new failed-payment alerts (ids absent from the
-alert table), as version N the summaries folded with the applied events, and optionally
-the change feed: version N's rows of the customers this batch touched.
-
-Everything a batch writes depends only on the batch's input and on what batches before
-N wrote, so replaying a batch after a failure or restart changes nothing. Stream order
-must follow arrival order (a topic partition, or files in seq order).
+The apply query of :mod:`.staged` hands over events known to arrive for the first time.
+Each trigger's events, and then their ledger rows, go to a folder named after the trigger
+that overwrites any earlier attempt, so replaying a trigger after a failure or restart
+changes nothing. Summaries and alerts follow from these events (:mod:`.summaries`,
+:mod:`.alert_stream`).
 """
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..operators import dedup, operations
+from ..operators import dedup
 from ..sources import files
 
-log = logging.getLogger(__name__)
-
 
 class ApplyOnce:
-    """foreachBatch target that applies new events to summaries, alerts and a ledger.
+    """Writes applied events to `events/` and their ids to `ledger/` under `root`.
 
-    root:               folder for this job's outputs (`events/`, `ledger/`, `alerts/`, `operations/`).
-    start_operations:   saved summaries to start from (None: empty).
-    start_alerts:       saved alert table to start from (None: empty).
-    start_ledger:       ids applied before this job started (None: empty).
-    keep_events:        also keep the applied events themselves under `events/`.
-    change_feed:        also write each trigger's changed summary rows under `changes/`.
-    write_ledger:       append the applied ids to `ledger/`; needed when `__call__` is the
-                        memory, optional when the state store is (see :mod:`.staged`).
-    first_time_only:    the events given to `apply` are applied once ever (state-store memory),
-                        so new alerts are checked against the saved alerts only, not against
-                        the alerts of earlier batches.
+    start_ledger:  ids applied before this job started (None: empty).
+    write_ledger:  whether the ids are wanted as a table; the job itself remembers them in its state.
     """
 
-    def __init__(
-        self,
-        root: str,
-        start_operations: DataFrame | None = None,
-        start_alerts: DataFrame | None = None,
-        start_ledger: DataFrame | None = None,
-        keep_events: bool = True,
-        summaries: bool = True,
-        alerts: bool = True,
-        change_feed: bool = False,
-        write_ledger: bool = True,
-        first_time_only: bool = False,
-    ):
+    def __init__(self, root: str, start_ledger: DataFrame | None = None, write_ledger: bool = True):
         self.root = root.rstrip("/")
-        self.start_operations = start_operations
-        self.start_alerts = start_alerts
         self.start_ledger = start_ledger
-        self.keep_events = keep_events
-        self.summaries = summaries
-        self.alerts = alerts
-        self.change_feed = change_feed
         self.write_ledger = write_ledger
-        self.first_time_only = first_time_only
-        self._versions_written: list[int] = []
-
-    # -- reads of what earlier batches wrote -----------------------------------------
-
-    def _earlier(self, spark: SparkSession, name: str, schema, batch_id: int) -> DataFrame | None:
-        path = f"{self.root}/{name}"
-        done = [b for b in files.committed_versions(spark, path, "batch") if b < batch_id]
-        if not done:
-            return None
-        return (
-            spark.read.schema(schema)
-            .option("basePath", path)
-            .parquet(*[f"{path}/batch={b}" for b in done])
-        )
-
-    def applied_ids(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        parts = [self._earlier(spark, "ledger", S.LEDGER, batch_id)]
-        if self.start_ledger is not None:
-            parts.append(self.start_ledger)
-        parts = [p.select("event_id") for p in parts if p is not None]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def alert_ids(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        parts = [self._earlier(spark, "alerts", S.ALERT, batch_id), self.start_alerts]
-        parts = [p.select("event_id") for p in parts if p is not None]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def operations_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        path = f"{self.root}/operations"
-        done = [v for v in files.committed_versions(spark, path, "v") if v < batch_id]
-        if done:
-            return spark.read.schema(S.OPERATIONS).parquet(f"{path}/v={done[-1]}")
-        if self.start_operations is not None:
-            return self.start_operations.select(*S.OPERATIONS_COLUMNS)
-        return spark.createDataFrame([], S.OPERATIONS)
-
-    @staticmethod
-    def _absent(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
-        """Rows whose event_id is not in `ids`: probe `ids` with the rows' ids, then anti-join."""
-        if ids is None:
-            return rows
-        hits = ids.join(rows.select("event_id"), "event_id", "left_semi")
-        return rows.join(hits, "event_id", "left_anti")
-
-    # -- the batch -------------------------------------------------------------------
 
     @staticmethod
     def _write(df: DataFrame, path: str) -> None:
@@ -136,78 +34,25 @@ class ApplyOnce:
         df.write.mode("overwrite").parquet(path)
         files.mark_committed(df.sparkSession, path)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of raw deliveries, using the ledger as all-time memory."""
-        if not self.write_ledger:
-            raise ValueError("the ledger is the memory of this form; keep write_ledger on")
-        spark = batch.sparkSession
-        first = dedup.first_arrivals(batch.select(*S.EVENT_COLUMNS))
-        self.apply(self._absent(first, self.applied_ids(spark, batch_id)), batch_id)
-
-    def apply(self, applied: DataFrame, batch_id: int) -> None:
-        """Write everything that follows from `applied`, events known to be applied for the first time."""
-        spark = applied.sparkSession
-        stamp = datetime.now(timezone.utc)
-        staged = f"{self.root}/events/batch={batch_id}"
-        self._write(applied.select(*S.EVENT_COLUMNS), staged)
-        applied = spark.read.schema(S.EVENT).parquet(staged)
-
-        if self.alerts:
-            known = self.alert_ids(spark, batch_id) if not self.first_time_only else (
-                None if self.start_alerts is None else self.start_alerts.select("event_id")
-            )
-            new_alerts = self._absent(operations.billing_alerts(applied), known)
-            self._write(new_alerts, f"{self.root}/alerts/batch={batch_id}")
-        if self.summaries:
-            summary = operations.customer_operations(applied)
-            merged = operations.merge_operations(self.operations_before(spark, batch_id), summary)
-            self._write(merged, f"{self.root}/operations/v={batch_id}")
-            if self.change_feed:
-                # This trigger's rows for the customers it touched.
-                version = spark.read.schema(S.OPERATIONS).parquet(f"{self.root}/operations/v={batch_id}")
-                touched = spark.read.schema(S.EVENT).parquet(staged).select("customer_id").distinct()
-                self._write(version.join(touched, "customer_id", "left_semi"), f"{self.root}/changes/batch={batch_id}")
-            self._versions_written.append(batch_id)
-            for old in self._versions_written[:-2]:
-                files.remove_own(spark, f"{self.root}/operations/v={old}")
-            self._versions_written = self._versions_written[-2:]
-        # The ledger is written last: once its batch folder is committed, the batch counts as applied.
+    def apply(self, applied: DataFrame, trigger: int) -> None:
+        """Store the events of one trigger; its ledger rows come last and make it count as applied."""
+        path = f"{self.root}/events/batch={trigger}"
+        self._write(applied.select(*S.EVENT_COLUMNS), path)
         if self.write_ledger:
-            self._write(dedup.ledger_entries(applied, stamp), f"{self.root}/ledger/batch={batch_id}")
-        if not self.keep_events:
-            files.remove_own(spark, staged)
-
-    # -- final tables ----------------------------------------------------------------
+            stored = applied.sparkSession.read.schema(S.EVENT).parquet(path)
+            self._write(dedup.ledger_entries(stored, datetime.now(timezone.utc)), f"{self.root}/ledger/batch={trigger}")
 
     def _all(self, spark: SparkSession, name: str, schema) -> DataFrame:
         path = f"{self.root}/{name}"
         done = files.committed_versions(spark, path, "batch")
         if not done:
             return spark.createDataFrame([], schema)
-        return (
-            spark.read.schema(schema).option("basePath", path)
-            .parquet(*[f"{path}/batch={b}" for b in done])
-            .select(*schema.fieldNames())
-        )
+        return spark.read.schema(schema).parquet(*[f"{path}/batch={b}" for b in done])
 
     def events(self, spark: SparkSession) -> DataFrame:
         return self._all(spark, "events", S.EVENT)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
+        """Every applied id, those from before the job included."""
         appended = self._all(spark, "ledger", S.LEDGER)
         return appended if self.start_ledger is None else self.start_ledger.select(*S.LEDGER.fieldNames()).unionByName(appended)
-
-    def alerts_table(self, spark: SparkSession) -> DataFrame:
-        appended = self._all(spark, "alerts", S.ALERT)
-        return appended if self.start_alerts is None else self.start_alerts.select(*S.ALERT_COLUMNS).unionByName(appended)
-
-    def changes(self, spark: SparkSession) -> DataFrame:
-        """Every trigger's changed summary rows, with the batch id that wrote them."""
-        path = f"{self.root}/changes"
-        done = files.committed_versions(spark, path, "batch")
-        if not done:
-            return spark.createDataFrame([], S.OPERATIONS).withColumn("batch", F.lit(None).cast("bigint"))
-        return spark.read.option("basePath", path).parquet(*[f"{path}/batch={b}" for b in done])
-
-    def operations_table(self, spark: SparkSession) -> DataFrame:
-        return self.operations_before(spark, 1 << 62)

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schema as S
 from ..functions.columns import day_parts
 from ..operators import insights, validation
+from ..plans.jobs import Serving, ingest
+from ..session import keep_state_on_disk
 from ..sources import sinks
 from .apply_once import ApplyOnce
 from .staged import StagedFirstArrivals
@@ -25,14 +27,6 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
-def run_apply_once(
-    events: DataFrame, sink: ApplyOnce, checkpoint: str, available_now: bool = True, interval: str | None = None
-) -> StreamingQuery:
-    """Apply a stream of events once each (see :class:`ApplyOnce`)."""
-    writer = events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
-
-
 def _drain(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -40,9 +34,9 @@ def _drain(query: StreamingQuery) -> None:
 
 
 def run_first_arrivals(
-    events: DataFrame, staged: "StagedFirstArrivals", checkpoint_root: str, available_now: bool = True,
-    interval: str | None = None, max_files_per_trigger: int | None = None, summary: "SummaryStream | None" = None,
-    alerts: "AlertStream | None" = None,
+    events: DataFrame, staged: StagedFirstArrivals, checkpoint_root: str, available_now: bool = True,
+    interval: str | None = None, max_files_per_trigger: int | None = None, summary: SummaryStream | None = None,
+    alerts: AlertStream | None = None,
 ) -> list[StreamingQuery]:
     """Run the stage and apply queries of :class:`StagedFirstArrivals`, and optionally the
     summary query of :class:`SummaryStream` and the alert query of :class:`AlertStream`
@@ -52,6 +46,7 @@ def run_first_arrivals(
     and all have ended on return; otherwise all keep running.
     """
     spark = events.sparkSession
+    keep_state_on_disk(spark)
     started = [staged.start_stage(events, f"{checkpoint_root}/stage", available_now, interval)]
     if available_now:
         _drain(started[-1])
@@ -66,6 +61,25 @@ def run_first_arrivals(
     return started
 
 
+def run_operations(
+    events: DataFrame, root: str, start_operations: DataFrame | None = None, start_alerts: DataFrame | None = None,
+    start_ledger: DataFrame | None = None, available_now: bool = True, interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> tuple[SummaryStream, AlertStream, list[StreamingQuery]]:
+    """The whole operations job over a stream of deliveries, resuming from saved tables.
+
+    Four queries share `root`: two find each event's first arrival, one keeps the customer
+    summaries and one the failed-payment alerts. Starting again with the same `root` resumes
+    where the job stopped. Returns the summary and alert tables' readers and the queries.
+    """
+    summary, alerts = SummaryStream(root, start_operations), AlertStream(root, start_alerts)
+    staged = StagedFirstArrivals(root, ApplyOnce(root, start_ledger), start_ledger)
+    started = run_first_arrivals(
+        events, staged, f"{root}/_checkpoint", available_now, interval, max_files_per_trigger, summary, alerts
+    )
+    return summary, alerts, started
+
+
 def archive_events(
     events: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True,
     interval: str | None = None,
@@ -140,14 +154,7 @@ def ingest_stream(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = validation.with_reason(batch)
-        checked.persist()
-        try:
-            published = validation.accepted_events(checked)
-            published.orderBy("key", "seq").write.mode("overwrite").parquet(f"{root}/published/batch={batch_id}")
-            validation.rejected(checked).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        finally:
-            checked.unpersist()
+        ingest(batch, f"{root}/published/batch={batch_id}", f"{root}/quarantine/batch={batch_id}")
 
     writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -156,7 +163,7 @@ def ingest_stream(
 def refresh_insights(
     events: DataFrame,
     snapshot_root: str,
-    serving: "Serving",
+    serving: Serving,
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
@@ -198,7 +205,7 @@ def watermarked_dedup(
     Repeats of an event id are dropped while they come within `allowance` of the
     stream's event-time watermark; state for an id expires after that, so a repeat
     later than the allowance passes again, and events older than the watermark are
-    dropped as too late. Use the all-time `ApplyOnce` when every repeat must go.
+    dropped as too late. Use `run_first_arrivals` when every repeat must go.
     """
     deduped = events.withWatermark("event_time", allowance).dropDuplicatesWithinWatermark(["event_id"])
     writer = deduped.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)

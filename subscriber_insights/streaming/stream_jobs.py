@@ -38,7 +38,7 @@ def _finish(query) -> None:
 def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each event id once, for all time: the whole first-arriving delivery."""
     out = run_dir(spark, "dedup_stream")
-    sink = ApplyOnce(out, summaries=False, alerts=False, write_ledger=False, first_time_only=True)
+    sink = ApplyOnce(out, write_ledger=False)
     jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint")
     return sink.events(spark)
 
@@ -46,7 +46,7 @@ def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
 def alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Failed-payment alerts emitted once per event id as payments arrive."""
     out = run_dir(spark, "alerts_stream")
-    sink = ApplyOnce(out, summaries=False, alerts=False, write_ledger=False, first_time_only=True)
+    sink = ApplyOnce(out, write_ledger=False)
     alerts = AlertStream(out)
     jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint", alerts=alerts)
     return alerts.table(spark)
@@ -56,7 +56,7 @@ def operations_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer summaries kept current from an empty start; each trigger emits the
     changed customers, and the table is their upsert."""
     out = run_dir(spark, "operations_stream")
-    sink = ApplyOnce(out, alerts=False, summaries=False, write_ledger=False, first_time_only=True)
+    sink = ApplyOnce(out, write_ledger=False)
     summary = SummaryStream(out)
     jobs.run_first_arrivals(_events(spark, folder), StagedFirstArrivals(out, sink), f"{out}/_checkpoint", summary=summary)
     return summary.table(spark)
@@ -64,14 +64,11 @@ def operations_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_operations(spark: SparkSession, folder: str) -> DataFrame:
     """The operations job resuming from saved summaries, alerts and ledger."""
-    out = run_dir(spark, "run_operations")
-    ledger = tables.read_ledger(spark, tables.table_path(folder, "processed_ledger"))
-    sink = ApplyOnce(out, start_ledger=ledger, summaries=False, alerts=False, first_time_only=True)
-    summary = SummaryStream(out, tables.read_operations(spark, tables.table_path(folder, "operations_state")))
-    alerts = AlertStream(out, tables.read_alerts(spark, tables.table_path(folder, "alert_state")))
-    jobs.run_first_arrivals(
-        _events(spark, folder), StagedFirstArrivals(out, sink, ledger), f"{out}/_checkpoint",
-        summary=summary, alerts=alerts,
+    saved = lambda read, table: read(spark, tables.table_path(folder, table))
+    summary, _, _ = jobs.run_operations(
+        _events(spark, folder), run_dir(spark, "run_operations"),
+        saved(tables.read_operations, "operations_state"), saved(tables.read_alerts, "alert_state"),
+        saved(tables.read_ledger, "processed_ledger"),
     )
     return summary.table(spark)
 

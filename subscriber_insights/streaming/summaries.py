@@ -102,7 +102,7 @@ def fold(rows: DataFrame) -> DataFrame:
 
 
 class SummaryStream:
-    """The summary query over an :class:`ApplyOnce` folder (which must keep its events)."""
+    """The summary query over an :class:`ApplyOnce` folder."""
 
     def __init__(self, root: str, start_operations: DataFrame | None = None):
         self.root = root.rstrip("/")
