@@ -31,11 +31,17 @@ class Serving:
     def location(self, table: str) -> str | None:
         return f"{self.root}/{table}" if self.root else None
 
+    def _where(self, table: str) -> dict:
+        return {"jdbc_url": self.jdbc_url, "properties": self.properties, "location": self.location(table)}
+
     def publish(self, df: DataFrame, table: str) -> None:
-        sinks.publish_table(df, table, self.jdbc_url, self.properties, self.location(table))
+        sinks.publish_table(df, table, **self._where(table))
 
     def read(self, spark: SparkSession, table: str, schema) -> DataFrame:
-        return sinks.read_serving_table(spark, table, schema, self.jdbc_url, self.properties, self.location(table))
+        return sinks.read_serving_table(spark, table, schema, **self._where(table))
+
+    def has(self, spark: SparkSession, table: str) -> bool:
+        return sinks.find_serving_table(spark, table, **self._where(table)) is not None
 
 
 def run_timestamp() -> datetime:
@@ -193,7 +199,9 @@ def apply_new_events(
     return spark.read.schema(S.OPERATIONS).parquet(f"{version_path}/operations")
 
 
-PANEL_COLUMNS = ("panel", "place", "item", "detail", "value", "at")
+SERVING_TABLES = (
+    "customer_segment_scores", "analytics_event_volume", "analytics_payment_failure_rate", "analytics_usage_by_service"
+)
 
 
 def _panel(df: DataFrame, panel: str, item, detail, value, at, place=None) -> DataFrame:
@@ -213,7 +221,8 @@ def overview(spark: SparkSession, operations_state: DataFrame, alerts: DataFrame
     Panels: `kpis` (customers, events, open alerts), the top-ten lists `recent_customers`,
     `recent_open_alerts` and `latest_segments`, and the insight read-backs
     `event_volume`, `payment_failure_rate` and `usage_by_service`. A serving table that
-    does not exist yet reads as empty (with a logged notice), so its panel shows defaults.
+    does not exist yet reads as empty, and the panel `notices` names it, so that "none yet"
+    and "never published" can be told apart.
     """
     none = F.lit(None)
     kpis = dashboard.overview_kpis(operations_state, alerts)
@@ -267,6 +276,9 @@ def overview(spark: SparkSession, operations_state: DataFrame, alerts: DataFrame
             F.format_number(F.round("average_data_gb", 2), 2), F.col("minutes"), none,
         )
     )
+    missing = [(i, t) for i, t in enumerate((t for t in SERVING_TABLES if not serving.has(spark, t)), 1)]
+    notices = spark.createDataFrame(missing, "place int, name string")
+    parts.append(_panel(notices, "notices", F.col("name"), F.lit("not published yet"), none, none))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

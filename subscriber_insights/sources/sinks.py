@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> None:
     """Replace a Parquet result snapshot whole (never the union of two runs)."""
-    out = df.coalesce(partitions) if partitions else df
+    out = df.repartition(partitions) if partitions else df
     out.write.mode("overwrite").parquet(path)
 
 
@@ -58,30 +58,35 @@ def _in_database(spark: SparkSession, table: str, jdbc_url: str, properties: dic
     return not found.isEmpty()
 
 
-def read_serving_table(
+def find_serving_table(
     spark: SparkSession,
     table: str,
-    schema,
+    schema=None,
     jdbc_url: str | None = None,
     properties: dict | None = None,
     location: str | None = None,
-) -> DataFrame:
-    """A serving table, or a typed empty table (with a logged notice) when it is missing.
+) -> DataFrame | None:
+    """A serving table, or None when it was never published; a failed login or connection is raised."""
+    if jdbc_url:
+        properties = properties or {}
+        return spark.read.jdbc(jdbc_url, table, properties=properties) if _in_database(spark, table, jdbc_url, properties) else None
+    if location is not None:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(location) if path_exists(spark, location) else None
+    return spark.table(table) if spark.catalog.tableExists(table) else None
+
 
-    Only a missing table gives the defaults; a failed login or connection is raised.
+def read_serving_table(spark: SparkSession, table: str, schema, **where) -> DataFrame:
+    """A serving table, or a typed empty table (with a logged notice) when it was never published.
+
+    `where` is as for `find_serving_table`.
     """
-    if jdbc_url:
-        if _in_database(spark, table, jdbc_url, properties or {}):
-            return spark.read.jdbc(jdbc_url, table, properties=properties or {})
-    elif location is not None:
-        if path_exists(spark, location):
-            reader = spark.read if schema is None else spark.read.schema(schema)
-            return reader.parquet(location)
-    elif spark.catalog.tableExists(table):
-        return spark.table(table)
-    log.warning("serving table %s is missing; using defaults", table)
+    found = find_serving_table(spark, table, schema, **where)
+    if found is not None:
+        return found
     if schema is None:
         raise ValueError(f"serving table {table} is missing and no default schema was given")
+    log.warning("serving table %s is missing; using an empty one", table)
     return spark.createDataFrame([], schema)
 
 

@@ -13,7 +13,7 @@ def test_overview_panels(spark, sf001):
     counts = {r["panel"]: r["count"] for r in panels.groupBy("panel").count().collect()}
     assert counts["kpis"] == 3 and counts["payment_failure_rate"] == 3
     assert counts["recent_customers"] == 10 and counts["recent_open_alerts"] == 10 and counts["latest_segments"] == 10
-    assert counts["event_volume"] == 5
+    assert counts["event_volume"] == 5 and "notices" not in counts
 
 
 def test_overview_defaults_when_serving_tables_are_missing(spark, sf001, scratch):
@@ -23,6 +23,7 @@ def test_overview_defaults_when_serving_tables_are_missing(spark, sf001, scratch
     counts = {r["panel"]: r["count"] for r in panels.groupBy("panel").count().collect()}
     assert "event_volume" not in counts and "latest_segments" not in counts
     assert counts["kpis"] == 3
+    assert {r["item"] for r in panels.where("panel = 'notices'").collect()} == set(jobs.SERVING_TABLES)
 
 
 def test_overview_panels_agree_with_the_reports(spark, sf001):
