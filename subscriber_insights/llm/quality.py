@@ -4,7 +4,8 @@ Every document gets a few shares (symbols, repeated lines, word length). Their
 distribution per language and source is kept as a quantile sketch: counts of buckets that
 grow by a constant factor, so any quantile has a known relative error, sketches merge by
 adding counts, and the result does not depend on how rows were split over tasks. A
-document fails if a share lies far outside the middle half of its group.
+document fails if a share lies far outside the middle half of its group, which is backed by
+its language and the whole corpus.
 """
 
 import numpy as np
@@ -22,6 +23,10 @@ GROWTH = 1.02
 FENCE = 3
 #: By how much a share may exceed the fence: symbols a word, share of repeated lines, characters a word.
 MARGINS = {"symbol_rate": 0.1, "dup_line_share": 0.4, "mean_word_chars": 5.0}
+#: By how much a group's cutoff may exceed the corpus-wide one.
+LEEWAY = {"symbol_rate": 1.0, "dup_line_share": 0.3, "mean_word_chars": float("inf")}
+#: How many documents of its language count in each group, and of the corpus in each language.
+PRIOR = 20
 
 
 def measure(text: str | None) -> tuple[int, ...]:
@@ -65,22 +70,65 @@ def sketches(rows: DataFrame) -> DataFrame:
     )
 
 
+def _merged(sketch: DataFrame, *group: str) -> DataFrame:
+    return sketch.groupBy(*group, "share", "bucket").agg(F.sum("documents").alias("documents"))
+
+
+def _scaled(sketch: DataFrame, *group: str) -> DataFrame:
+    """Each group's sketch as one of PRIOR documents, evenly spaced by rank; it has at most PRIOR rows a share."""
+    whole = Window.partitionBy(*group, "share")
+    below, total = F.sum("documents").over(whole.orderBy("bucket")), F.sum("documents").over(whole)
+    place = lambda count: F.floor(PRIOR * count / total + 0.5)
+    documents = (place(below) - place(below - F.col("documents"))).alias("documents")
+    return sketch.select(*group, "share", "bucket", documents).where("documents > 0")
+
+
+def _backed(sketch: DataFrame, prior: DataFrame, group: list[str], within: list[str]) -> DataFrame:
+    """Add to each group's sketch the `prior` that has the same values in `within`."""
+    prior = prior.select(*(F.col(x).alias(f"of_{x}") for x in within), "bucket", "documents")
+    same = [F.col(x).eqNullSafe(F.col(f"of_{x}")) for x in within]
+    added = sketch.select(*group, "share").distinct().join(prior, same).select(*group, "share", "bucket", "documents")
+    return _merged(sketch.select(*added.columns).unionByName(added), *group)
+
+
+def _fences(sketch: DataFrame, *group: str) -> DataFrame:
+    """Median, and third quartile plus FENCE times the distance between the quartiles, of each share."""
+    whole = Window.partitionBy(*group, "share")
+    below, total = F.sum("documents").over(whole.orderBy("bucket")), F.sum("documents").over(whole)
+    value = F.when(F.col("bucket") == -(2**31), 0.0).otherwise(2 * F.pow(F.lit(GROWTH), "bucket") / (GROWTH + 1))
+    ranked = sketch.select(*group, "share", value.alias("value"), (below / total).alias("rank"))
+    quantile = lambda q: F.min(F.when(F.col("rank") >= q, F.col("value")))
+    low, high = quantile(0.25), quantile(0.75)
+    return ranked.groupBy(*group, "share").agg(quantile(0.5).alias("median"), (high + FENCE * (high - low)).alias("fence"))
+
+
 def cutoffs(sketch: DataFrame) -> DataFrame:
     """One row per language and source with the largest share that passes, for each of the shares.
 
-    The cutoff is the third quartile, plus FENCE times the distance between the quartiles,
-    plus a margin, so a group whose documents are all alike does not reject small changes.
+    The cutoff is the group's fence plus a margin, so a group whose documents are all alike
+    does not reject small changes. PRIOR documents of the language count in every group, and
+    PRIOR of the whole corpus in every language, so a few documents cannot set their own
+    cutoff. Word length is compared within a language only: some are written without spaces.
+
+    Junk may be a large part of a source. A cutoff therefore exceeds the corpus-wide one only
+    as far as the group's median lies above the corpus's, and by no more than LEEWAY: a
+    source of tables or code passes, and the bad half of a source does not.
     """
-    group = Window.partitionBy("lang", "source", "share")
-    below, total = F.sum("documents").over(group.orderBy("bucket")), F.sum("documents").over(group)
-    value = F.when(F.col("bucket") == -(2**31), 0.0).otherwise(2 * F.pow(F.lit(GROWTH), "bucket") / (GROWTH + 1))
-    ranked = sketch.select("lang", "source", "share", value.alias("value"), (below / total).alias("rank"))
-    quartile = lambda q: F.min(F.when(F.col("rank") >= q, F.col("value")))
-    low, high = quartile(0.25), quartile(0.75)
-    fences = ranked.groupBy("lang", "source", "share").agg((high + FENCE * (high - low)).alias("fence"))
-    return fences.groupBy("lang", "source").agg(
-        *(F.max(F.when(F.col("share") == name, F.col("fence") + margin)).alias(name) for name, margin in MARGINS.items())
-    )
+    sketch = sketch.select("lang", "source", "share", "bucket", "documents")
+    corpus = _merged(sketch)
+    common = _scaled(corpus).where(F.col("share") != "mean_word_chars")
+    languages = _backed(_merged(sketch, "lang"), common, ["lang"], ["share"])
+    groups = _backed(sketch, _scaled(languages, "lang"), ["lang", "source"], ["lang", "share"])
+    whole = _fences(corpus).select("share", F.col("median").alias("usual"), F.col("fence").alias("bound"))
+    found = _fences(groups, "lang", "source").join(F.broadcast(whole), "share")
+    above = FENCE * F.greatest(F.col("median") - F.col("usual"), F.lit(0.0))
+    cutoff = lambda name: F.least("fence", F.col("bound") + F.least(above, F.lit(LEEWAY[name]))) + MARGINS[name]
+    return found.groupBy("lang", "source").agg(*(F.max(F.when(F.col("share") == name, cutoff(name))).alias(name) for name in MARGINS))
+
+
+def _limits(rows: DataFrame) -> DataFrame:
+    """Cutoffs of `measured` rows, which are read once."""
+    return written(cutoffs(written(sketches(rows), "sketches")), "cutoffs")
 
 
 def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
@@ -106,7 +154,7 @@ def verdicts(docs: DataFrame) -> DataFrame:
     and sources are groups of their own, and repeated rows count and are judged one by one.
     """
     rows = written(measured(docs, "doc_id"), "measures")
-    found = judged(rows, written(cutoffs(sketches(rows)), "cutoffs"))
+    found = judged(rows, _limits(rows))
     return found.select("document.doc_id", F.col("counts").dropFields("n_lines").alias("c"), "base_failed", "kept").select(
         "doc_id", "c.*", "base_failed", "kept"
     )
@@ -114,5 +162,5 @@ def verdicts(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that pass, with all their columns; texts are measured twice and never shuffled."""
-    limits = written(cutoffs(sketches(measured(docs))), "cutoffs")
+    limits = _limits(measured(docs))
     return judged(measured(docs), limits).where("kept").select("document.*")

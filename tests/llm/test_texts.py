@@ -200,6 +200,21 @@ def test_quality_counts_and_adaptive_cutoffs(spark, docs, empty):
     assert quality.good_documents(table).columns == table.columns
 
 
+def test_junk_does_not_set_its_own_cutoff(spark):
+    """The texts are made up for the test: `#` stands for junk in some sources and is usual in one."""
+    plain = lambda k: " ".join(f"w{k}x{j}" for j in range(50))
+    symbols = lambda k, many=1: plain(k).replace("w", "#" * many)
+    good = [(k, plain(k), "en", f"site{k % 3}", "") for k in range(1000, 1600)]
+    good += [(300 + k, plain(k), "en", "mixed", "") for k in range(40)]
+    good += [(400 + k, symbols(k), "en", "code", "") for k in range(40)]
+    good += [(500, "\n".join(f"{k}" * 60 for k in range(10, 25)), "th", "unspaced", "")]
+    junk = [(600, symbols(1), "en", "single", ""), (601, symbols(2), "xx", "single", ""), (602, symbols(3), None, None, "")]
+    junk += [(700 + k, symbols(k), "en", "mixed", "") for k in range(40)]
+    junk += [(800 + k, symbols(k, 3), "en", "dump", "") for k in range(40)]
+    found = quality.good_documents(spark.createDataFrame(good + junk, SCHEMA))
+    assert {x.doc_id for x in found.collect()} == {x[0] for x in good}
+
+
 def test_licenses_match_a_plain_scan(docs, empty):
     found = rows(licenses.license_scan(docs))
     templates = {label: {*licenses.words_of(x.encode())} for label, x in licenses.TEMPLATES.items()}
