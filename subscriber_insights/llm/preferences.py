@@ -38,16 +38,19 @@ def preference_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     Returns conv_id, shared_turns, prompt, and chosen and rejected as lists of (text,
     trained). Turns are ordered by number, then role, then text, nulls first, and a null
     role or text is rendered as empty. A conversation that one table lacks, or that goes no
-    further than the shared turns, has an empty completion. Rows without conv_id form one
-    conversation. A conversation is one record and must fit into a row.
+    further than the shared turns, has an empty completion. Nothing says which rows without
+    conv_id belong together, so each row of either table is an example of its own, with one
+    completion empty. A conversation is one record and must fit into a row.
     """
     turn = F.struct("turn", "role", "text")
     sides = chosen.select("conv_id", turn.alias("a"), F.lit(None).cast(chosen.select(turn).schema[0].dataType).alias("b")).unionByName(
         rejected.select("conv_id", F.lit(None).cast(chosen.select(turn).schema[0].dataType).alias("a"), turn.alias("b"))
     )
-    pairs = sides.groupBy("conv_id").agg(
+    pairs = sides.where("conv_id IS NOT NULL").groupBy("conv_id").agg(
         F.sort_array(F.collect_list("a")).alias("a"), F.sort_array(F.collect_list("b")).alias("b")
     )
+    single = [F.array_compact(F.array(side)).alias(side) for side in ("a", "b")]
+    pairs = pairs.unionByName(sides.where("conv_id IS NULL").select("conv_id", *single))
     differs = F.array_position(F.zip_with("a", "b", _same), False)
     shared = F.when(differs > 0, differs - 1).otherwise(F.size("a")).cast("int")
     rest = lambda side: F.flatten(F.transform(F.slice(side, F.col("shared_turns") + 1, F.greatest(F.size(side), F.lit(1))), _parts))

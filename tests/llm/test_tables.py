@@ -80,3 +80,13 @@ def test_preferences_share_the_common_turns(spark):
     assert found[4].shared_turns == 0 and len(found[4].chosen) == 2 and found[4].rejected == []
     none = spark.createDataFrame([], TURN)
     assert preferences.preference_examples(none, none).count() == 0
+
+
+def test_turns_without_a_conversation_stay_apart(spark):
+    """The turns are made up for the test."""
+    chosen = spark.createDataFrame([(None, 0, "user", "Hi"), (None, 0, "user", "Hi"), (None, 1, "assistant", "Bye"), (1, 0, "user", "Yes")], TURN)
+    rejected = spark.createDataFrame([(None, 0, "user", "Hi"), (1, 0, "user", "Yes")], TURN)
+    found = preferences.preference_examples(chosen, rejected).collect()
+    bodies = sorted((x.conv_id or 0, x.shared_turns, *("".join(y.text for y in side[1:]) for side in (x.chosen, x.rejected))) for x in found)
+    hi, bye = "Hi<|im_end|>\n", "Bye<|im_end|>\n"
+    assert bodies == [(0, 0, "", hi), (0, 0, bye, ""), (0, 0, hi, ""), (0, 0, hi, ""), (1, 1, "", "")]
