@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from . import byte_bpe, licenses, neighbours, packing, quality, repeats, simhash, token_files, warc
+from . import byte_bpe, fill_in_middle, licenses, neighbours, packing, quality, repeats, simhash, token_files, toxicity, warc
+from .manifest import folded, leaf_digest, manifest
 from .packing import default_tokenizer
 from .shared import small_batches
 
@@ -77,3 +78,46 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, searched among all."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def middle_filling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, as digests of the output and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document against the dataset's root, where a third were altered after the manifest was made.
+
+    The altered copies have the letters A to Z in lower case; a proof must tell exactly those that differ.
+    """
+    docs = _table(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    digest = lambda text: leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    leaves = docs.select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("id"), digest(F.col("text")).alias("digest"),
+        digest(F.when(altered, lower).otherwise(F.col("text"))).alias("found"),
+    )
+    siblings = F.array_join(F.transform("proof", lambda x: F.concat(x["before"], x["after"])), "")
+    proven = manifest(leaves).select(
+        F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), F.col("group_root").alias("subroot"), "root",
+        F.sha2(siblings, 256).alias("proof_sha256"), folded(F.col("found"), F.col("proof")).alias("folded_root"),
+    )
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the documents is held out from learning."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    known = labels.where(~held_out)
+    learned = docs.where(~held_out).select("doc_id", "text")
+    confirmed = learned.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    scored = toxicity.toxicity(docs, toxicity.train(confirmed, learned, prior))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
