@@ -53,9 +53,10 @@ def phrase_places(words: list[bytes], phrases: dict[str, str] = PHRASES) -> list
     text, found = b" %b " % b" ".join(words), []
     for phrase, label in phrases.items():
         wanted = b" %b " % phrase.encode()
-        at = text.find(wanted)
+        at, before, place = text.find(wanted), 0, 0
         while at >= 0:
-            found.append((text.count(b" ", 0, at), label))
+            place, before = place + text.count(b" ", before, at), at
+            found.append((place, label))
             at = text.find(wanted, at + 1)
     return found
 
