@@ -64,7 +64,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, equal payloads once, and read the records back."""
     pages = _table(spark, folder, "pages")
     files = warc.write_archives(pages, run_dir(spark, "web-archive"), date="1970-01-01T00:00:00Z")
-    number = lambda name: F.regexp_extract(name, r"\d+$", 0).cast("long")
+    number = lambda name: F.regexp_extract(name, r"-?\d+$", 0).try_cast("long")
     return warc.read_archives(spark, *files).select(
         number("record_id").alias("page_id"),
         "payload_bytes",

@@ -5,6 +5,7 @@ the pushed-down filters rule out is skipped by its length, without reading its p
 """
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -144,7 +145,7 @@ class WarcReader(DataSourceReader):
             info = system.get_file_info(place)
             folder = info.type == FileType.Directory
             for file in system.get_file_info(FileSelector(place)) if folder else [info]:
-                if folder and not file.path.endswith(".warc"):
+                if folder and not file.path.endswith((".warc", ".warc.gz")):
                     continue
                 if groups[-1] and size + file.size > PARTITION_BYTES:
                     groups.append([])
@@ -158,7 +159,8 @@ class WarcReader(DataSourceReader):
         for path in partition.paths:
             system, place = file_system(path)
             with system.open_input_file(place) as file:
-                yield from parse(_Lines(file), wanted)
+                records = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file
+                yield from parse(_Lines(records), wanted)
 
 
 class _Lines:
@@ -201,7 +203,10 @@ class _Lines:
 
 
 class WarcSource(DataSource):
-    """`spark.read.format("warc").load(path)`: .warc files or folders of them, separated by white space."""
+    """`spark.read.format("warc").load(path)`: .warc and .warc.gz files or folders of them, separated by white space.
+
+    A compressed file must be decompressed up to its end, also where payloads are skipped.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -215,7 +220,7 @@ class WarcSource(DataSource):
 
 
 def read_archives(spark: SparkSession, *paths: str) -> DataFrame:
-    """Records of .warc files or folders; filters on header columns are pushed down."""
+    """Records of .warc and .warc.gz files or folders; filters on header columns are pushed down."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     return spark.read.format("warc").load(" ".join(paths))

@@ -1,9 +1,14 @@
 """Vectors, pages and conversations: recall against all pairs, round trips, and odd rows."""
 
+import base64
+import gzip
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from subscriber_insights.llm import neighbours, preferences, warc
+from subscriber_insights.llm.table_queries import archived_pages
 
 TURN = "conv_id long, turn long, role string, text string"
 
@@ -46,6 +51,33 @@ def test_archives_round_trip_and_skip_unwanted_records(spark, scratch):
     assert warc.read_archives(spark, *warc.write_archives(pages.where("false"), scratch, date="")).count() == 0
 
 
+def test_archived_pages_against_a_plain_reading(spark, scratch):
+    """Made-up pages: negative and null ids, equal and empty payloads, a clashing column."""
+    html = ["a", "b", "a", None, "", "é", "a", "x" * 70_000]
+    rows = [(k - 3, f"http://p/{k}", x, "clash") for k, x in enumerate(html)] + [(None, "http://none", "a", None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string, record_type string").write.parquet(f"{scratch}/pages.parquet")
+    found = {x.page_id: x for x in archived_pages(spark, scratch).collect()}
+    assert len(found) == len(rows)
+    first = {}
+    for page_id, _, text, _ in sorted(rows, key=lambda x: (x[0] is None, x[0])):
+        payload, row = (text or "").encode(), found[page_id]
+        known = first.setdefault(payload, page_id) if page_id is not None else None
+        refers_to = None if known == page_id else known
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert (row.payload_bytes, row.payload_digest, row.refers_to) == (len(payload), digest, refers_to)
+        assert row.record_type == ("response" if refers_to is None else "revisit")
+
+
+def test_compressed_archives(spark, tmp_path):
+    """Each record is a gzip member of its own, as crawlers write them."""
+    records = [warc.record(k, f"http://p/{k}", f"page {k}".encode() * 9_000, None, "") for k in range(5)]
+    (tmp_path / "x.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    found = warc.read_archives(spark, str(tmp_path))
+    assert found.count() == 5
+    one = found.where(F.col("record_id") == f"{warc.RECORD_ID}3").collect()
+    assert [x.payload for x in one] == [b"page 3" * 9_000]
+
+
 def test_skipped_payloads_are_not_read(tmp_path):
     path = tmp_path / "x.warc"
     path.write_bytes(warc.record(1, "u", b"x" * 3_000_000, None, "") + warc.record(2, "u", b"y", None, ""))
