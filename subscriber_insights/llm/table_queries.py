@@ -116,8 +116,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     known = labels.where(~held_out)
-    learned = docs.where(~held_out).select("doc_id", "text")
-    confirmed = learned.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    scored = toxicity.toxicity(docs, toxicity.train(confirmed, learned, prior))
+    scored = toxicity.toxicity(docs, toxicity.train(docs.where(~held_out), known.where("toxic = 1"), prior))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")

@@ -121,21 +121,25 @@ def telling_parts(examples: DataFrame, most: int = PARTS) -> list[str]:
     return [x.part for x in best.orderBy(F.desc("evidence"), "part").limit(most).collect()]
 
 
-def train(confirmed: DataFrame, unlabelled: DataFrame, prior: float, most: int = EXAMPLES) -> Classifier:
-    """Fit on up to `most` confirmed toxic texts and as many others (doc_id, text).
-
-    Both samples are spread by a hash of the id. Texts are read in tasks, and the driver gets
-    PARTS + 1 numbers for each, however long they are. `prior` is the share of toxic texts
-    among all. Without a confirmed example, every text scores `prior`.
+def train(docs: DataFrame, confirmed: DataFrame, prior: float, most: int = EXAMPLES) -> Classifier:
+    """Fit on up to `most` confirmed toxic texts and as many texts of any kind.
+
+    `docs` has doc_id and text, `confirmed` the doc_ids of toxic texts. Both samples are spread
+    by a hash of the id and are chosen by ids alone, so only their own texts are moved; a
+    null id is never chosen, and rows that repeat an id count once. Texts are read in tasks,
+    and the driver gets PARTS + 1 numbers for each, however long they are. `prior` is the
+    share of toxic texts among all. Without a confirmed example, every text scores `prior`.
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
+    ids = docs.select("doc_id").where("doc_id is not null").distinct()
 
-    def sample(df: DataFrame, toxic: bool) -> DataFrame:
-        order = F.xxhash64("doc_id"), F.col("doc_id")
-        chosen = df.select("doc_id").distinct().orderBy(*order).limit(most)
-        return df.join(chosen, "doc_id", "left_semi").select("text", F.lit(toxic).alias("toxic"))
+    def sample(chosen: DataFrame, toxic: bool) -> DataFrame:
+        return chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", F.lit(toxic).alias("toxic"))
 
-    examples = written(sample(confirmed, True).union(sample(unlabelled, False)), "toxic-examples")
+    toxic_ids = ids.join(confirmed.select("doc_id"), "doc_id", "left_semi")
+    chosen = written(sample(toxic_ids, True).union(sample(ids, False)), "example-ids")  # at most 2 * most rows
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "toxic"])
+    examples = written(examples.select("text", "toxic"), "toxic-examples")
     parts = telling_parts(examples)
     empty = Classifier(parts, np.zeros(len(parts) + 1), log(prior / (1 - prior)))
 

@@ -61,7 +61,7 @@ def test_labels_of_held_out_documents_are_not_read(spark, folder, scratch):
 
 def test_without_confirmed_examples_every_text_scores_the_prior(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
-    classifier = train(docs.limit(0), docs, prior=0.2)
+    classifier = train(docs, docs.limit(0), prior=0.2)
     assert [round(x.score, 6) for x in toxicity(docs, classifier).collect()] == [0.2, 0.2]
     assert toxicity(docs.limit(0), classifier).collect() == []
 
