@@ -87,10 +87,43 @@ def day_parts(ts: Column) -> list[Column]:
     ]
 
 
-def canonical_uuid(text: Column) -> Column:
-    """Lower-case, hyphenated 8-4-4-4-12 form of a UUID given bare or hyphenated in any case."""
-    bare = F.lower(F.regexp_replace(text, "-", ""))
-    return F.regexp_replace(bare, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+def uuid_digits(text: Column) -> Column:
+    """The 32 lower-case hex digits of a UUID text, or null when it is none.
+
+    Hyphens may stand anywhere, and `urn:`, `uuid:` and outer braces are passed over.
+    """
+    bare = F.replace(F.replace(text, F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
+    bare = F.lower(F.replace(F.regexp_replace(bare, r"^[{}]+|[{}]+\z", ""), F.lit("-"), F.lit("")))
+    return F.when(bare.rlike(r"^[0-9a-f]{32}\z"), bare)
+
+
+def hex_of_digits(digits: Column) -> Column:
+    """The value of a text of decimal digits as 32 hex digits; null from 2^128 on and for other texts.
+
+    Nine digits at a time are added to four parts of 32 bits, as no numeric type holds 128.
+    """
+    part, nine = 2**32, 10**9
+    number = F.regexp_replace(digits, r"^0+(?=.)", "")
+    padded = F.lpad(number, 45, "0")
+    chunks = F.transform(F.sequence(F.lit(0), F.lit(4)), lambda k: F.substring(padded, k * 9 + 1, F.lit(9)).try_cast("bigint"))
+
+    def add(parts: Column, chunk: Column) -> Column:
+        """`parts` times 10^9 plus `chunk`, lowest part first; the fifth counts what overflows."""
+        sums, carry = [], chunk
+        for k in range(4):
+            total = parts[k] * nine + carry
+            sums.append(total % part)
+            carry = F.shiftright(total, 32)
+        return F.array(*sums, parts[4] + carry)
+
+    parts = F.aggregate(chunks, F.array(*[F.lit(0).cast("bigint")] * 5), add)
+    text = F.concat(*(F.lpad(F.hex(parts[k]), 8, "0") for k in (3, 2, 1, 0)))
+    return F.when(digits.rlike(r"^[0-9]+\z") & (F.length(number) <= 39) & (parts[4] == 0), F.lower(text))
+
+
+def canonical_uuid(digits: Column) -> Column:
+    """The hyphenated 8-4-4-4-12 form of 32 hex digits."""
+    return F.regexp_replace(digits, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
 
 
 def source_uuid(key: Column, namespace: str = "subscriber-activity") -> Column:

@@ -16,13 +16,12 @@ WITH e AS (
     ), c AS (
       SELECT seq,
              ok_body,
-             coalesce(id_t = 'VARCHAR' AND (regexp_full_match(id_s, '[0-9a-fA-F]{32}')
-                 OR regexp_full_match(id_s, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')), false) AS ok_id,
+             coalesce((id_t = 'VARCHAR' AND regexp_full_match(replace(trim(replace(replace(id_s, 'urn:', ''), 'uuid:', ''), '{}'), '-', ''), '[0-9a-fA-F]{32}')) OR (id_t IN ('BIGINT', 'UBIGINT') AND TRY_CAST(id_s AS UBIGINT) IS NOT NULL), false) AS ok_id,
              coalesce(time_t = 'VARCHAR'
                  AND regexp_full_match(time_s, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
                  AND TRY_CAST(CASE WHEN regexp_matches(time_s, '(Z|[+-]\d{2}:\d{2})$') THEN time_s ELSE time_s || 'Z' END AS TIMESTAMPTZ) IS NOT NULL, false) AS ok_time,
              coalesce(type_t = 'VARCHAR' AND type_s IN ('usage', 'invoice', 'payment', 'support_call', 'plan_change'), false) AS ok_type,
-             coalesce((cid_t IN ('BIGINT', 'UBIGINT') AND TRY_CAST(cid_s AS BIGINT) >= 1)
+             coalesce((cid_t IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST(cid_s AS DOUBLE) >= 1 AND TRY_CAST(cid_s AS DOUBLE) = floor(TRY_CAST(cid_s AS DOUBLE)) AND TRY_CAST(cid_s AS DOUBLE) < 9.3e18)
                  OR (cid_t = 'VARCHAR' AND regexp_full_match(cid_s, '[0-9]+') AND TRY_CAST(cid_s AS BIGINT) >= 1), false) AS ok_cid,
              coalesce(cust_t = 'OBJECT'
                  AND json_type(j, '$.customer.contract_type') IS NOT NULL
@@ -47,7 +46,10 @@ WITH e AS (
   )
   SELECT m.seq,
          CAST(TRY_CAST(j ->> '$.customer_id' AS BIGINT) AS VARCHAR) AS key,
-         substr(lower(replace(j ->> '$.event_id', '-', '')), 1, 8) || '-' || substr(lower(replace(j ->> '$.event_id', '-', '')), 9, 4) || '-' || substr(lower(replace(j ->> '$.event_id', '-', '')), 13, 4) || '-' || substr(lower(replace(j ->> '$.event_id', '-', '')), 17, 4) || '-' || substr(lower(replace(j ->> '$.event_id', '-', '')), 21, 12) AS event_id,
+         regexp_replace(CASE WHEN json_type(j, '$.event_id') = 'VARCHAR'
+           THEN lower(replace(trim(replace(replace(j ->> '$.event_id', 'urn:', ''), 'uuid:', ''), '{}'), '-', ''))
+           ELSE lpad(lower(to_hex(TRY_CAST(j ->> '$.event_id' AS UBIGINT))), 32, '0') END,
+           '(.{8})(.{4})(.{4})(.{4})(.{12})', '\1-\2-\3-\4-\5') AS event_id,
          TRY_CAST(CASE WHEN regexp_matches(j ->> '$.event_time', '(Z|[+-]\d{2}:\d{2})$') THEN j ->> '$.event_time' ELSE (j ->> '$.event_time') || 'Z' END AS TIMESTAMPTZ) AS event_time,
          j ->> '$.event_type' AS event_type,
          TRY_CAST(j ->> '$.customer_id' AS BIGINT) AS customer_id,
