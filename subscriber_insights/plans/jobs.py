@@ -16,6 +16,7 @@ from .. import schema as S
 from ..operators import dedup, envelope, insights, operations, overview as dashboard, segmentation, validation
 from ..session import run_dir
 from ..sources import files, sinks, tables
+from ..sources.versions import PartedTables
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +41,8 @@ class Serving:
     def read(self, spark: SparkSession, table: str, schema) -> DataFrame:
         return sinks.read_serving_table(spark, table, schema, **self._where(table))
 
-    def has(self, spark: SparkSession, table: str) -> bool:
-        return sinks.find_serving_table(spark, table, **self._where(table)) is not None
+    def find(self, spark: SparkSession, table: str) -> DataFrame | None:
+        return sinks.find_serving_table(spark, table, **self._where(table))
 
 
 def run_timestamp() -> datetime:
@@ -106,6 +107,30 @@ def train_segmenter(
     return published, score
 
 
+def choose_segment_count(
+    spark: SparkSession, history: DataFrame, feature_path: str, ks=range(2, 9), seed: int = 42
+) -> DataFrame:
+    """Fit the segmentation for several segment counts and report each: centres, sizes and silhouette.
+
+    Features are computed once and stored at `feature_path`; every fit and measure reads them
+    there. A count above the number of distinct vectors is left out. Sizes and silhouette
+    follow from the returned centres, and a centre that is nearest to nobody has size 0.
+    """
+    segmentation.customer_features(history).write.parquet(feature_path)
+    features = spark.read.parquet(feature_path)
+    ks = sorted({*ks})
+    distinct = features.select(*S.FEATURES).distinct().limit(max(ks, default=0)).count()
+    rows = []
+    for k in (k for k in ks if k <= distinct):
+        centres = segmentation.model_centres(segmentation.fit_segmenter(features, k=k, seed=seed))
+        assigned = segmentation.assign_segments(features, centres)
+        sizes = {x["segment"]: x["count"] for x in assigned.groupBy("segment").count().collect()}
+        score = segmentation.silhouette(features, assigned).first()[0]
+        rows += [(k, segment, sizes.get(segment, 0), score, *centre) for segment, centre in centres]
+    measured = ", ".join(f"{name} double" for name in S.FEATURES)
+    return spark.createDataFrame(rows, f"k int, segment int, customers bigint, silhouette double, {measured}")
+
+
 def score_new_activity(
     spark: SparkSession,
     history: DataFrame,
@@ -172,36 +197,78 @@ def upsert_summaries(spark: SparkSession, new_rows: DataFrame, table_path: str,
     return spark.read.schema(S.OPERATIONS).parquet(version_path)
 
 
-def apply_new_events(
-    spark: SparkSession,
-    history: DataFrame,
-    saved_operations: DataFrame,
-    ledger: DataFrame,
-    version_path: str,
-    processed_at: datetime | None = None,
-) -> DataFrame:
-    """Fold not-yet-processed unique events into the saved summaries.
+STATE = {"operations": S.OPERATIONS, "alerts": S.ALERT, "ledger": S.LEDGER}
+
 
-    The merged summaries and the whole ledger, saved and new ids, are written under one
-    version folder (`operations/`, `ledger/`). Its commit marker comes last: a version
-    without one is incomplete and must not be read.
+def state_store(spark: SparkSession, root: str, **saved: str) -> PartedTables:
+    """The operational tables kept under `root`: operations, alerts and ledger.
+
+    A new store begins with the saved tables at the given paths, which are read where they
+    lie, or empty; an existing one stays as it is.
     """
-    processed_at = processed_at or run_timestamp()
-    new_events = dedup.unprocessed_events(dedup.first_arrivals(history), ledger)
-    new_path = f"{version_path}/_new_events"
-    new_events.write.mode("overwrite").parquet(new_path)
-    new_events = spark.read.parquet(new_path)
-    merged = operations.merge_operations(saved_operations, operations.customer_operations(new_events))
-    merged.write.mode("overwrite").parquet(f"{version_path}/operations")
-    applied = dedup.ledger_entries(new_events, processed_at)
-    ledger.unionByName(applied).write.mode("overwrite").parquet(f"{version_path}/ledger")
-    files.mark_committed(spark, version_path)
-    return spark.read.schema(S.OPERATIONS).parquet(f"{version_path}/operations")
+    store = PartedTables(spark, root)
+    if store.latest()[0] < 0:
+        store.commit({name: [saved[name]] if saved.get(name) else [] for name in STATE}, after=-1)
+    return store
 
 
-SERVING_TABLES = (
-    "customer_segment_scores", "analytics_event_volume", "analytics_payment_failure_rate", "analytics_usage_by_service"
-)
+def apply_new_events(history: DataFrame, store: PartedTables, processed_at: datetime | None = None) -> DataFrame:
+    """Apply each event that the store's ledger doesn't know yet, once, and return the summaries.
+
+    Summaries, new failed-payment alerts and the events' ids become one new version, so they
+    change together or not at all. Alerts and ids are added as new parts; only the summaries,
+    one row per customer, are written anew. Without a new event nothing is written.
+    """
+    spark = history.sparkSession
+    version, parts = store.latest()
+    saved = {name: store.read(name, schema) for name, schema in STATE.items()}
+    new_path = run_dir(spark, "new-events")
+    dedup.unprocessed_events(dedup.first_arrivals(history), saved["ledger"]).write.parquet(new_path)
+    new_events = spark.read.schema(S.EVENT).parquet(new_path)
+    if not new_events.isEmpty():
+        merged = operations.merge_operations(saved["operations"], operations.customer_operations(new_events))
+        alerts = operations.billing_alerts(new_events).join(saved["alerts"].select("event_id"), "event_id", "left_anti")
+        applied = dedup.ledger_entries(new_events, processed_at or run_timestamp())
+        add = lambda name, rows: store.with_part(parts[name], name, rows.select(*STATE[name].fieldNames()), STATE[name])
+        changed = {"alerts": add("alerts", alerts), "ledger": add("ledger", applied)}
+        store.commit(changed | {"operations": [store.write_part("operations", merged)]}, after=version)
+    files.remove_own(spark, new_path)
+    return store.read("operations", S.OPERATIONS)
+
+
+OPERATIONAL_NOTICE = "Waiting for consumer operational tables"
+ANALYTICAL_NOTICE = "Spark analytics are not loaded yet"
+#: The tables behind the overview, with the column that tells how fresh each is and what is
+#: shown while it is missing.
+SERVING_TABLES = {
+    "customer_operations": ("last_event_time", OPERATIONAL_NOTICE),
+    "billing_alerts": ("created_at", OPERATIONAL_NOTICE),
+    "customer_segment_scores": ("scored_at", ANALYTICAL_NOTICE),
+    "analytics_event_volume": (None, ANALYTICAL_NOTICE),
+    "analytics_payment_failure_rate": (None, ANALYTICAL_NOTICE),
+    "analytics_usage_by_service": (None, ANALYTICAL_NOTICE),
+}
+
+
+def serving_status(spark: SparkSession, serving: Serving) -> DataFrame:
+    """Per serving table: whether it exists, its rows, its newest time, and a notice if it is missing.
+
+    Only absence gives a notice; a refused login or an unreadable table is an error.
+    """
+    schema = "table_name string, available boolean, stored_rows bigint, newest timestamp, notice string"
+    status = None
+    for name, (time, notice) in SERVING_TABLES.items():
+        found = serving.find(spark, name)
+        if found is None:
+            row = spark.createDataFrame([(name, False, None, None, notice)], schema)
+        else:
+            newest = F.max(time) if time else F.lit(None)
+            row = found.agg(F.count("*").alias("stored_rows"), newest.cast("timestamp").alias("newest")).select(
+                F.lit(name).alias("table_name"), F.lit(True).alias("available"), "stored_rows", "newest",
+                F.lit(None).cast("string").alias("notice"),
+            )
+        status = row if status is None else status.unionByName(row)
+    return status
 
 
 def _panel(df: DataFrame, panel: str, item, detail, value, at, place=None) -> DataFrame:
@@ -215,15 +282,24 @@ def _panel(df: DataFrame, panel: str, item, detail, value, at, place=None) -> Da
     )
 
 
-def overview(spark: SparkSession, operations_state: DataFrame, alerts: DataFrame, serving: Serving) -> DataFrame:
+def overview(
+    spark: SparkSession, operations_state: DataFrame | None, alerts: DataFrame | None, serving: Serving
+) -> DataFrame:
     """The dashboard as one long table of panels (panel, place, item, detail, value, at).
 
     Panels: `kpis` (customers, events, open alerts), the top-ten lists `recent_customers`,
     `recent_open_alerts` and `latest_segments`, and the insight read-backs
-    `event_volume`, `payment_failure_rate` and `usage_by_service`. A serving table that
-    does not exist yet reads as empty, and the panel `notices` names it, so that "none yet"
-    and "never published" can be told apart.
+    `event_volume`, `payment_failure_rate` and `usage_by_service`. Summaries and alerts are
+    given, or None where they are to come from the serving tables `customer_operations` and
+    `billing_alerts`. A serving table that does not exist yet reads as empty, and the panel
+    `notices` names it, so that "none yet" and "never published" can be told apart.
     """
+    given = {"customer_operations": operations_state, "billing_alerts": alerts}
+    missing = [t for t in SERVING_TABLES if given.get(t) is None and serving.find(spark, t) is None]
+    if operations_state is None:
+        operations_state = serving.read(spark, "customer_operations", S.OPERATIONS)
+    if alerts is None:
+        alerts = serving.read(spark, "billing_alerts", S.ALERT)
     none = F.lit(None)
     kpis = dashboard.overview_kpis(operations_state, alerts)
     kpi_rows = kpis.select(
@@ -276,9 +352,9 @@ def overview(spark: SparkSession, operations_state: DataFrame, alerts: DataFrame
             F.format_number(F.round("average_data_gb", 2), 2), F.col("minutes"), none,
         )
     )
-    missing = [(i, t) for i, t in enumerate((t for t in SERVING_TABLES if not serving.has(spark, t)), 1)]
-    notices = spark.createDataFrame(missing, "place int, name string")
-    parts.append(_panel(notices, "notices", F.col("name"), F.lit("not published yet"), none, none))
+    notices = [(i, t, SERVING_TABLES[t][1]) for i, t in enumerate(missing, 1)]
+    notices = spark.createDataFrame(notices, "place int, name string, notice string")
+    parts.append(_panel(notices, "notices", F.col("name"), F.col("notice"), none, none))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -13,7 +13,7 @@ from ..operators import audit, billing, dedup, envelope, insights, operations, s
 from ..operators import overview as dashboard
 from ..session import accept_repeated_json_keys, run_dir, use_utc
 from ..sources import sinks, tables
-from . import jobs
+from . import jobs, platform
 
 DEFAULT_CUTOFF = "2026-09-15T10:00:00Z"
 
@@ -116,15 +116,17 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unprocessed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """New unique events; the run folder gets a ledger of the saved ids and theirs."""
-    out, ledger = run_dir(spark, "unprocessed_events"), _ledger(spark, folder)
-    new = dedup.unprocessed_events(_unique(spark, folder), ledger).select(
+    """New unique events; the run folder gets a ledger that adds their ids to the saved ones as a new part."""
+    out = run_dir(spark, "unprocessed_events")
+    store = jobs.state_store(spark, f"{out}/state", ledger=tables.table_path(folder, "processed_ledger"))
+    version, parts = store.latest()
+    new = dedup.unprocessed_events(_unique(spark, folder), store.read("ledger", S.LEDGER)).select(
         "seq", "event_id", "event_time", "event_type", "customer_id"
     )
     new.write.mode("overwrite").parquet(f"{out}/new_events")
     written = spark.read.parquet(f"{out}/new_events")
     added = dedup.ledger_entries(written, jobs.run_timestamp())
-    ledger.unionByName(added).write.mode("overwrite").parquet(f"{out}/ledger")
+    store.commit(parts | {"ledger": store.with_part(parts["ledger"], "ledger", added, S.LEDGER)}, after=version)
     return written
 
 
@@ -231,12 +233,19 @@ def upsert_operations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_operations(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.apply_new_events(
-        spark,
-        _archive(spark, folder),
-        spark.read.schema(S.OPERATIONS).parquet(tables.table_path(folder, "operations_state")),
-        _ledger(spark, folder),
-        run_dir(spark, "merge_operations"),
+    """Events that the ledger doesn't know yet folded into the saved summaries."""
+    saved = {"operations": "operations_state", "ledger": "processed_ledger"}
+    paths = {name: tables.table_path(folder, table) for name, table in saved.items()}
+    store = jobs.state_store(spark, run_dir(spark, "merge_operations"), **paths)
+    return jobs.apply_new_events(_archive(spark, folder), store)
+
+
+def run_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole platform over the activity feed, from an empty start: per customer, summary and segment."""
+    out = run_dir(spark, "run_platform")
+    serving = jobs.Serving(root=f"{out}/serving")
+    return platform.run_platform(
+        spark, _activity(spark, folder), _master(spark, folder), _centres(spark, folder), f"{out}/platform", serving
     )
 
 
@@ -249,6 +258,11 @@ def monthly_billing(spark: SparkSession, folder: str) -> DataFrame:
     return billing.monthly_billing(_unique(spark, folder))
 
 
+def unpaid_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Who owes what since when: invoices that payments don't cover yet."""
+    return billing.unpaid_invoices(_unique(spark, folder))
+
+
 def alert_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Open alerts for billing staff, with the next payment and the customer's segment."""
     return billing.alert_worklist(
@@ -264,6 +278,15 @@ def message_operations(spark: SparkSession, folder: str) -> DataFrame:
     return operations.customer_operations(dedup.first_arrivals(events))
 
 
+def serving_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving tables as before the first analytics run: only the operational ones exist."""
+    use_utc(spark)
+    serving = jobs.Serving(root=f"{run_dir(spark, 'serving_status')}/serving")
+    serving.publish(tables.read_operations(spark, tables.table_path(folder, "operations_state")), "customer_operations")
+    serving.publish(_saved_alerts(spark, folder), "billing_alerts")
+    return jobs.serving_status(spark, serving)
+
+
 # --- overview -------------------------------------------------------------------------
 
 
@@ -352,6 +375,12 @@ def train_segmenter(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return scores
 
 
+def choose_segment_count(spark: SparkSession, folder: str, ks=range(2, 9)) -> DataFrame:
+    """Centres, sizes and silhouette of the segmentation for each segment count."""
+    features = f"{run_dir(spark, 'choose_segment_count')}/features"
+    return jobs.choose_segment_count(spark, _archive(spark, folder), features, ks)
+
+
 def score_new_activity(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, as_of=None) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, "score_new_activity")

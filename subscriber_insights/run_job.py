@@ -2,14 +2,17 @@
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from subscriber_insights import schema as S
 from subscriber_insights.operators import segmentation, validation
 from subscriber_insights.plans import jobs
+from subscriber_insights.plans.platform import run_platform
 from subscriber_insights.session import accept_repeated_json_keys, use_utc
 from subscriber_insights.sources import tables
+from subscriber_insights.sources.archive import DailyArchive
 from subscriber_insights.streaming import jobs as streams
-from subscriber_insights.streaming.sources import topic_messages
+from subscriber_insights.streaming.sources import table_stream, topic_messages
 
 
 def parser() -> argparse.ArgumentParser:
@@ -37,21 +40,65 @@ def parser() -> argparse.ArgumentParser:
     batch[1].add_argument("--segments", type=int, default=4)
     batch[2].add_argument("--cutoff", required=True, help="ISO-8601 instant; later events count")
 
-    operations = command("operations", "Keep customer summaries and alerts current from a message topic.")
-    operations.add_argument("--brokers", required=True)
-    operations.add_argument("--topic", required=True)
-    operations.add_argument("--interval", default="1 minute", help="time between triggers")
-    operations.add_argument("--max-messages", type=int, default=1_000_000, help="messages per trigger at most")
+    platform = command("platform", "Turn an activity feed into events, and derive state, insights and segments from them.")
+    platform.add_argument("--activity", required=True, help="activity feed")
+    platform.add_argument("--customers", required=True, help="customer master")
+    platform.add_argument("--centres", required=True, help="table of segment centres")
+    platform.add_argument("--brokers", help="publish events to these brokers instead of a folder")
+    platform.add_argument("--topic", default="telecom-events")
+    target = platform.add_mutually_exclusive_group(required=True)
+    target.add_argument("--jdbc-url", help="database for the serving tables")
+    target.add_argument("--serving", help="folder for the serving tables, instead of a database")
+
+    compact = commands.add_parser("compact", help="Rewrite the many small files of each archived day into few.")
+    compact.add_argument("--archive", required=True, help="daily event archive")
+    compact.add_argument("--target-mb", type=int, default=256, help="size of the new files")
+
+    streams = [
+        command("operations", "Keep customer summaries and alerts current from a message topic."),
+        command("ingest", "Validate, publish, archive and quarantine raw messages as they arrive."),
+    ]
+    for job in streams:
+        source = job.add_mutually_exclusive_group(required=True)
+        source.add_argument("--brokers", help="brokers of the topic to read")
+        source.add_argument("--messages", help="folder of message files to read instead of a topic")
+        job.add_argument("--topic", default="telecom-events")
+        job.add_argument("--interval", default="1 minute", help="time between triggers")
+        job.add_argument("--max-messages", type=int, default=1_000_000, help="messages per trigger at most")
+        job.add_argument("--once", action="store_true", help="read what is there and stop")
     return main
 
 
+def messages_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.messages:
+        return table_stream(spark, args.messages, S.MESSAGE)
+    return topic_messages(spark, args.brokers, args.topic, args.max_messages)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     use_utc(spark)
-    if args.job == "operations":
+    if args.job in ("operations", "ingest"):
         accept_repeated_json_keys(spark)
-        events = validation.ingest_events(topic_messages(spark, args.brokers, args.topic, args.max_messages)).drop("key")
-        streams.run_operations(events, args.output, available_now=False, interval=args.interval)
-        spark.streams.awaitAnyTermination()
+        messages = messages_of(spark, args)
+        if args.job == "ingest":
+            streams.run_ingest(messages, args.output, available_now=args.once, interval=args.interval)
+            if not args.once:
+                spark.streams.awaitAnyTermination()
+            return
+        job, events = streams.Operations(args.output), validation.ingest_events(messages).drop("key")
+        if args.once:
+            job.run(events)
+        else:
+            job.keep_running(events, args.interval)
+        return
+    if args.job == "compact":
+        DailyArchive(spark, args.archive).compact(args.target_mb * 1024 * 1024).show(1000, truncate=False)
+        return
+    if args.job == "platform":
+        centres = segmentation.load_centres(tables.read_centroids(spark, args.centres))
+        activity, master = tables.read_activity(spark, args.activity), tables.read_customer_master(spark, args.customers)
+        serving = jobs.Serving(jdbc_url=args.jdbc_url, root=args.serving)
+        run_platform(spark, activity, master, centres, args.output, serving, brokers=args.brokers, topic=args.topic)
         return
     history = tables.read_history(spark, args.history, args.format)
     serving = jobs.Serving(jdbc_url=args.jdbc_url, root=args.serving)

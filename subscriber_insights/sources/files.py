@@ -54,3 +54,39 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in `folder`; none if it does not exist."""
+    fs, p = _fs(spark, folder)
+    return [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file; fails if it exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Path and size of every file below `folder`, markers and hidden files aside."""
+    fs, p = _fs(spark, folder)
+    found = []
+    if fs.exists(p):
+        listed = fs.listFiles(p, True)
+        while listed.hasNext():
+            status = listed.next()
+            if status.getPath().getName()[0] not in "._":
+                found.append((status.getPath().toString(), status.getLen()))
+    return found

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from .archive import DailyArchive
 
 PARTITION_COLUMNS = ("year", "month", "day")
 
@@ -32,10 +33,13 @@ def read_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """Every archived event as stored, under the declared envelope schema.
 
     `path` is a Parquet dataset or the root of a daily archive (`year=/month=/day=`
-    directories, Parquet or JSON); all partitions under the root are read. The daily
-    partition columns stay available for pruning but are not part of the result.
+    directories, Parquet or JSON); all partitions under the root are read, compacted days
+    from their new files. The daily partition columns stay available for pruning.
     """
-    schema = S.ARCHIVE if is_daily_archive(spark, path) else S.EVENT
+    daily = is_daily_archive(spark, path)
+    if daily and fmt == "parquet":
+        return DailyArchive(spark, path).events()
+    schema = S.ARCHIVE if daily else S.EVENT
     reader = spark.read.schema(schema)
     if fmt == "json":
         reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

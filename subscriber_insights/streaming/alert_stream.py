@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from .. import schema as S
 from ..operators import operations
 from ..sources import files
+from .change_log import ChangeLog
 from .summaries import EVENTS_WITH_BATCH
 
 SEED = StructType([StructField("event_id", StringType()), StructField("saved", BooleanType())])
@@ -28,6 +29,7 @@ class AlertStream:
         self.root = root.rstrip("/")
         self.seed_path = f"{self.root}/alert_seed"
         self.start_alerts = start_alerts
+        self.log = ChangeLog(f"{self.root}/alerts", "batch", S.ALERT)
 
     def seed(self, spark: SparkSession) -> None:
         """Write the saved alert ids once per job folder (an empty seed without saved alerts)."""
@@ -38,10 +40,8 @@ class AlertStream:
         files.mark_committed(spark, self.seed_path)
 
     def _alerts_batch(self, batch: DataFrame, trigger: int) -> None:
-        path = f"{self.root}/alerts/batch={trigger}"
         new = batch.where(F.col("_alert").isNotNull() & ~F.coalesce(F.col("_saved"), F.lit(False)))
-        new.select("_alert.*").write.mode("overwrite").parquet(path)
-        files.mark_committed(batch.sparkSession, path)
+        self.log.write(new.select("_alert.*"), trigger)
 
     def start(self, spark: SparkSession, checkpoint: str, available_now: bool = True,
               interval: str | None = None) -> StreamingQuery:
@@ -67,13 +67,4 @@ class AlertStream:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Saved alerts plus every alert the query emitted."""
-        path = f"{self.root}/alerts"
-        done = files.committed_versions(spark, path, "batch")
-        emitted = (
-            spark.read.schema(S.ALERT).option("basePath", path).parquet(*[f"{path}/batch={b}" for b in done])
-            .select(*S.ALERT_COLUMNS)
-            if done else spark.createDataFrame([], S.ALERT)
-        )
-        if self.start_alerts is None:
-            return emitted
-        return self.start_alerts.select(*S.ALERT_COLUMNS).unionByName(emitted)
+        return self.log.rows(spark, self.start_alerts)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schema as S
 from ..operators import dedup
-from ..sources import files
+from .change_log import ChangeLog
 
 
 class ApplyOnce:
@@ -27,32 +27,19 @@ class ApplyOnce:
         self.root = root.rstrip("/")
         self.start_ledger = start_ledger
         self.write_ledger = write_ledger
-
-    @staticmethod
-    def _write(df: DataFrame, path: str) -> None:
-        """Replace `path` with `df`, then mark it committed; readers ignore unmarked folders."""
-        df.write.mode("overwrite").parquet(path)
-        files.mark_committed(df.sparkSession, path)
+        self.event_log = ChangeLog(f"{self.root}/events", "batch", S.EVENT)
+        self.ledger_log = ChangeLog(f"{self.root}/ledger", "batch", S.LEDGER)
 
     def apply(self, applied: DataFrame, trigger: int) -> None:
         """Store the events of one trigger; its ledger rows come last and make it count as applied."""
-        path = f"{self.root}/events/batch={trigger}"
-        self._write(applied.select(*S.EVENT_COLUMNS), path)
+        self.event_log.write(applied.select(*S.EVENT_COLUMNS), trigger)
         if self.write_ledger:
-            stored = applied.sparkSession.read.schema(S.EVENT).parquet(path)
-            self._write(dedup.ledger_entries(stored, datetime.now(timezone.utc)), f"{self.root}/ledger/batch={trigger}")
-
-    def _all(self, spark: SparkSession, name: str, schema) -> DataFrame:
-        path = f"{self.root}/{name}"
-        done = files.committed_versions(spark, path, "batch")
-        if not done:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*[f"{path}/batch={b}" for b in done])
+            stored = applied.sparkSession.read.schema(S.EVENT).parquet(f"{self.root}/events/batch={trigger}")
+            self.ledger_log.write(dedup.ledger_entries(stored, datetime.now(timezone.utc)), trigger)
 
     def events(self, spark: SparkSession) -> DataFrame:
-        return self._all(spark, "events", S.EVENT)
+        return self.event_log.rows(spark)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """Every applied id, those from before the job included."""
-        appended = self._all(spark, "ledger", S.LEDGER)
-        return appended if self.start_ledger is None else self.start_ledger.select(*S.LEDGER.fieldNames()).unionByName(appended)
+        return self.ledger_log.rows(spark, self.start_ledger)

@@ -5,7 +5,7 @@ where the last committed micro-batch ended; sinks are either Spark's exactly-onc
 file sink or `foreachBatch` writers that overwrite per batch id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from ..functions.columns import day_parts
 from ..operators import insights, validation
 from ..plans.jobs import Serving, ingest
 from ..session import keep_state_on_disk
-from ..sources import sinks
+from ..sources import files, sinks
 from .apply_once import ApplyOnce
 from .staged import StagedFirstArrivals
 from .alert_stream import AlertStream
@@ -61,23 +61,82 @@ def run_first_arrivals(
     return started
 
 
-def run_operations(
-    events: DataFrame, root: str, start_operations: DataFrame | None = None, start_alerts: DataFrame | None = None,
-    start_ledger: DataFrame | None = None, available_now: bool = True, interval: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> tuple[SummaryStream, AlertStream, list[StreamingQuery]]:
+class Operations:
     """The whole operations job over a stream of deliveries, resuming from saved tables.
 
     Four queries share `root`: two find each event's first arrival, one keeps the customer
     summaries and one the failed-payment alerts. Starting again with the same `root` resumes
-    where the job stopped. Returns the summary and alert tables' readers and the queries.
+    where the job stopped.
     """
-    summary, alerts = SummaryStream(root, start_operations), AlertStream(root, start_alerts)
-    staged = StagedFirstArrivals(root, ApplyOnce(root, start_ledger), start_ledger)
-    started = run_first_arrivals(
-        events, staged, f"{root}/_checkpoint", available_now, interval, max_files_per_trigger, summary, alerts
-    )
-    return summary, alerts, started
+
+    def __init__(
+        self, root: str, start_operations: DataFrame | None = None, start_alerts: DataFrame | None = None,
+        start_ledger: DataFrame | None = None,
+    ):
+        self.root = root
+        self.summary, self.alerts = SummaryStream(root, start_operations), AlertStream(root, start_alerts)
+        self.applied = ApplyOnce(root, start_ledger)
+        self.staged = StagedFirstArrivals(root, self.applied, start_ledger)
+
+    def run(
+        self, events: DataFrame, available_now: bool = True, interval: str | None = None,
+        max_files_per_trigger: int | None = None,
+    ) -> list[StreamingQuery]:
+        """Read all that is available and stop, or keep running."""
+        return run_first_arrivals(
+            events, self.staged, f"{self.root}/_checkpoint", available_now, interval, max_files_per_trigger,
+            self.summary, self.alerts,
+        )
+
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        return {
+            "customer_operations": self.summary.table(spark),
+            "billing_alerts": self.alerts.table(spark),
+            "processed_events": self.applied.ledger(spark),
+        }
+
+    def compact(self, spark: SparkSession, target_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+        """Merge the tables' folders into few files and remove events that every query has read.
+
+        To be called after `run` has read to the end. Only folders written through this object are
+        removed. Readers see each table wholly old or wholly new, as a merged folder counts
+        once its marker is written. Returns rows and files of each table, before and after.
+        """
+        logs = {
+            "customer_operations": (self.summary.log, None),
+            "billing_alerts": (self.alerts.log, self.alerts.start_alerts),
+            "processed_events": (self.applied.ledger_log, self.applied.start_ledger),
+        }
+        before = {name: len(files.data_files(spark, log.path)) for name, (log, _) in logs.items()}
+        for log, start in logs.values():
+            log.merge(spark, target_bytes, start)
+        self.staged.forget_applied(spark)
+        rows = [
+            (name, table.count(), before[name], len(files.data_files(spark, logs[name][0].path)))
+            for name, table in self.tables(spark).items()
+        ]
+        return spark.createDataFrame(rows, "table_name string, stored_rows bigint, files_before bigint, files_after bigint")
+
+    def keep_running(self, events: DataFrame, interval: str, compact_after: float = 3600, rounds: int | None = None) -> None:
+        """Run until stopped (or for some rounds); every `compact_after` seconds, read to the end and compact."""
+        while rounds is None or rounds > 0:
+            queries = self.run(events, available_now=False, interval=interval)
+            events.sparkSession.streams.awaitAnyTermination(compact_after)
+            for query in queries:
+                query.stop()
+            self.run(events)
+            self.compact(events.sparkSession)
+            rounds = None if rounds is None else rounds - 1
+
+
+def run_operations(
+    events: DataFrame, root: str, start_operations: DataFrame | None = None, start_alerts: DataFrame | None = None,
+    start_ledger: DataFrame | None = None, available_now: bool = True, interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> tuple[SummaryStream, AlertStream, list[StreamingQuery]]:
+    """Run :class:`Operations` once; return the summary and alert tables' readers and the queries."""
+    job = Operations(root, start_operations, start_alerts, start_ledger)
+    return job.summary, job.alerts, job.run(events, available_now, interval, max_files_per_trigger)
 
 
 def archive_events(
@@ -160,6 +219,29 @@ def ingest_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+def run_ingest(
+    messages: DataFrame, root: str, available_now: bool = True, interval: str | None = None
+) -> list[StreamingQuery]:
+    """The whole intake of raw messages: published events, daily archive, quarantine and raw table.
+
+    Three queries read the same messages, each with its own checkpoint and its own way of
+    writing a batch once, so after a stop each goes on where it ended. They apply the same
+    checks, so a message is either published and archived or quarantined. Everything is under
+    `root`: `published/`, `archive/`, `quarantine/` and `raw/`.
+    """
+    checkpoint = lambda name: f"{root}/_checkpoint/{name}"
+    events = validation.ingest_events(messages).drop("key")
+    started = [
+        ingest_stream(messages, root, checkpoint("ingest"), available_now, interval),
+        archive_events(events, f"{root}/archive", checkpoint("archive"), available_now=available_now, interval=interval),
+        append_raw_events(messages, checkpoint("raw"), path=f"{root}/raw", available_now=available_now, interval=interval),
+    ]
+    if available_now:
+        for query in started:
+            _drain(query)
+    return started
+
+
 def refresh_insights(
     events: DataFrame,
     snapshot_root: str,

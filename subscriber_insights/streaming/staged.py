@@ -27,6 +27,7 @@ from .. import schema as S
 from ..operators import dedup
 from ..sources import files
 from .apply_once import ApplyOnce
+from .change_log import ChangeLog
 
 SEED_SEQ = -(2**63)
 
@@ -41,17 +42,18 @@ class StagedFirstArrivals:
         self.stage_root = f"{self.root}/stage"
         self.sink = sink
         self.start_ledger = start_ledger
+        self.stages = ChangeLog(self.stage_root, "stage_batch", STAGED)
+        self.triggers = ChangeLog(f"{self.root}/triggers", "trigger", StructType([StructField("high", LongType())]))
 
     # -- stage -------------------------------------------------------------------------
 
     def _write_stage(self, df: DataFrame, stage_batch: int) -> None:
-        path = f"{self.stage_root}/stage_batch={stage_batch}"
-        df.select(*S.EVENT_COLUMNS, "seed").write.mode("overwrite").parquet(path)
-        files.mark_committed(df.sparkSession, path)
+        self.stages.write(df.select(*S.EVENT_COLUMNS, "seed"), stage_batch)
 
     def seed(self, spark: SparkSession) -> None:
         """Write the ids applied before the job as seed rows, once per job folder."""
-        if self.start_ledger is None or files.exists(spark, f"{self.stage_root}/stage_batch=-1/{files.COMMIT_MARKER}"):
+        seeded = files.exists(spark, f"{self.stage_root}/stage_batch=-1/{files.COMMIT_MARKER}")
+        if self.start_ledger is None or seeded or files.committed_versions(spark, f"{self.root}/triggers", "trigger"):
             return
         seeds = self.start_ledger.select(
             F.lit(SEED_SEQ).cast("bigint").alias("seq"),
@@ -127,9 +129,19 @@ class StagedFirstArrivals:
             )
             applied = dedup.first_arrivals(candidates).where(~F.col("seed")).select(*S.EVENT_COLUMNS)
         self.sink.apply(applied, trigger)
-        marker = f"{self.root}/triggers/trigger={trigger}"
-        spark.range(1).select(F.lit(high).cast("bigint").alias("high")).write.mode("overwrite").parquet(marker)
-        files.mark_committed(spark, marker)
+        self.triggers.write(spark.range(1).select(F.lit(high).cast("bigint").alias("high")), trigger)
+
+    def forget_applied(self, spark: SparkSession) -> None:
+        """Remove the staged events that this object wrote and that every query has read.
+
+        All queries must have read to the end. The last trigger and the highest stage batch
+        it drew from stay, as the next trigger resolves its events from there on.
+        """
+        done = files.committed_versions(spark, f"{self.root}/triggers", "trigger")
+        if done:
+            self.stages.forget_before(spark, self._previous_high(spark, done[-1] + 1))
+            self.triggers.forget_before(spark, done[-1])
+            self.sink.event_log.forget_before(spark, done[-1])
 
     def start_apply(self, spark: SparkSession, checkpoint: str, available_now: bool = True,
                     interval: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:

@@ -10,6 +10,7 @@ from .. import schema as S
 from ..plans.jobs import Serving
 from ..session import accept_repeated_json_keys, run_dir, use_utc
 from ..sources import tables
+from ..sources.archive import DailyArchive
 from . import jobs
 from .apply_once import ApplyOnce
 from .staged import StagedFirstArrivals
@@ -73,6 +74,20 @@ def run_operations(spark: SparkSession, folder: str) -> DataFrame:
     return summary.table(spark)
 
 
+def operations_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed of the streaming summary: per batch, the customers it changed."""
+    job = jobs.Operations(run_dir(spark, "operations_changes"))
+    job.run(_events(spark, folder))
+    return job.summary.feed(spark)
+
+
+def run_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole intake of raw messages; returns the archive it wrote."""
+    out = run_dir(spark, "run_ingest")
+    jobs.run_ingest(_messages(spark, folder), out)
+    return tables.read_history(spark, f"{out}/archive").select(*S.EVENT_COLUMNS, "year", "month", "day")
+
+
 def archive_events(spark: SparkSession, folder: str) -> DataFrame:
     """The event stream archived in daily UTC folders, read back with its date parts."""
     out = run_dir(spark, "archive_events")
@@ -81,6 +96,13 @@ def archive_events(spark: SparkSession, folder: str) -> DataFrame:
     return archived.select(*S.EVENT_COLUMNS, "year", "month", "day")
 
 
+def archive_partition_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, files and bytes of each day of the archived event stream."""
+    out = run_dir(spark, "archive_partition_report")
+    _finish(jobs.archive_events(_events(spark, folder), f"{out}/archive", f"{out}/_checkpoint"))
+    return DailyArchive(spark, f"{out}/archive").report()
+
+
 def append_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Raw messages appended unparsed to the raw events table (Parquet without a database)."""
     out = run_dir(spark, "append_raw_events")

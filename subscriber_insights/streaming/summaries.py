@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 from .. import schema as S
 from ..functions.columns import is_failed_payment, whole_units
 from ..sources import files
+from .change_log import ChangeLog
 
 SEED_SEQ = -(2**63)
 
@@ -48,6 +49,9 @@ SUMMARY_INPUT = StructType(
     ]
 )
 
+#: A changed summary and the highest seq counted in it.
+CHANGED = StructType([*S.OPERATIONS.fields, StructField("last_seq", LongType())])
+
 EVENTS_WITH_BATCH = StructType(S.EVENT.fields + [StructField("batch", LongType())])
 
 
@@ -73,7 +77,8 @@ def seed_rows(saved: DataFrame) -> DataFrame:
 
 
 def fold(rows: DataFrame) -> DataFrame:
-    """Summaries from summary-input rows (works on batch and streaming DataFrames alike)."""
+    """Summaries from summary-input rows (works on batch and streaming DataFrames alike), with
+    `last_seq`, the highest seq counted for the customer."""
     seq = F.col("seq")
     agg = rows.groupBy("customer_id").agg(
         F.max_by(F.struct("event_time", "event_type", "last_failed"), seq).alias("_last"),
@@ -83,6 +88,7 @@ def fold(rows: DataFrame) -> DataFrame:
         F.sum("failed").alias("_failed"),
         F.max(F.col("seed_level").isNull()).alias("_has_new"),
         F.max("seed_level").alias("_seed_level"),
+        F.max("seq").alias("last_seq"),
     )
     level = (
         F.when(~F.col("_has_new"), F.col("_seed_level"))
@@ -98,6 +104,7 @@ def fold(rows: DataFrame) -> DataFrame:
         F.col("_failed").cast("int").alias("failed_payments"),
         level.alias("alert_level"),
         F.col("events_processed").cast("bigint"),
+        "last_seq",
     )
 
 
@@ -108,6 +115,7 @@ class SummaryStream:
         self.root = root.rstrip("/")
         self.seed_path = f"{self.root}/summary_seed"
         self.start_operations = start_operations
+        self.log = ChangeLog(f"{self.root}/changes", "trigger", CHANGED, key="customer_id")
 
     def seed(self, spark: SparkSession) -> None:
         """Write the saved summaries as seed rows once per job folder; an empty seed otherwise."""
@@ -118,9 +126,7 @@ class SummaryStream:
         files.mark_committed(spark, self.seed_path)
 
     def _changes_batch(self, batch: DataFrame, trigger: int) -> None:
-        path = f"{self.root}/changes/trigger={trigger}"
-        batch.write.mode("overwrite").parquet(path)
-        files.mark_committed(batch.sparkSession, path)
+        self.log.write(batch, trigger)
 
     def start(self, spark: SparkSession, checkpoint: str, available_now: bool = True,
               interval: str | None = None) -> StreamingQuery:
@@ -141,16 +147,23 @@ class SummaryStream:
         return writer.start()
 
     def changes(self, spark: SparkSession) -> DataFrame:
-        """Every trigger's changed summaries with the trigger that wrote them."""
-        path = f"{self.root}/changes"
-        done = files.committed_versions(spark, path, "trigger")
-        if not done:
-            return spark.createDataFrame([], S.OPERATIONS).withColumn("trigger", F.lit(None).cast("bigint"))
-        return spark.read.option("basePath", path).parquet(*[f"{path}/trigger={t}" for t in done])
+        """Every trigger's changed summaries with the trigger that wrote them, since the last merge."""
+        return self.log.changes(spark)
+
+    def feed(self, spark: SparkSession) -> DataFrame:
+        """The changed summaries of each batch, for readers that follow the table.
+
+        `last_seq` is the highest seq counted by the end of the batch, the same on all its rows:
+        each row is what the customer's summary is over all events up to there. It relies on
+        events being read in seq order and on a batch being read whole, as runs that drain
+        one query after the other do. Batches that were merged are no longer part of it.
+        """
+        changes = self.changes(spark).where(F.col("last_seq") > SEED_SEQ)
+        last = changes.groupBy("trigger").agg(F.max("last_seq").alias("last_seq"))
+        return changes.drop("last_seq").join(last, "trigger").select(
+            F.col("trigger").cast("bigint").alias("batch_id"), "last_seq", *S.OPERATIONS_COLUMNS
+        )
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The summary table: each customer's row from the latest trigger that changed it."""
-        latest = self.changes(spark).groupBy("customer_id").agg(
-            F.max_by(F.struct(*S.OPERATIONS_COLUMNS), "trigger").alias("_row")
-        )
-        return latest.select("_row.*")
+        return self.log.rows(spark).select(*S.OPERATIONS_COLUMNS)

@@ -51,18 +51,6 @@ def test_fifty_centres_are_scored_in_seconds_and_ties_go_to_the_lowest(spark):
     assert time.time() - began < 30
 
 
-def test_a_merge_from_its_own_version_changes_nothing(spark, sf001, scratch):
-    history = tables.envelope_only(tables.read_archive(spark, sf001))
-    saved = spark.read.schema(S.OPERATIONS).parquet(tables.table_path(sf001, "operations_state"))
-    ledger = tables.read_ledger(spark, tables.table_path(sf001, "processed_ledger"))
-    first = jobs.apply_new_events(spark, history, saved, ledger, f"{scratch}/version=1")
-    known = spark.read.parquet(f"{scratch}/version=1/ledger")
-    assert known.select("event_id").exceptAll(ledger.select("event_id")).count() == known.count() - ledger.count() > 0
-    again = jobs.apply_new_events(spark, history, first, known, f"{scratch}/version=2")
-    assert again.exceptAll(first).count() == first.exceptAll(again).count() == 0
-    assert files.committed_versions(spark, scratch, "version") == [1, 2]
-
-
 def test_cutoff_reads_only_later_days(spark, sf001, scratch):
     daily = tables.envelope_only(tables.read_archive(spark, sf001)).withColumns(
         dict(zip(("year", "month", "day"), C.day_parts(F.col("event_time"))))

@@ -23,7 +23,27 @@ def test_overview_defaults_when_serving_tables_are_missing(spark, sf001, scratch
     counts = {r["panel"]: r["count"] for r in panels.groupBy("panel").count().collect()}
     assert "event_volume" not in counts and "latest_segments" not in counts
     assert counts["kpis"] == 3
-    assert {r["item"] for r in panels.where("panel = 'notices'").collect()} == set(jobs.SERVING_TABLES)
+    notices = {r["item"]: r["detail"] for r in panels.where("panel = 'notices'").collect()}
+    assert notices == {t: jobs.ANALYTICAL_NOTICE for t in jobs.SERVING_TABLES if t not in ("customer_operations", "billing_alerts")}
+
+
+def test_overview_before_anything_was_published(spark, scratch):
+    panels = jobs.overview(spark, None, None, jobs.Serving(root=f"{scratch}/empty"))
+    notices = {r["item"]: r["detail"] for r in panels.where("panel = 'notices'").collect()}
+    assert notices == {name: notice for name, (_, notice) in jobs.SERVING_TABLES.items()}
+    assert [r["value"] for r in panels.where("panel = 'kpis'").collect()] == [0, 0, 0]
+
+
+def test_serving_status_tells_missing_from_empty(spark, sf001, scratch):
+    serving = jobs.Serving(root=f"{scratch}/serving")
+    serving.publish(table_jobs._operations_state(spark, sf001).limit(0), "customer_operations")
+    serving.publish(spark.range(3).selectExpr("id customer_id", "0 segment", "timestamp '2026-01-01' scored_at"), "customer_segment_scores")
+    found = {x.table_name: x for x in jobs.serving_status(spark, serving).collect()}
+    assert set(found) == set(jobs.SERVING_TABLES)
+    empty, scores, missing = found["customer_operations"], found["customer_segment_scores"], found["billing_alerts"]
+    assert (empty.available, empty.stored_rows, empty.newest, empty.notice) == (True, 0, None, None)
+    assert (scores.stored_rows, str(scores.newest)) == (3, "2026-01-01 00:00:00")
+    assert (missing.available, missing.stored_rows, missing.notice) == (False, None, jobs.OPERATIONAL_NOTICE)
 
 
 def test_overview_panels_agree_with_the_reports(spark, sf001):

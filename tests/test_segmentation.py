@@ -111,3 +111,23 @@ def test_reloaded_model_scores_like_the_fitted_one(spark, sf001, features, scrat
         cutoff="2026-09-15T10:00:00Z",
     )
     assert later.count() == history.where("event_time > timestamp'2026-09-15 10:00:00'").select("customer_id").distinct().count()
+
+
+def test_segment_counts_agree_with_their_centres(spark, sf001, scratch):
+    history = tables.envelope_only(tables.read_archive(spark, sf001))
+    found = jobs.choose_segment_count(spark, history, f"{scratch}/features", ks=[2, 5]).collect()
+    features = spark.read.parquet(f"{scratch}/features")
+    assert [(x.k, x.segment) for x in found] == [(k, i) for k in (2, 5) for i in range(k)]
+    for k in (2, 5):
+        rows = [x for x in found if x.k == k]
+        assigned = segmentation.assign_segments(features, [(x.segment, [x[f] for f in S.FEATURES]) for x in rows])
+        sizes = {x["segment"]: x["count"] for x in assigned.groupBy("segment").count().collect()}
+        assert {x.segment: x.customers for x in rows} == {x.segment: sizes.get(x.segment, 0) for x in rows}
+        score = segmentation.silhouette(features, assigned).first()[0]
+        assert {round(x.silhouette, 9) for x in rows} == {round(score, 9)}
+
+
+def test_more_segments_than_distinct_customers_are_left_out(spark, sf001, scratch):
+    history = tables.envelope_only(tables.read_archive(spark, sf001))
+    few = history.join(history.select("customer_id").distinct().orderBy("customer_id").limit(3), "customer_id", "left_semi")
+    assert {x.k for x in jobs.choose_segment_count(spark, few, f"{scratch}/features").collect()} == {2, 3}
