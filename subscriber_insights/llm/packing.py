@@ -18,7 +18,7 @@ from .tokenizer import text_encoder
 ENCODED = "doc_id long, part int, place long, doc_tokens long, ids binary"
 
 
-def _encode(tokenizer: str, end_id: int):
+def _encode(tokenizer: str, end_id: int, kept_words: int | None):
     end = end_id.to_bytes(4, "little")
 
     def run(batches):
@@ -35,12 +35,15 @@ def _encode(tokenizer: str, end_id: int):
                  pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
                 names=["doc_id", "part", "place", "doc_tokens", "ids"],
             )
-        encode.trim()
+        if kept_words is not None:
+            encode.trim(kept_words)
 
     return run
 
 
-def packed_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0) -> DataFrame:
+def packed_pieces(
+    docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, kept_words: int | None = None
+) -> DataFrame:
     """Cut the stream of all documents' tokens into windows of `length` ids.
 
     Reads `doc_id` and `text`. A document's ids end with `end_id`; a null or empty text is
@@ -48,8 +51,10 @@ def packed_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: i
     piece: doc_id, start (ids of the document before it), length, ids_crc32, doc_tokens,
     sequence_id, offset (place in the sequence), ids (little-endian unsigned 32-bit), and
     boundary (whether the document goes on in another sequence). An empty table gives none.
+    Workers remember the ids of words between tasks: all they have room for, or `kept_words`
+    where other steps need the memory.
     """
-    encoded = docs.select("doc_id", "text").mapInArrow(_encode(tokenizer, end_id), ENCODED)
+    encoded = docs.select("doc_id", "text").mapInArrow(_encode(tokenizer, end_id, kept_words), ENCODED)
     placed = with_base(written(encoded, "packing"), "part", "doc_tokens")
     placed = placed.withColumn("at", F.col("base") + F.col("place"))
     window = lambda x: F.floor(x / F.lit(length)).cast("long")

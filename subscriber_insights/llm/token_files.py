@@ -8,6 +8,7 @@ wants some documents decompresses only their frames.
 
 import struct
 import uuid
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 NO_ID = -(2**63)
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
-FILES = "part int, path string, documents long, tokens long"
+FILES = "part int, path string, documents long, tokens long, first_id long, last_id long"
 READ = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -99,40 +100,49 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             for doc_id, ids in zip(some.column(0).to_pylist(), encode([x or "" for x in some.column(1).to_pylist()])):
                 writer.add(doc_id, ids + end)
                 tokens += len(ids) // 4 + 1
-        encode.trim()
         if writer:
             writer.close()
-            row = {"part": part, "path": path, "documents": len(writer.doc_ids), "tokens": tokens}
-            yield pa.RecordBatch.from_pylist(
-                [row], pa.schema([("part", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64())])
-            )
+            known = [x for x in writer.doc_ids if x != NO_ID]
+            row = [part, path, len(writer.doc_ids), tokens, *((known[0], known[-1]) if known else (None, None))]
+            kinds = [pa.int32(), pa.string(), *[pa.int64()] * 4]
+            names = [x.split()[0] for x in FILES.split(", ")]
+            yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], names=names)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return written(ordered.mapInArrow(run, FILES), "token-files")
 
 
-def read_token_files(files: DataFrame) -> DataFrame:
-    """All documents of the listed files: doc_id, start (ids before it in all files), n_tokens, ids."""
+def read_token_files(files: DataFrame, wanted: Collection[int] | None = None) -> DataFrame:
+    """Documents of the listed files: doc_id, start (ids before it in all files), n_tokens, ids.
+
+    With `wanted`, only the files whose range of ids holds one of these doc_ids are opened, and
+    only the documents' own frames are read.
+    """
+    chosen = None if wanted is None else np.unique(np.array([*wanted], "i8"))
 
     def run(batches):
         for batch in batches:
             for file in batch.to_pylist():
+                if chosen is not None and (
+                    file["first_id"] is None or not ((chosen >= file["first_id"]) & (chosen <= file["last_id"])).any()
+                ):
+                    continue
                 system, place = file_system(file["path"])
                 with system.open_input_file(place) as source:
-                    reader, start = TokenFileReader(source), file["base"]
-                    for at in range(0, len(reader.doc_ids), 256):
-                        ids = [reader.document(k) for k in range(at, min(at + 256, len(reader.doc_ids)))]
-                        sizes = [len(x) // 4 for x in ids]
-                        starts = start + np.cumsum([0, *sizes])
-                        start = int(starts[-1])
-                        own = [None if x == NO_ID else int(x) for x in reader.doc_ids[at : at + 256]]
+                    reader = TokenFileReader(source)
+                    sizes = reader.entries["size"].astype("i8") // 4
+                    starts = file["base"] + np.cumsum(sizes) - sizes
+                    rows = np.arange(len(sizes)) if chosen is None else np.flatnonzero(np.isin(reader.doc_ids, chosen))
+                    for some in np.split(rows, range(256, len(rows), 256)):
+                        own = [None if x == NO_ID else int(x) for x in reader.doc_ids[some]]
+                        ids = [reader.document(k) for k in some]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(own, pa.int64()), pa.array(starts[:-1], pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
+                            [pa.array(own, pa.int64()), pa.array(starts[some]), pa.array(sizes[some]), pa.array(ids, pa.binary())],
                             names=["doc_id", "start", "n_tokens", "ids"],
                         )
 
-    placed = with_base(files, "part", "tokens").select("path", "base")
-    return placed.repartition("path").mapInArrow(run, READ)
+    placed = with_base(files, "part", "tokens").select("path", "base", "first_id", "last_id")
+    return placed.repartition(max(files.count(), 1)).mapInArrow(run, READ)
 
 
 def token_file_folder(docs: DataFrame) -> str:

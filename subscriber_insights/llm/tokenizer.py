@@ -4,8 +4,13 @@ import os
 from array import array
 from functools import lru_cache
 
+import numpy as np
+
 from .word_cache import WordCache
 
+#: Strings that are encoded in one call, which costs less than a call each.
+TOGETHER = 2_000
+
 
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> WordCache:
@@ -16,11 +21,25 @@ def text_encoder(path: str) -> WordCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    plain, marked = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    special = {x.content: i for i, x in marked.get_added_tokens_decoder().items() if x.special}
+    between = max(special, default=None)
 
-    def encode(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def one_by_one(texts: list[str]) -> list[bytes]:
+        found = plain.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def joined(texts: list[str]) -> list[bytes]:
+        """Encode all texts as one, with a special token between them, unless a text spells one out."""
+        whole = (between or "").join(texts)
+        if not between or any(whole.count(x) != (len(texts) - 1) * (x == between) for x in special):
+            return one_by_one(texts)
+        ids = np.array(marked.encode_batch_fast([whole], add_special_tokens=False)[0].ids, "<u4")
+        places, all_ids = np.flatnonzero(ids == special[between]) * 4, ids.tobytes()
+        return [all_ids[a:b] for a, b in zip([0, *(places + 4).tolist()], [*places.tolist(), len(all_ids)])]
+
+    def encode(texts: list[str]) -> list[bytes]:
+        return [x for k in range(0, len(texts), TOGETHER) for x in joined(texts[k : k + TOGETHER])]
+
     return WordCache(encode)

@@ -8,7 +8,9 @@ have been met before.
 
 import re
 from collections.abc import Callable, Iterable
+from functools import cache
 from itertools import islice
+from unicodedata import normalize
 
 CUT = re.compile(r" (?=\S)")
 #: White space other than the space and the line break.
@@ -18,6 +20,17 @@ MARKS = ",."
 MOST_WORDS = 400_000
 
 
+@cache
+def stands_alone(letter: str) -> bool:
+    """Whether a mark after this letter is a token of its own.
+
+    Tokenizers may compose and lower-case a text first. Some letters then end in a combining
+    mark, which is no letter and joins the mark after it.
+    """
+    plain = normalize("NFC", normalize("NFC", letter).lower())
+    return len(plain) == 1 and plain.isalpha()
+
+
 def pieces(text: str) -> list[str]:
     """Parts of `text`. A space stood before each but the first and those that begin with a line break."""
     marked = text.replace("\n", " \n")
@@ -39,9 +52,10 @@ class WordCache:
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def trim(self) -> None:
-        """Keep the words met first, which are mostly the common ones, while the worker does other work."""
-        self.words, self.older = dict(islice(self.words.items(), self.most // 4)), {}
+    def trim(self, kept: int) -> None:
+        """Keep `kept` words at most, those met first, which are mostly the common ones."""
+        if len(self.words) + len(self.older) > kept:
+            self.words, self.older = dict(islice((self.older or self.words).items(), kept)), {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
@@ -57,7 +71,7 @@ class WordCache:
         unknown = [k for k, x in enumerate(found) if x is None]
         new = {words[k]: self.older.get(words[k]) for k in unknown}
         missing = [x for x, ids in new.items() if ids is None]
-        stems = {x: x[:-1] for x in missing if x[-1:] in MARKS and x[-2:-1].isalpha()}
+        stems = {x: x[:-1] for x in missing if x[-1:] in MARKS and stands_alone(x[-2:-1])}
         asked = [x for x in {stems.get(x, x) for x in missing} if x not in self.words]
         found_ids = self.encode([*MARKS, *firsts, *(x if x[:1] == "\n" else f" {x}" for x in asked)])
         marks, heads = dict(zip(MARKS, found_ids)), found_ids[len(MARKS) :]

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -10,6 +11,8 @@ import pytest
 import xxhash
 
 from subscriber_insights.llm import byte_bpe, licenses, packing, quality, repeats, simhash, token_files
+from subscriber_insights.llm.table_queries import documents_without_repeats, stored_tokens
+from subscriber_insights.llm.tokenizer import text_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -87,10 +90,34 @@ def test_token_files_give_back_every_document(spark, docs, empty, scratch):
     for x in found:
         assert (x.start, x.ids) == (start, np.array([*ids[x.doc_id], 2], "<u4").tobytes())
         start += x.n_tokens
+    some = token_files.read_token_files(files, wanted=[7, 1, 99]).collect()
+    assert sorted(map(tuple, some)) == sorted(tuple(x) for x in found if x.doc_id in (1, 7))
     none = token_files.write_token_files(empty, scratch, tokenizer, end_id=2)
     assert token_files.read_token_files(none).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_letters_before_marks_get_the_ids_of_the_library(name):
+    """Some letters end in a combining mark once a tokenizer has normalised them."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer(name))
+    tokenizer.encode_special_tokens = True
+    letters = [x for x in map(chr, range(0x2000)) if x.isalpha()] + ["\ufb2a", "\U0001d400"]
+    texts = [f"a DAK{x}{mark} b" for x in letters for mark in ",."] + ["a <|endoftext|> b", "<|startoftext|>, <|endoftext|"]
+    found = text_encoder(packing.default_tokenizer(name))(texts)
+    wanted = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [x for x, ids, y in zip(texts, found, wanted) if ids != np.array(y.ids, "<u4").tobytes()] == []
+
+
+def test_stored_tokens_report_checksums_of_all_ids(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    ids = tokenizer_ids("word_bpe_49k.json")
+    for x in stored_tokens(spark, scratch).collect():
+        assert x.ids_crc32 == zlib.crc32(np.array([*ids[x.doc_id], 2], "<u4").tobytes())
+        assert x.n_tokens == len(ids[x.doc_id]) + 1
+
+
 def test_damaged_frame_is_noticed(tmp_path):
     system, place = token_files.file_system(str(tmp_path / "x.bin"))
     writer = token_files.TokenFileWriter(system.open_output_stream(place))
@@ -230,3 +257,24 @@ def test_licenses_match_a_plain_scan(docs, empty):
     assert found[11]["labels"] == "mit,mit-notice" and (found[11]["first_word"], found[11]["n_base"]) == (3, 1)
     assert found[12]["labels"] == "apache,apache-2.0"
     assert licenses.license_scan(empty).count() == 0
+
+
+def test_long_texts_of_phrases_are_counted_in_one_pass():
+    words = [b"mit", b"license"] * 200_000
+    start = time.process_time()
+    places = licenses.phrase_places(words)
+    assert [x for x, _ in places[:3]] == [0, 2, 4] and len(places) == 200_000
+    assert time.process_time() - start < 5
+
+
+def test_digest_of_what_is_left_after_repeats(spark, docs, scratch):
+    docs.dropDuplicates(["doc_id"]).write.parquet(f"{scratch}/documents.parquet")
+    found = rows(documents_without_repeats(spark, scratch))
+    seen = set()
+    for i in range(len(TEXTS)):
+        own = [tuple(words(i)[k : k + 13]) for k in range(len(words(i)) - 12)]
+        gone = {k + j for k, x in enumerate(own) if x in seen for j in range(13)}
+        left = [x for k, x in enumerate(words(i)) if k not in gone]
+        assert (found[i]["n_words"], found[i]["n_removed"]) == (len(words(i)), len(gone))
+        assert found[i]["kept_sha256"] == hashlib.sha256(" ".join(left).encode()).hexdigest()
+        seen.update(own)
