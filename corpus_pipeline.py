@@ -32,7 +32,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of sequences of 1024 tokens, with their ids."""
-    return packed_pieces(docs, default_tokenizer("byte_bpe_50k.json"))
+    return packed_pieces(docs, default_tokenizer("byte_bpe_50k.json"), kept_words=100_000)
 
 
 STAGES = [
