@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 from .shared import written
 
 SAMPLE = 20_000
-ROWS = 20_000
+ROWS = 50_000
 COLUMNS = 16
+#: Lists of a large table, and the fewest vectors a list is made for. Each list returns a
+#: query's best vectors, so more lists would return more rows for the same result.
+LISTS, LEAST = 20, 200
+#: Pairs measured at once, and the share of them below which they are measured one by one.
+PAIRS, FEW = 1_000_000, 0.02
 DOUBT = 2.1
 
 
@@ -54,46 +59,62 @@ class Model:
         return np.argsort(far, axis=1, kind="stable")[:, :count]
 
 
-def scan(query: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
-    """Places of the candidates that may be among the k nearest to `query`; `columns` is transposed.
+def scan(queries: np.ndarray, columns: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (place of a query, place of a candidate) that may be among the query's k nearest.
 
-    The first candidates are measured in full and give a bound. With d of D columns seen, a
-    candidate is dropped once its distance so far, scaled up to D columns, exceeds the bound
-    by more than chance allows.
+    `columns` holds the candidates, transposed. The first candidates are measured in full and
+    give each query a bound. With d of D columns seen, a pair is dropped once its distance
+    so far, scaled up to D columns, exceeds the bound by more than chance allows. All pairs
+    are measured together until few are left, and then only those.
     """
     size, count = columns.shape
     head = min(count, 4 * k)
-    full = ((columns[:, :head] - query[:, None]) ** 2).sum(0)
+    lengths, asked = columns**2, queries**2
+
+    def distances(part: slice, some: slice | np.ndarray = slice(None)) -> np.ndarray:
+        own = lengths[part, some].sum(0) - 2 * queries[:, part] @ columns[part, some]
+        return asked[:, part].sum(1)[:, None] + own
+
     if count <= head:
-        return np.arange(count)
-    bound = np.partition(full, k - 1)[k - 1]
-    alive, so_far = np.arange(count), np.zeros(count)
+        return tuple(x.ravel() for x in np.indices((len(queries), count)))
+    bound = np.partition(distances(slice(None), slice(head)), k - 1)[:, k - 1] + 1e-12 * asked.sum(1)
+    so_far, alive, who, near = np.zeros((len(queries), count)), None, None, None
     for d in range(0, size, COLUMNS):
         part = slice(d, min(d + COLUMNS, size))
-        so_far = so_far + ((columns[part, alive] - query[part, None]) ** 2).sum(0)
         seen = part.stop
         allowed = bound * seen / size * (1 + DOUBT / sqrt(seen)) ** 2 if seen < size else bound * (1 + 1e-9)
-        keep = so_far <= allowed
-        alive, so_far = alive[keep], so_far[keep]
-    return alive
+        if who is None:
+            so_far += distances(part)
+            alive = so_far <= allowed[:, None] if alive is None else alive & (so_far <= allowed[:, None])
+            if seen == size or np.count_nonzero(alive) < FEW * alive.size:
+                who, near = np.nonzero(alive)
+                so_far = so_far[alive]
+        else:
+            so_far = so_far + ((columns[part, near] - queries[who, part].T) ** 2).sum(0)
+            keep = so_far <= allowed[who]
+            who, near, so_far = who[keep], near[keep], so_far[keep]
+    return who, near
+
+
+def vector_length(vectors: DataFrame) -> int:
+    """The most common length of usable vectors, or 0."""
+    sizes = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return sizes.n if sizes else 0
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Vectors (vec_id, embedding) with finite components, not all zero, of the most common length."""
+    """Vectors (vec_id, embedding) with finite components that are not all zero."""
     x = F.col("embedding").cast("array<double>")
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
-    good = vectors.select("vec_id", x.alias("embedding")).where(
-        "vec_id is not null and embedding is not null"
-    ).where(F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0))
-    sizes = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("embedding") == (sizes.n if sizes else 0))
+    good = vectors.select("vec_id", x.alias("embedding")).where("vec_id is not null and embedding is not null")
+    return good.where(F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.8) -> DataFrame:
     """The k vectors with the largest inner product for each query: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding; a query is no candidate for itself. Vectors that
-    are null, zero, not finite or of an uncommon length take no part. Each query scans the
+    are null, zero, not finite or not of the candidates' most common length take no part. Each query scans the
     given share of the lists, and further ones until they hold more than k vectors. The
     lists are fitted on SAMPLE rows, spread by a hash of the id, and hold every vector. Long
     lists and their queries are split into tiles of at most ROWS by ROWS, so memory is
@@ -101,15 +122,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     count each, and an empty table gives no row.
     """
     spark = vectors.sparkSession
-    base = written(usable(vectors), "vectors")
-    asked = written(usable(queries), "queries")
+    size = vector_length(usable(vectors))
+    base, asked = (written(usable(x).where(F.size("embedding") == size), "vectors") for x in (vectors, queries))
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v))
     count, largest = base.agg(F.count("*"), F.max(length)).first()
     result = "query_id long, vec_id long, score double"
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = base.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
-    model = Model(np.array([x.embedding for x in sample]), largest, max(1, min(round(sqrt(count)), SAMPLE // 20)))
+    model = Model(np.array([x.embedding for x in sample]), largest, max(1, min(count // LEAST, LISTS)))
 
     def place(embeddings: pd.Series) -> pd.Series:
         return pd.Series(model.ranked(model.stored(np.stack(embeddings)), 1)[:, 0])
@@ -141,16 +162,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        left = left.sort_values("vec_id")
         ids, own = left.vec_id.to_numpy(), np.stack(left.embedding)
         columns, found = np.ascontiguousarray(model.stored(own).T), []
-        questions = np.stack(right.embedding)
-        for query_id, question, turned in zip(right.vec_id, questions, model.asked(questions)):
-            near = scan(turned, columns, k + 1)
-            near = near[ids[near] != query_id]
-            score = (own[near] * question).sum(1)
-            best = np.lexsort((ids[near], -score))[:k]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": score[best]}))
+        step = max(1, PAIRS // len(ids))
+        for at in range(0, len(right), step):
+            some = right.iloc[at : at + step]
+            asking, questions = some.vec_id.to_numpy(), np.stack(some.embedding)
+            who, near = scan(model.asked(questions), columns, k + 1)
+            other = asking[who] != ids[near]
+            who, near = who[other], near[other]
+            score = (own[near] * questions[who]).sum(1)
+            order = np.lexsort((ids[near], -score, who))
+            who, near, score = who[order], near[order], score[order]
+            best = np.arange(len(who)) - np.searchsorted(who, who) < k
+            found.append(pd.DataFrame({"query_id": asking[who[best]], "vec_id": ids[near[best]], "score": score[best]}))
         return pd.concat(found)
 
     keys = ["list", "rows", "columns"]
