@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..operators import dedup, envelope, insights, operations, overview as dashboard, segmentation, validation
+from ..operators import dedup, envelope, insights, operations, overview as dashboard, payment_risk, segmentation, validation
 from ..session import run_dir
 from ..sources import files, sinks, tables
 from ..sources.versions import PartedTables
@@ -158,6 +158,43 @@ def score_new_activity(
     return published
 
 
+def predict_failed_payments(
+    history: DataFrame, model_path: str, output: str, serving: Serving, cutoff="2026-09-15T10:00:00Z", as_of: datetime | None = None
+) -> DataFrame:
+    """Learn from payments up to `cutoff` which ones fail, test it on later ones, and rate every customer.
+
+    Returns the later payments with their risk. `output` must be a new folder: it receives
+    `payments/` (each payment's attributes and outcome, which every step reads), `risks/` (what is
+    returned) and `quality/` (the log loss of the risks beside that of the plain failure rate).
+    The model replaces the one at `model_path`, and the serving table `customer_payment_risk`
+    gets the risk of each customer's next payment. Later outcomes change no risk.
+    """
+    spark, instant = history.sparkSession, F.lit(envelope.cutoff_instant(cutoff))
+    unique = dedup.first_arrivals(history)
+    payment_risk.payment_outcomes(unique).write.parquet(f"{output}/payments")
+    payments = spark.read.parquet(f"{output}/payments")
+    learned = payments.where(F.col("event_time") <= instant)
+    known, failed = learned.agg(F.count("*"), F.count_if("failed")).first()
+    rate = (failed + 0.5) / (known + 1)
+
+    records = payment_risk.customer_records(learned)
+    model = payment_risk.fit_risk(payment_risk.with_record(learned, records, rate, own_fold=True), rate)
+    model.write().overwrite().save(model_path)
+
+    later = payment_risk.with_record(payments.where(F.col("event_time") > instant), records, rate)
+    risks = payment_risk.with_risk(later, model).select("event_id", "customer_id", "failed", "risk")
+    risks.write.parquet(f"{output}/risks")
+    risks = spark.read.parquet(f"{output}/risks")
+    payment_risk.log_loss(risks, failed / known if known else rate).write.parquet(f"{output}/quality")
+    quality = spark.read.parquet(f"{output}/quality").first()
+    log.warning("failed payments: log loss %s, of the plain rate %s", quality.log_loss, quality.log_loss_of_rate)
+
+    customers = payment_risk.with_record(payment_risk.current_attributes(unique), records, rate)
+    rated_at = F.lit(as_of or run_timestamp()).cast("timestamp").alias("rated_at")
+    serving.publish(payment_risk.with_risk(customers, model).select("customer_id", "risk", rated_at), "customer_payment_risk")
+    return risks
+
+
 def ingest(messages: DataFrame, published_path: str, quarantine_path: str) -> DataFrame:
     """Validate raw messages; publish accepted events keyed by customer, quarantine the rest.
 

@@ -391,6 +391,13 @@ def score_new_activity(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF,
     )
 
 
+def predict_failed_payments(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Payments after `cutoff` with the risk of failing that earlier payments teach."""
+    out = run_dir(spark, "predict_failed_payments")
+    serving = jobs.Serving(root=f"{out}/serving")
+    return jobs.predict_failed_payments(_archive(spark, folder), f"{out}/model", f"{out}/results", serving, cutoff)
+
+
 # --- raw messages ---------------------------------------------------------------------
 
 

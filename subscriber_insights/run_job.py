@@ -28,6 +28,7 @@ def parser() -> argparse.ArgumentParser:
         command("insights", "Event volume, payment failure rate and usage by service."),
         command("train", "Fit the customer segments, save the model and score every customer."),
         command("score", "Score customers from events after a cutoff with a saved model."),
+        command("risk", "Learn which payments fail, save the model and rate every customer; the output folder must be new."),
     ]
     for job in batch:
         job.add_argument("--history", required=True, help="event archive")
@@ -39,6 +40,7 @@ def parser() -> argparse.ArgumentParser:
         job.add_argument("--model", required=True, help="folder of the saved model")
     batch[1].add_argument("--segments", type=int, default=4)
     batch[2].add_argument("--cutoff", required=True, help="ISO-8601 instant; later events count")
+    batch[3].add_argument("--cutoff", required=True, help="ISO-8601 instant; later payments test the model")
 
     platform = command("platform", "Turn an activity feed into events, and derive state, insights and segments from them.")
     platform.add_argument("--activity", required=True, help="activity feed")
@@ -106,6 +108,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         jobs.batch_insights(spark, history, args.output, serving)
     elif args.job == "train":
         jobs.train_segmenter(spark, history, args.model, args.output, serving, k=args.segments)
+    elif args.job == "risk":
+        jobs.predict_failed_payments(history, args.model, args.output, serving, cutoff=args.cutoff)
     else:
         centres = segmentation.saved_model_centres(args.model)
         jobs.score_new_activity(spark, history, centres, args.output, serving, cutoff=args.cutoff)
