@@ -132,7 +132,7 @@ def coded(docs: DataFrame, ranks: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [some.column(0), pa.array([len(x) // 4 for x in texts], pa.int64()), *map(pa.array, digests)],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+            )
         bpe.encode.trim(100_000)
 
     return docs.select("doc_id", "text").mapInArrow(run, CODED)

@@ -130,7 +130,7 @@ def license_scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thresho
         return (
             len(words), len(places), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | matches.keys())), max(matches.values(), default=0.0),
-        )
+        )
 
     def run(batches):
         kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]

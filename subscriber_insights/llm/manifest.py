@@ -60,7 +60,7 @@ def _ranked(leaves: DataFrame, width: int) -> DataFrame:
     starts = runs.select(
         F.col("group").alias("own"), "task", (F.col("first") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("start"),
         F.when(last > 0, F.length(F.conv(last.cast("string"), 10, width))).otherwise(0).alias("height"),
-    )
+    )
     joined = placed.join(starts, F.col("group").eqNullSafe(F.col("own")) & (task == F.col("task")))
     return joined.select(*order, (F.col("row") - F.col("start")).alias("rank"), "height")
 
@@ -121,7 +121,7 @@ def descend(forest: Forest, starts: DataFrame | None = None, wanted: DataFrame |
                 "group", "height", "root", (F.col("rank") * width + digit).alias("rank"),
                 F.substring("children", digit * SIZE + 1, F.lit(SIZE)).alias("digest"),
                 F.array_append("path", _segment(digit)).alias("path"),
-            )
+            )
     if here is None:
         return result
     digit = F.expr(f"int(leaf.rank % {width})")
@@ -151,4 +151,4 @@ def manifest(leaves: DataFrame, width: int = 8) -> DataFrame:
     return descend(groups, starts).select(
         *kept, "digest", F.col("root").alias("group_root"), F.lit(root.root if root else None).cast("string").alias("root"),
         F.reverse("path").alias("proof"),
-    )
+    )

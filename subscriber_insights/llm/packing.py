@@ -34,7 +34,7 @@ def _encode(tokenizer: str, end_id: int, kept_words: int | None):
                 [some.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(places, pa.int64()),
                  pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
                 names=["doc_id", "part", "place", "doc_tokens", "ids"],
-            )
+            )
         if kept_words is not None:
             encode.trim(kept_words)
 
@@ -78,7 +78,7 @@ def packed_pieces(
     return cut.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
         "ids", (F.col("length") < F.col("doc_tokens")).alias("boundary"),
-    )
+    )
 
 
 def sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -87,7 +87,7 @@ def middle_filling_examples(spark: SparkSession, folder: str) -> DataFrame:
     return made.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
-    )
+    )
 
 
 def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,12 +102,12 @@ def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
     leaves = docs.select(
         F.col("lang").alias("group"), F.col("doc_id").alias("id"), digest(F.col("text")).alias("digest"),
         digest(F.when(altered, lower).otherwise(F.col("text"))).alias("found"),
-    )
+    )
     siblings = F.array_join(F.transform("proof", lambda x: F.concat(x["before"], x["after"])), "")
     proven = manifest(leaves).select(
         F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), F.col("group_root").alias("subroot"), "root",
         F.sha2(siblings, 256).alias("proof_sha256"), folded(F.col("found"), F.col("proof")).alias("folded_root"),
-    )
+    )
     return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
 
 

@@ -139,7 +139,7 @@ def read_token_files(files: DataFrame, wanted: Collection[int] | None = None) ->
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(own, pa.int64()), pa.array(starts[some]), pa.array(sizes[some]), pa.array(ids, pa.binary())],
                             names=["doc_id", "start", "n_tokens", "ids"],
-                        )
+                        )
 
     placed = with_base(files, "part", "tokens").select("path", "base", "first_id", "last_id")
     return placed.repartition(max(files.count(), 1)).mapInArrow(run, READ)

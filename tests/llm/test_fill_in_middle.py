@@ -15,7 +15,7 @@ from subscriber_insights.llm.table_queries import middle_filling_examples
 #: Made-up texts: nothing, one character, several scripts, marks, half a mark, long ones.
 TEXTS = [
     None, "", "x", "Grüße, 日本語 🎉 é", "a <P> b", "ends with <", "P><S", "<M", "a b\r\nc\n\n", "é" * 70_000 + "x" * 90_000,
-] + [f"text {k} of some words, più o meno" for k in range(60)]
+] + [f"text {k} of some words, più o meno" for k in range(60)]
 SCHEMA = "doc_id long, text string, n string, form string, output string"
 
 

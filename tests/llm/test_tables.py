@@ -44,7 +44,7 @@ def test_archives_round_trip_and_skip_unwanted_records(spark, scratch):
     assert kinds == {
         name(1): ("response", None), name(2): ("response", None), name(5): ("response", None), name(""): ("response", None),
         name(3): ("revisit", name(1)), name(4): ("revisit", name(2)),
-    }
+    }
     one = found.where(F.col("record_id") == name(5)).collect()
     assert [x.payload.decode() for x in one] == [long_page] and one[0].payload_bytes == len(long_page.encode())
     assert found.where("record_type in ('revisit')").count() == 2
