@@ -71,7 +71,7 @@ def unpaid_invoices(unique_events: DataFrame) -> DataFrame:
     money = unique_events.select(
         "event_id", "customer_id", "event_type", F.col("payload.invoice_id").alias("invoice_id"), "event_time",
         F.col("payload.status").alias("status"), cents(F.col("payload.amount")).alias("amount"),
-    ).where("amount is not null")
+    ).where("amount is not null")
     wide = F.col("amount").cast("decimal(38,2)")
     paid = money.where("event_type = 'payment' and status = 'paid'").groupBy("customer_id").agg(F.sum(wide).alias("paid"))
     invoices = money.where("event_type = 'invoice'").withColumn("day", F.to_date("event_time"))
@@ -84,4 +84,4 @@ def unpaid_invoices(unique_events: DataFrame) -> DataFrame:
     return owed.where(missing > 0).select(
         "event_id", "customer_id", "invoice_id", F.col("event_time").alias("invoiced_at"), "amount",
         F.least(F.col("amount"), missing).cast("decimal(18,2)").alias("open_amount"),
-    )
+    )

@@ -43,7 +43,7 @@ def payment_outcomes(unique_events: DataFrame) -> DataFrame:
     return unique_events.where((F.col("event_type") == "payment") & status.isNotNull()).select(
         "event_id", "customer_id", "event_time", is_failed_payment(F.col("event_type"), status).alias("failed"),
         *attributes(F.col("customer"), F.col("payload.amount")),
-    )
+    )
 
 
 def current_attributes(unique_events: DataFrame) -> DataFrame:

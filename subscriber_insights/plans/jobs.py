@@ -303,7 +303,7 @@ def serving_status(spark: SparkSession, serving: Serving) -> DataFrame:
             row = found.agg(F.count("*").alias("stored_rows"), newest.cast("timestamp").alias("newest")).select(
                 F.lit(name).alias("table_name"), F.lit(True).alias("available"), "stored_rows", "newest",
                 F.lit(None).cast("string").alias("notice"),
-            )
+            )
         status = row if status is None else status.unionByName(row)
     return status
 

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from subscriber_insights import schema as S
 from subscriber_insights.operators import segmentation, validation
 from subscriber_insights.plans import jobs
+from subscriber_insights.plans.erasure import erase_customers
 from subscriber_insights.plans.platform import run_platform
 from subscriber_insights.session import accept_repeated_json_keys, use_utc
 from subscriber_insights.sources import tables
 from subscriber_insights.sources.archive import DailyArchive
+from subscriber_insights.sources.versions import PartedTables
 from subscriber_insights.streaming import jobs as streams
 from subscriber_insights.streaming.sources import table_stream, topic_messages
 
@@ -56,6 +58,14 @@ def parser() -> argparse.ArgumentParser:
     compact.add_argument("--archive", required=True, help="daily event archive")
     compact.add_argument("--target-mb", type=int, default=256, help="size of the new files")
 
+    erase = commands.add_parser("erase", help="Remove customers from the archive, the stored tables and the serving tables.")
+    erase.add_argument("--archive", required=True, help="daily event archive")
+    erase.add_argument("--tables", required=True, help="folder of the stored tables")
+    erase.add_argument("--customers", required=True, type=int, nargs="+", help="customer ids")
+    target = erase.add_mutually_exclusive_group(required=True)
+    target.add_argument("--jdbc-url", help="database with the serving tables")
+    target.add_argument("--serving", help="folder with the serving tables, instead of a database")
+
     streams = [
         command("operations", "Keep customer summaries and alerts current from a message topic."),
         command("ingest", "Validate, publish, archive and quarantine raw messages as they arrive."),
@@ -96,6 +106,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job == "compact":
         DailyArchive(spark, args.archive).compact(args.target_mb * 1024 * 1024).show(1000, truncate=False)
         return
+    if args.job == "erase":
+        serving = jobs.Serving(jdbc_url=args.jdbc_url, root=args.serving)
+        archive, store = DailyArchive(spark, args.archive), PartedTables(spark, args.tables)
+        erase_customers(archive, store, serving, args.customers).show(truncate=False)
+        return
     if args.job == "platform":
         centres = segmentation.load_centres(tables.read_centroids(spark, args.centres))
         activity, master = tables.read_activity(spark, args.activity), tables.read_customer_master(spark, args.customers)

@@ -3,14 +3,14 @@
 Continuous archiving leaves many small files in each day. Compaction rewrites such days
 under `_compact/`, which plain readers of the archive pass over. The newest version there
 names, for each rewritten day, its new folder and the old files that this one replaces, so a
-day switches from old to new at once. Events that arrive later still go to the day's old
+day switches from old to new at once. A day whose events were all removed has no new folder. Events that arrive later still go to the day's old
 folder, and count beside the new one.
 """
 
 import uuid
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -50,7 +50,7 @@ class DailyArchive:
         replaced = [(day, name) for day, x in days.items() for name in x["replaced"]]
         kept = listed.join(self.spark.createDataFrame(replaced, "day string, name string"), ["day", "name"], "left_anti")
         new = _listed(self.spark, f"{self.path}/_compact/days").withColumn("compact", F.lit(True))
-        runs = self.spark.createDataFrame([(day, x["run"]) for day, x in days.items()], "day string, run string")
+        runs = self.spark.createDataFrame([(day, x["run"]) for day, x in days.items() if x["run"]], "day string, run string")
         new = new.withColumn("run", F.regexp_extract("path", "/run=([^/]+)/", 1)).join(runs, ["day", "run"], "left_semi")
         return kept.select(*listed.columns).unionByName(new.select(*listed.columns))
 
@@ -62,8 +62,10 @@ class DailyArchive:
             return plain
         day = F.concat_ws("-", "year", "month", "day")
         base = f"{self.path}/_compact/days"
-        new = self._read(base, *(f"{base}/run={x['run']}/{self._folder(d)}" for d, x in days.items()))
-        found = plain.where(~day.isin(*days)).unionByName(new)
+        found = plain.where(~day.isin(*days))
+        rewritten = [f"{base}/run={x['run']}/{self._folder(d)}" for d, x in days.items() if x["run"]]
+        if rewritten:
+            found = found.unionByName(self._read(base, *rewritten))
         late = [x.path for x in self.files().where(~F.col("compact") & F.col("day").isin(*days)).collect()]
         return found.unionByName(self._read(self.path, *late)) if late else found
 
@@ -86,14 +88,39 @@ class DailyArchive:
         already begun; they may be removed once the report's days are no longer read from
         them. Returns the files of each rewritten day before and after.
         """
-        version, days = self.versions.latest()
-        live = self.files().groupBy("day").agg(
-            F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.bool_or(~F.col("compact")).alias("loose"),
-            F.collect_list(F.when(~F.col("compact"), F.col("name"))).alias("names"),
-        )
+        live = self._live_days()
         chosen = live.where(F.col("loose") & (F.col("files") > F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes)))).collect()
         if not chosen:
             return self.spark.createDataFrame([], REPORT)
+        target = self._rewrite(chosen, self.events(), target_bytes)
+        before = self.spark.createDataFrame([(x.day, x.files) for x in chosen], "day string, files_before bigint")
+        after = _listed(self.spark, target).groupBy("day").agg(F.count("*").alias("files_after"))
+        return before.join(after, "day").select(F.to_date("day").alias("event_day"), "files_before", "files_after")
+
+    def remove(self, unwanted: Column, target_bytes: int = TARGET_BYTES) -> int:
+        """Remove the events for which `unwanted` is true, and return how many there were.
+
+        Only days that hold such an event are rewritten, and all of them switch together. The
+        files they had stay in storage, passed over by readers, until its retention rule takes them.
+        """
+        unwanted = F.coalesce(unwanted, F.lit(False))
+        day = F.concat_ws("-", "year", "month", "day").alias("day")
+        found = {x["day"]: x["count"] for x in self.events().where(unwanted).groupBy(day).count().collect()}
+        if found:
+            chosen = self._live_days().where(F.col("day").isin(*found)).collect()
+            self._rewrite(chosen, self.events().where(~unwanted), target_bytes)
+        return sum(found.values())
+
+    def _live_days(self) -> DataFrame:
+        """Per day: its current files and bytes, whether it has loose files, and their names."""
+        return self.files().groupBy("day").agg(
+            F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.bool_or(~F.col("compact")).alias("loose"),
+            F.collect_list(F.when(~F.col("compact"), F.col("name"))).alias("names"),
+        )
+
+    def _rewrite(self, chosen: list[Row], events: DataFrame, target_bytes: int) -> str:
+        """Let the chosen days consist of their rows in `events`, written to the folder that is returned."""
+        version, days = self.versions.latest()
         run, slots, plan = uuid.uuid4().hex[:12], 0, []
         for x in chosen:
             count = max(1, ceil(x.bytes / target_bytes))
@@ -101,14 +128,16 @@ class DailyArchive:
             slots += count
         table = self.spark.createDataFrame(plan, "year string, month string, day string, first int, count int")
         slot = F.col("first") + F.pmod(F.xxhash64("event_id", "seq"), F.col("count")).cast("int")
-        rows = self.events().join(table, ["year", "month", "day"]).withColumn("slot", slot)
+        rows = events.join(table, ["year", "month", "day"]).withColumn("slot", slot)
         target = f"{self.path}/_compact/days/run={run}"
         (
             rows.repartitionById(slots, F.col("slot")).sortWithinPartitions("year", "month", "day", "seq")
             .select(*S.ARCHIVE.fieldNames()).write.partitionBy("year", "month", "day").parquet(target)
-        )
-        replaced = {x.day: sorted({*days.get(x.day, {}).get("replaced", []), *x.names}) for x in chosen}
-        self.versions.commit(days | {day: {"run": run, "replaced": names} for day, names in replaced.items()}, after=version)
-        before = self.spark.createDataFrame([(x.day, x.files) for x in chosen], "day string, files_before bigint")
-        after = _listed(self.spark, target).groupBy("day").agg(F.count("*").alias("files_after"))
-        return before.join(after, "day").select(F.to_date("day").alias("event_day"), "files_before", "files_after")
+        )
+        written = {x.day for x in _listed(self.spark, target).select("day").distinct().collect()}
+        new = {
+            x.day: {"run": run if x.day in written else None, "replaced": sorted({*days.get(x.day, {}).get("replaced", []), *x.names})}
+            for x in chosen
+        }
+        self.versions.commit(days | new, after=version)
+        return target

@@ -6,9 +6,11 @@ after a crash, and a small change needs no rewrite of what is stored.
 """
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import files
 
@@ -74,3 +76,26 @@ class PartedTables(Versions):
             merged = self.write_part(name, self.spark.read.schema(schema).parquet(*same), size)
             parts = [x for x in parts if x not in same] + [merged]
         return parts
+
+    def remove(self, unwanted: dict[str, tuple]) -> dict[str, int]:
+        """Remove rows from several tables in one version, and return how many went from each.
+
+        `unwanted` maps a table's name to its schema and the condition of the rows to remove.
+        Only parts that hold such a row are written anew. The old ones stay in storage, passed
+        over by readers, until its retention rule takes them.
+        """
+        version, tables = self.latest()
+        removed, changed = {}, {}
+        for name, (schema, condition) in unwanted.items():
+            goes, removed[name], parts = F.coalesce(condition, F.lit(False)), 0, []
+            for part in tables.get(name, []):
+                rows = self.spark.read.schema(schema).parquet(part)
+                if count := rows.where(goes).count():
+                    size = re.search(rf"/{name}/size-(\d+)-[^/]+$", part)
+                    part = self.write_part(name, rows.where(~goes), int(size[1]) if size else 0)
+                    removed[name] += count
+                parts.append(part)
+            changed[name] = parts
+        if any(removed.values()):
+            self.commit(tables | changed, after=version)
+        return removed

@@ -54,7 +54,7 @@ def event(seq: int, day: int, status: str | None, customer=None, amount: float |
 @pytest.mark.parametrize("known", [[], ["paid"] * 6, ["failed"] * 6, ["paid", "failed", None]])
 def test_every_history_gives_risks(spark, scratch, known):
     later = [event(100, 20, "paid"), event(101, 20, "failed", ("new", None, "card", -3), float("nan")),
-             event(102, 20, "paid", amount=float("inf")), event(103, 20, "paid", amount=None), event(104, 20, None)]
+             event(102, 20, "paid", amount=float("inf")), event(103, 20, "paid", amount=None), event(104, 20, None)]
     rows = [event(i, 1, status, ("Month", "DSL", "bank", 5)) for i, status in enumerate(known)] + later
     text = S.EVENT.simpleString().replace("event_time:timestamp", "event_time:string")
     events = spark.createDataFrame(rows, text).withColumn("event_time", F.col("event_time").cast("timestamp"))

@@ -19,7 +19,7 @@ def run(spark, sf001, tmp_path_factory):
     run_job.run(spark, run_job.parser().parse_args([
         "platform", "--activity", path("activity_feed"), "--customers", path("customer_master"),
         "--centres", path("segment_centroids"), "--output", f"{out}/run", "--serving", f"{out}/serving",
-    ]))
+    ]))
     return out
 
 
@@ -65,7 +65,7 @@ def test_repeated_activity_and_invalid_customers(spark, scratch):
     row = lambda key, customer, kind, time, status=None: (key, customer, kind, time, None, None, None, 12.0, status, None, None, None)
     rows = [row(5, 7, "payment", "2026-07-01 10:00:00", "failed")] * 3 + [
         row(4, 7, "payment", "2026-07-01 10:00:00", "paid"), row(6, 0, "usage", "2026-07-02 00:00:00"),
-    ]
+    ]
     names = ", ".join(f"{x.name} {'string' if x.name == 'occurred_at' else x.dataType.simpleString()}" for x in S.ACTIVITY)
     activity = spark.createDataFrame(rows, names).withColumn("occurred_at", F.col("occurred_at").cast("timestamp"))
     master = spark.createDataFrame([(k, 3, 9.0, "Month", "DSL", "card", " ") for k in (0, 7, 8)], S.CUSTOMER_MASTER)

@@ -98,10 +98,10 @@ def test_payments_cover_the_oldest_invoices_first(spark):
         ("a", "invoice", "2026-07-02", 10.005, None), ("b", "invoice", "2026-07-01", 5.0, None), ("c", "invoice", "2026-07-02", 3.0, None),
         ("d", "invoice", "2026-06-01", 0.001, None), ("e", "invoice", "2026-06-01", None, None), ("f", "invoice", "2026-06-01", float("inf"), None),
         ("p", "payment", "2026-08-01", 7.0, "paid"), ("q", "payment", "2026-08-01", 50.0, "failed"), ("r", "payment", "2026-08-01", -4.0, "paid"),
-    ]
+    ]
     events = spark.createDataFrame(rows, "event_id string, event_type string, day string, amount double, status string").selectExpr(
         "event_id", "1L customer_id", "event_type", "cast(day as timestamp) event_time",
         "named_struct('invoice_id', 'i', 'amount', amount, 'status', status) payload",
-    )
+    )
     found = {x.event_id: (str(x.amount), str(x.open_amount)) for x in billing.unpaid_invoices(events).collect()}
     assert found == {"a": ("10.01", "8.01"), "c": ("3.00", "3.00")}
