@@ -140,3 +140,10 @@ def upsert_operations(saved: DataFrame, new_rows: DataFrame) -> DataFrame:
     new_rows = new_rows.select(*S.OPERATIONS_COLUMNS)
     kept = saved.select(*S.OPERATIONS_COLUMNS).join(new_rows.select("customer_id"), "customer_id", "left_anti")
     return new_rows.unionByName(kept)
+
+
+def with_alert_counts(summaries: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each customer with a summary or an alert: the summary, and how many alerts there are and are open."""
+    counts = alerts.groupBy("customer_id").agg(F.count("*").alias("alerts"), F.count_if(~F.col("resolved")).alias("open_alerts"))
+    joined = summaries.select(*S.OPERATIONS_COLUMNS).join(counts, "customer_id", "full_outer")
+    return joined.fillna(0, ["alerts", "open_alerts"])

@@ -240,6 +240,19 @@ def merge_operations(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.apply_new_events(_archive(spark, folder), store)
 
 
+def publish_operations(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive applied to the saved summaries, alerts and ids: per customer, the summary and its alerts.
+
+    The tables lie in a file store here; `sources.serving_database` keeps them in a database.
+    """
+    use_utc(spark)
+    saved = {"operations": "operations_state", "alerts": "alert_state", "ledger": "processed_ledger"}
+    paths = {name: tables.table_path(folder, table) for name, table in saved.items()}
+    store = jobs.state_store(spark, run_dir(spark, "publish_operations"), **paths)
+    summaries = jobs.apply_new_events(_archive(spark, folder), store)
+    return operations.with_alert_counts(summaries, store.read("alerts", S.ALERT))
+
+
 def run_platform(spark: SparkSession, folder: str) -> DataFrame:
     """The whole platform over the activity feed, from an empty start: per customer, summary and segment."""
     out = run_dir(spark, "run_platform")

@@ -12,6 +12,7 @@ from subscriber_insights.plans.platform import run_platform
 from subscriber_insights.session import accept_repeated_json_keys, use_utc
 from subscriber_insights.sources import tables
 from subscriber_insights.sources.archive import DailyArchive
+from subscriber_insights.sources.serving_database import ServingDatabase
 from subscriber_insights.sources.versions import PartedTables
 from subscriber_insights.streaming import jobs as streams
 from subscriber_insights.streaming.sources import table_stream, topic_messages
@@ -78,9 +79,20 @@ def parser() -> argparse.ArgumentParser:
         job.add_argument("--interval", default="1 minute", help="time between triggers")
         job.add_argument("--max-messages", type=int, default=1_000_000, help="messages per trigger at most")
         job.add_argument("--once", action="store_true", help="read what is there and stop")
+    streams[0].add_argument("--jdbc-url", help="keep the tables in this database instead of the output folder")
+    streams[0].add_argument("--jdbc-driver", help="driver class of the database")
     return main
 
 
+def options(arguments: list[str] | None = None) -> argparse.Namespace:
+    """The parsed command line; a database for operations needs its driver."""
+    main = parser()
+    args = main.parse_args(arguments)
+    if args.job == "operations" and args.jdbc_url and not args.jdbc_driver:
+        main.error("--jdbc-url needs --jdbc-driver")
+    return args
+
+
 def messages_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.messages:
         return table_stream(spark, args.messages, S.MESSAGE)
@@ -97,7 +109,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             if not args.once:
                 spark.streams.awaitAnyTermination()
             return
-        job, events = streams.Operations(args.output), validation.ingest_events(messages).drop("key")
+        events = validation.ingest_events(messages).drop("key")
+        if args.jdbc_url:
+            database = ServingDatabase(spark, args.jdbc_url, {"driver": args.jdbc_driver})
+            streams.operations_to_database(events, database, f"{args.output}/checkpoint", args.once, args.interval).awaitTermination()
+            return
+        job = streams.Operations(args.output)
         if args.once:
             job.run(events)
         else:
@@ -131,4 +148,4 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 if __name__ == "__main__":
-    run(SparkSession.builder.getOrCreate(), parser().parse_args())
+    run(SparkSession.builder.getOrCreate(), options())

@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schema as S
 from ..functions.columns import day_parts
 from ..operators import insights, validation
-from ..plans.jobs import Serving, ingest
+from ..plans.jobs import Serving, ingest, run_timestamp
 from ..session import keep_state_on_disk
 from ..sources import files, sinks
+from ..sources.serving_database import ServingDatabase
 from .apply_once import ApplyOnce
 from .staged import StagedFirstArrivals
 from .alert_stream import AlertStream
@@ -189,6 +190,22 @@ def append_raw_events(
     return _trigger(writer, available_now, interval).start()
 
 
+def operations_to_database(
+    events: DataFrame, database: ServingDatabase, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Keep summaries, alerts and processed ids current in the serving database.
+
+    A micro-batch that is repeated after a stop finds its event ids there and changes nothing.
+    """
+    database.create_tables()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        database.apply(batch, run_timestamp())
+
+    writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def decode_stream(
     messages: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
