@@ -121,6 +121,7 @@ class Operations:
     def keep_running(self, events: DataFrame, interval: str, compact_after: float = 3600, rounds: int | None = None) -> None:
         """Run until stopped (or for some rounds); every `compact_after` seconds, read to the end and compact."""
         while rounds is None or rounds > 0:
+            events.sparkSession.streams.resetTerminated()  # else queries that ended earlier end the wait at once
             queries = self.run(events, available_now=False, interval=interval)
             events.sparkSession.streams.awaitAnyTermination(compact_after)
             for query in queries:
