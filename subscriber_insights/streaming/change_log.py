@@ -77,6 +77,8 @@ class ChangeLog:
         if not later:
             return
         size = sum(x for _, x in files.data_files(spark, self.path))
+        if merged < 0 and start is not None:
+            size += files.input_bytes(start)
         rows = self.rows(spark, start).repartition(max(1, ceil(size / target_bytes)))
         self._write(rows, self._folder(later[-1], MERGED))
         self.forget(spark, [self._folder(x) for x in later] + [self._folder(merged, MERGED)])
