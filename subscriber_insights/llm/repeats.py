@@ -11,11 +11,12 @@ that a third of all documents repeat arrives once per task.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from .shared import slices, written
 
 SHARD_BYTES = 12_000_000
 BATCH_ROWS = 2_000
+BATCH_BYTES = 2_000_000
 WORDS_WITH_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 OWNERS = np.dtype([("doc_id", "i8"), ("text_hash", "i8"), ("begin", "u4")])
 MAIL = "shard long, owners binary, keys binary, places binary"
@@ -125,6 +127,15 @@ def _split(values: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, list[bytes]
 FLAG = np.uint32(1 << 31)
 
 
+def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of BATCH_BYTES of text and at most one text beyond that, as their windows take many times the space."""
+    for batch in slices(batches, BATCH_ROWS):
+        sizes = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(zero_copy_only=False)
+        starts = _runs(np.cumsum(sizes, dtype="i8") // BATCH_BYTES)
+        for a, b in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(a, b - a)
+
+
 def _send(step, shards: int):
     """Hash the windows of each batch of documents, settle them among these, and address the rest."""
 
@@ -134,7 +145,7 @@ def _send(step, shards: int):
 
     def run(batches):
         sent = 0
-        for batch in slices(batches, BATCH_ROWS):
+        for batch in _bounded(batches):
             begin, owners, all_keys, all_places, anchors = 0, [], [], [], []
             hits = batch.column(3).to_pylist() if batch.num_columns > 3 else [b""] * batch.num_rows
             for doc_id, text_hash, text, hit in zip(*(batch.column(k).to_pylist() for k in range(3)), hits):
@@ -149,7 +160,9 @@ def _send(step, shards: int):
                 continue
             owners = np.array(owners, OWNERS)
             keys, places, anchor = (np.concatenate(x) for x in (all_keys, all_places, anchors))
-            doc = np.repeat(owners["doc_id"], [len(x) for x in all_keys])
+            rank = np.unique(owners["doc_id"], return_inverse=True)[1].astype("u4")
+            doc = np.repeat(rank, [len(x) for x in all_keys])
+            del all_keys, all_places, anchors
             order = np.argsort(keys, kind="stable")
             keys, places, anchor, doc = keys[order], places[order], anchor[order], doc[order]
             starts = _runs(keys)

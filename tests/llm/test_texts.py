@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -267,6 +268,17 @@ def test_long_texts_of_phrases_are_counted_in_one_pass():
     assert time.process_time() - start < 5
 
 
+def test_repeat_search_holds_few_long_texts_at_once():
+    texts = ["word " * n for n in (100_000, 1, 150_000, 150_000, 900_000, 1, 1)] + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(9)], "text_hash": [*range(9)], "text": texts})
+    parts = [x.column(2).to_pylist() for x in repeats._bounded([batch])]
+    assert sum(parts, []) == texts
+    assert len(parts) > 2
+    for part in parts:
+        sizes = [len(x or "") for x in part]
+        assert sum(sizes) - max(sizes) <= repeats.BATCH_BYTES
+
+
 def test_digest_of_what_is_left_after_repeats(spark, docs, scratch):
     docs.dropDuplicates(["doc_id"]).write.parquet(f"{scratch}/documents.parquet")
     found = rows(documents_without_repeats(spark, scratch))
