@@ -10,7 +10,7 @@ from subscriber_insights.functions.columns import day_parts, format_instant
 from subscriber_insights.operators import envelope
 from subscriber_insights.plans.history_import import import_history
 from subscriber_insights.sources import tables
-from subscriber_insights.sources.archive import DailyArchive
+from subscriber_insights.sources.archive import DailyArchive, with_slots
 from subscriber_insights.sources.versions import Versions
 
 
@@ -106,3 +106,11 @@ def test_import_of_an_archive_without_arrival_order(spark, days, scratch):
     assert len({x.seq for x in distinct}) == len(distinct) == days.select(*S.EVENT_COLUMNS[1:]).distinct().count()
     order = [(x.event_time, x.event_id) for x in distinct]
     assert order == sorted(order)
+
+
+def test_events_get_their_new_file_without_gathering_whole_days(spark, days):
+    rows = days.select("*", *day_parts(F.col("event_time")))
+    plan = [(*x, 2 * k, 2) for k, x in enumerate(rows.select("year", "month", "day").distinct().collect())]
+    placed = with_slots(rows, plan)
+    assert "Exchange hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+    assert placed.count() == rows.count() and placed.select("slot").distinct().count() == 2 * len(plan)
