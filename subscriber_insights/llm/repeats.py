@@ -55,6 +55,14 @@ def _runs(sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]][: len(sorted_keys)])
 
 
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Places of the keys that occur more than once, in the order of their keys; most windows occur once."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    equal = np.r_[False, ordered[1:] == ordered[:-1], False]
+    return order[equal[1:] | equal[:-1]] if len(keys) else order
+
+
 def _spread(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return np.repeat(values, np.diff(np.r_[starts, size]))
 
@@ -187,26 +195,31 @@ def _meet(step, buckets: int):
     """Compare all letters of one shard, and sort what was found by document into buckets."""
 
     def shard(table: pa.Table) -> pa.Table:
-        owners, keys, places, docs, sender, hits = [], [], [], [], [], [np.empty(0, HIT)]
+        letters, hits = [], [np.empty(0, HIT)]
         for batch in table.to_batches():
-            for x in batch.to_pylist():
-                own, place = np.frombuffer(x["owners"], OWNERS), np.frombuffer(x["places"], "u4")
-                if x["shard"] < 0:
-                    hits.append(_named(own, place))
-                    continue
-                at = np.searchsorted(own["begin"], place & ~FLAG, "right") - 1
-                sender.append(np.full(len(place), len(owners), "u4"))
-                owners.append(own)
-                keys.append(np.frombuffer(x["keys"], step.key))
-                places.append(place)
-                docs.append(own["doc_id"][at])
-        if keys:
-            keys, places, docs, sender = (np.concatenate(x) for x in (keys, places, docs, sender))
-            order = np.argsort(keys, kind="stable")
-            found = order[step.found(docs[order], (places & FLAG > 0)[order], _runs(keys[order]))]
-            found = found[np.argsort(sender[found], kind="stable")]
-            ends = np.searchsorted(sender[found], np.arange(len(owners) + 1))
-            hits += [_named(own, places[found[ends[k] : ends[k + 1]]] & ~FLAG) for k, own in enumerate(owners)]
+            for k, number in enumerate(batch.column("shard").to_pylist()):
+                own, keys, places = (
+                    np.frombuffer(batch.column(name)[k].as_buffer(), kind)
+                    for name, kind in (("owners", OWNERS), ("keys", step.key), ("places", "u4"))
+                )
+                if number < 0:
+                    hits.append(_named(own, places))
+                else:
+                    letters.append((own, keys, places))
+        if letters:
+            ranks = np.unique(np.concatenate([own["doc_id"] for own, _, _ in letters]), return_inverse=True)[1].astype("u4")
+            ends = np.cumsum([0, *(len(places) for _, _, places in letters)])
+            keys, doc, anchor = np.empty(ends[-1], step.key), np.empty(ends[-1], "u4"), np.empty(ends[-1], "?")
+            first = 0
+            for (own, some, places), a, b in zip(letters, ends, ends[1:]):
+                keys[a:b], anchor[a:b] = some, places & FLAG > 0
+                doc[a:b] = ranks[first + np.searchsorted(own["begin"], places & ~FLAG, "right") - 1]
+                first += len(own)
+            order = _repeated(keys)
+            found = np.sort(order[step.found(doc[order], anchor[order], _runs(keys[order]))]) if len(order) else order
+            cuts = np.searchsorted(found, ends)
+            for (own, _, places), begin, a, b in zip(letters, ends, cuts, cuts[1:]):
+                hits.append(_named(own, places[found[a:b] - begin] & ~FLAG))
         found = np.concatenate(hits)
         mixed = found["doc_id"].view("u8") * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
         schema = [("bucket", pa.int64()), ("hits", pa.binary())]

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -290,3 +291,22 @@ def test_digest_of_what_is_left_after_repeats(spark, docs, scratch):
         assert (found[i]["n_words"], found[i]["n_removed"]) == (len(words(i)), len(gone))
         assert found[i]["kept_sha256"] == hashlib.sha256(" ".join(left).encode()).hexdigest()
         seen.update(own)
+
+
+def test_a_shard_of_windows_takes_a_small_multiple_of_its_size():
+    random, owners = np.random.default_rng(1), np.zeros(1, repeats.OWNERS)
+    letters = []
+    for doc_id in range(20):
+        owners["doc_id"] = doc_id
+        keys = random.integers(0, 2**32, 50_000, "u4")
+        keys[0] = 7
+        letters.append({"shard": 1, "owners": owners.tobytes(), "keys": keys.tobytes(), "places": (np.arange(50_000, dtype="u4") | repeats.FLAG).tobytes()})
+    kinds = pa.schema([("shard", pa.int64()), *((x, pa.binary()) for x in ("owners", "keys", "places"))])
+    table = pa.Table.from_pylist(letters, kinds)
+    tracemalloc.start()
+    found = repeats._meet(repeats.Anchors(13), 1)(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    hits = np.frombuffer(found["hits"][0].as_py(), repeats.HIT)
+    assert {x["doc_id"] for x in hits if x["place"] == 0} == set(range(20))
+    assert peak < 5 * table.nbytes
