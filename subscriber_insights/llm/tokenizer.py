@@ -1,15 +1,19 @@
 """Whole texts to token ids with a tokenizer file of the `tokenizers` library."""
 
 import os
+import re
 from array import array
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 
 from .word_cache import WordCache
 
-#: Strings that are encoded in one call, which costs less than a call each.
-TOGETHER = 2_000
+#: A word with the space or line break before it. Tokenizers never join text across these places.
+WORD = re.compile(r"[ \n]\S+")
+#: Words that are encoded in one call, which costs less than a call each; fewer than FEW are not worth joining.
+TOGETHER, FEW = 20_000, 50
 
 
 @lru_cache(maxsize=2)
@@ -21,25 +25,44 @@ def text_encoder(path: str) -> WordCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    plain, marked = Tokenizer.from_file(path), Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    special = {x.content: i for i, x in marked.get_added_tokens_decoder().items() if x.special}
-    between = max(special, default=None)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values(), default=0) + 1, "i8")
+    for token, i in vocabulary.items():
+        sizes[i] = len(token.removesuffix(suffix))
 
     def one_by_one(texts: list[str]) -> list[bytes]:
-        found = plain.encode_batch_fast(texts, add_special_tokens=False)
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def joined(texts: list[str]) -> list[bytes]:
-        """Encode all texts as one, with a special token between them, unless a text spells one out."""
-        whole = (between or "").join(texts)
-        if not between or any(whole.count(x) != (len(texts) - 1) * (x == between) for x in special):
-            return one_by_one(texts)
-        ids = np.array(marked.encode_batch_fast([whole], add_special_tokens=False)[0].ids, "<u4")
-        places, all_ids = np.flatnonzero(ids == special[between]) * 4, ids.tobytes()
-        return [all_ids[a:b] for a, b in zip([0, *(places + 4).tolist()], [*places.tolist(), len(all_ids)])]
+    def joined(words: list[str]) -> list[bytes]:
+        """Encode words as one text, and cut its ids where the bytes they stand for end with a word.
+
+        Where the bytes do not add up, as a tokenizer may drop or replace some, smaller groups are tried.
+        """
+        if len(words) < FEW:
+            return one_by_one(words)
+        ids = np.array(tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        plain = " ".join([x[1:] for x in words])
+        parts = (tokenizer.normalizer.normalize_str(plain) if tokenizer.normalizer else plain).encode().split(b" ")
+        ends, reached = np.cumsum([*map(len, parts)]), np.cumsum(sizes[ids])
+        if len(parts) == len(words) and len(ids):
+            if reached[-1] != ends[-1]:  # tokens include the space before a word
+                ends += np.arange(1, len(ends) + 1)
+            last = np.searchsorted(reached, ends)
+            if reached[-1] == ends[-1] and (reached[last] == ends).all():
+                cuts, all_ids = ((last + 1) * 4).tolist(), ids.tobytes()
+                return [all_ids[a:b] for a, b in zip([0, *cuts], cuts)]
+        half = len(words) // 2
+        return joined(words[:half]) + joined(words[half:])
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [x for k in range(0, len(texts), TOGETHER) for x in joined(texts[k : k + TOGETHER])]
+        is_word = [WORD.fullmatch(x) is not None for x in texts]
+        words = [*compress(texts, is_word)]
+        found = iter([x for k in range(0, len(words), TOGETHER) for x in joined(words[k : k + TOGETHER])])
+        others = iter(one_by_one([x for x, word in zip(texts, is_word) if not word]))
+        return [next(found if word else others) for word in is_word]
 
     return WordCache(encode)

@@ -10,19 +10,20 @@ import re
 from collections.abc import Callable, Iterable
 from functools import cache
 from itertools import islice
+from string import punctuation
 from unicodedata import normalize
 
 CUT = re.compile(r" (?=\S)")
 #: White space other than the space and the line break.
 OTHER_SPACES = [x for x in map(chr, range(0x3001)) if x.isspace() and x not in " \n"]
-#: Marks that are tokens of their own after a letter, so a word is encoded once with and without them.
-MARKS = ",."
+#: Marks that never share a token with a letter before them, so a word is encoded once with and without them.
+MARKS = punctuation
 MOST_WORDS = 400_000
 
 
 @cache
 def stands_alone(letter: str) -> bool:
-    """Whether a mark after this letter is a token of its own.
+    """Whether marks after this letter have tokens of their own.
 
     Tokenizers may compose and lower-case a text first. Some letters then end in a combining
     mark, which is no letter and joins the mark after it.
@@ -71,12 +72,13 @@ class WordCache:
         unknown = [k for k, x in enumerate(found) if x is None]
         new = {words[k]: self.older.get(words[k]) for k in unknown}
         missing = [x for x, ids in new.items() if ids is None]
-        stems = {x: x[:-1] for x in missing if x[-1:] in MARKS and stands_alone(x[-2:-1])}
+        stems = {x: stem for x in missing if x[-1:] in MARKS and stands_alone((stem := x.rstrip(MARKS))[-1:])}
+        ends_with = {x[len(stem) :] for x, stem in stems.items()}
         asked = [x for x in {stems.get(x, x) for x in missing} if x not in self.words]
-        found_ids = self.encode([*MARKS, *firsts, *(x if x[:1] == "\n" else f" {x}" for x in asked)])
-        marks, heads = dict(zip(MARKS, found_ids)), found_ids[len(MARKS) :]
+        found_ids = self.encode([*ends_with, *firsts, *(x if x[:1] == "\n" else f" {x}" for x in asked)])
+        marks, heads = dict(zip(ends_with, found_ids)), found_ids[len(ends_with) :]
         self.words.update(zip(asked, heads[len(texts) :]))
-        new.update((x, self.words[stems[x]] + marks[x[-1]] if x in stems else self.words[x]) for x in missing)
+        new.update((x, self.words[stems[x]] + marks[x[len(stems[x]) :]] if x in stems else self.words[x]) for x in missing)
         self.words.update(new)
         for k in unknown:
             found[k] = new[words[k]]

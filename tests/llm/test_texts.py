@@ -106,12 +106,50 @@ def test_letters_before_marks_get_the_ids_of_the_library(name):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer(name))
     tokenizer.encode_special_tokens = True
     letters = [x for x in map(chr, range(0x2000)) if x.isalpha()] + ["\ufb2a", "\U0001d400"]
-    texts = [f"a DAK{x}{mark} b" for x in letters for mark in ",."] + ["a <|endoftext|> b", "<|startoftext|>, <|endoftext|"]
+    texts = [f"a DAK{x}{mark} b" for x in letters for mark in (",", ".", "###", ".'%", "|>")] + ["a <|endoftext|> b", "<|startoftext|>, <|endoftext|"]
     found = text_encoder(packing.default_tokenizer(name))(texts)
     wanted = tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [x for x, ids, y in zip(texts, found, wanted) if ids != np.array(y.ids, "<u4").tobytes()] == []
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_new_words_are_encoded_in_few_calls(name, monkeypatch):
+    """Made-up words, among them ones whose bytes change when a tokenizer normalises them."""
+    import tokenizers
+
+    path = packing.default_tokenizer(name)
+    library = tokenizers.Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    odd = ["e\u0301te\u0301", "\u0130x", "\U0001f600###", "\u200bz", "a\u2003b", "\x1cq", "<|endoftext|>x", "it's", "\ufb2a."]
+    text = "start " + " ".join(f"{x}{k}w\n{x}v{k}" for k in range(300) for x in odd)
+    given = []
+
+    class Counted:
+        def __init__(self, inner):
+            object.__setattr__(self, "inner", inner)
+
+        def __getattr__(self, key):
+            return getattr(self.inner, key)
+
+        def __setattr__(self, key, value):
+            setattr(self.inner, key, value)
+
+        def encode_batch_fast(self, texts, **options):
+            given.append(sum(x.count("<|endoftext|>") for x in texts))
+            return self.inner.encode_batch_fast(texts, **options)
+
+    class Source:
+        from_file = staticmethod(lambda path: Counted(library))
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Source)
+    found = text_encoder.__wrapped__(path)([text])[0]
+    assert found == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    plain = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(600))
+    given.clear()
+    assert text_encoder.__wrapped__(path)([plain])[0] == np.array(library.encode(plain, add_special_tokens=False).ids, "<u4").tobytes()
+    assert len(given) <= 2 and sum(given) == 0
+
+
 def test_stored_tokens_report_checksums_of_all_ids(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     ids = tokenizer_ids("word_bpe_49k.json")
