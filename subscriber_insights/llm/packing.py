@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .shared import slices, with_base, written
 from .tokenizer import text_encoder
+from .word_cache import MOST_WORDS
 
 ENCODED = "doc_id long, part int, place long, doc_tokens long, ids binary"
 
@@ -23,6 +24,7 @@ def _encode(tokenizer: str, end_id: int, kept_words: int | None):
 
     def run(batches):
         encode, part, place = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode.most = MOST_WORDS if kept_words is None else 2 * kept_words
         for some in slices(batches):
             ids = [x + end for x in encode([x or "" for x in some.column(1).to_pylist()])]
             sizes = [len(x) // 4 for x in ids]
@@ -52,7 +54,7 @@ def packed_pieces(
     sequence_id, offset (place in the sequence), ids (little-endian unsigned 32-bit), and
     boundary (whether the document goes on in another sequence). An empty table gives none.
     Workers remember the ids of words between tasks: all they have room for, or `kept_words`
-    where other steps need the memory.
+    where other steps need the memory, and then about twice as many within a task.
     """
     encoded = docs.select("doc_id", "text").mapInArrow(_encode(tokenizer, end_id, kept_words), ENCODED)
     placed = with_base(written(encoded, "packing"), "part", "doc_tokens")

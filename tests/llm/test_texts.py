@@ -1,11 +1,13 @@
 """Text operators against plain versions written for the tests, over small tables with odd rows."""
 
 import hashlib
+import random
 import re
 import time
 import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ import xxhash
 from subscriber_insights.llm import byte_bpe, licenses, packing, quality, repeats, simhash, token_files
 from subscriber_insights.llm.table_queries import documents_without_repeats, stored_tokens
 from subscriber_insights.llm.tokenizer import text_encoder
+from subscriber_insights.llm.word_cache import WordCache
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -150,6 +153,45 @@ def test_many_new_words_are_encoded_in_few_calls(name, monkeypatch):
     assert len(given) <= 2 and sum(given) == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_white_space_of_any_kind_gets_the_ids_of_the_library(name):
+    """Made-up texts of letters, marks and white space in random order."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer(name))
+    tokenizer.encode_special_tokens = True
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("ab\u00e9\u6f22,.'7\0 \n\t\r\x1c\x85\u2003", [9, 9, 3, 3, 3, 3, 1, 1, 1, 20, 4, *[k % 2] * 5], k=20)) for k in range(3000)]
+    wanted = [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert text_encoder(packing.default_tokenizer(name))(texts) == wanted
+
+
+def test_a_repeated_word_is_looked_up_once_for_many_texts():
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, key):
+            self.asked += 1
+            return super().__getitem__(key)
+
+    words = WordCache(lambda texts: [x.encode() for x in texts])
+    words.places = Counted()
+    assert words(["a" + " b c" * 500] * 20) == [b"a" + b" b c" * 500] * 20
+    assert 0 < words.places.asked <= 4
+
+
+def test_packing_bounds_the_words_it_remembers_within_a_task(monkeypatch):
+    """Made-up words, all different."""
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    tokenizer = packing.default_tokenizer("byte_bpe_50k.json")
+    texts = [" ".join(f"w{k}x{i}" for i in range(101)) for k in range(40)]
+    batches = (pa.RecordBatch.from_pydict({"doc_id": [k], "text": [x]}) for k, x in enumerate(texts))
+    known = text_encoder(tokenizer)
+    known.trim(0)
+    held = [len(known.places) for _ in packing._encode(tokenizer, 0, 200)(batches)]
+    assert len(held) == 40 and max(held) <= 500 and len(known.places) <= 200
+
+
 def test_stored_tokens_report_checksums_of_all_ids(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     ids = tokenizer_ids("word_bpe_49k.json")
