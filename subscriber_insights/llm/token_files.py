@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from .shared import file_system, slices, with_base, written
+from .shared import file_system, text_slices, with_base, written
 from .tokenizer import text_encoder
 
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -92,7 +92,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     def run(batches):
         encode, part, writer, tokens = text_encoder(tokenizer), TaskContext.get().partitionId(), None, 0
         path = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex}.zst"
-        for some in slices(batches):
+        for some in text_slices(batches):
             if writer is None:
                 system, place = file_system(path)
                 system.create_dir(place.rpartition("/")[0])

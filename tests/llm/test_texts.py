@@ -15,6 +15,7 @@ import pytest
 import xxhash
 
 from subscriber_insights.llm import byte_bpe, licenses, packing, quality, repeats, simhash, token_files
+from subscriber_insights.llm.shared import text_slices
 from subscriber_insights.llm.table_queries import documents_without_repeats, stored_tokens
 from subscriber_insights.llm.tokenizer import text_encoder
 from subscriber_insights.llm.word_cache import WordCache
@@ -192,6 +193,11 @@ def test_packing_bounds_the_words_it_remembers_within_a_task(monkeypatch):
     assert len(held) == 40 and max(held) <= 500 and len(known.places) <= 200
 
 
+def test_text_slices_are_bounded_by_their_texts():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(7)], "text": ["ab", None, "cd", "e" * 50, "", "fghi", "j"]})
+    assert [x.column(0).to_pylist() for x in text_slices([batch, batch[:0]], 4)] == [[0, 1, 2], [3], [4, 5], [6]]
+
+
 def test_stored_tokens_report_checksums_of_all_ids(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     ids = tokenizer_ids("word_bpe_49k.json")
