@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shared import slices, with_base, written
+from .shared import text_slices, with_base, written
 from .tokenizer import text_encoder
 from .word_cache import MOST_WORDS
 
@@ -25,7 +25,7 @@ def _encode(tokenizer: str, end_id: int, kept_words: int | None):
     def run(batches):
         encode, part, place = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
         encode.most = MOST_WORDS if kept_words is None else 2 * kept_words
-        for some in slices(batches):
+        for some in text_slices(batches):
             ids = [x + end for x in encode([x or "" for x in some.column(1).to_pylist()])]
             sizes = [len(x) // 4 for x in ids]
             places = [place]
